@@ -156,3 +156,49 @@ def rolling_sums(daily: DataFrame, keys: Sequence[str], value: str, windows: Seq
     out = out.where(F.col("_cal") & (F.col(f"_c{longest}") > 0))
     return out.select(*keys, F.col("_d").alias(date_col),
                       *[F.when(F.col(f"_c{n}") > 0, F.col(f"_s{n}")).alias(nm) for n, nm in zip(windows, names)])
+
+
+_AGGS = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
+
+
+def trailing_aggregates(daily: DataFrame, keys: Sequence[str], start, end, aggs: Sequence[tuple],
+                        date_col: str = "date") -> DataFrame:
+    """Trailing-window aggregates for every key on every day D from ``start`` to ``end`` on
+    which the key has a row within the longest window ending D.
+
+    ``daily`` holds at most one row per key and date. ``aggs`` lists ``(name, fn, column, days)``
+    with ``fn`` one of sum, min, max, count: ``fn(column)`` over the key's rows dated in the
+    ``days`` days ending D (NULL over no rows, except count). One calendar per key is merged with
+    its rows and a single range-framed window pass computes every aggregate, so the work grows
+    with days times keys, not with days times window length.
+    Output: keys, ``date_col`` (the day D) and one column per aggregate.
+    """
+    longest = max(a[3] for a in aggs)
+    start_c, end_c = as_date_col(start), as_date_col(end)
+    payload = sorted({a[2] for a in aggs})
+    rows = (daily.where((F.col(date_col) <= end_c) & (F.col(date_col) >= F.date_sub(start_c, longest - 1)))
+                 .select(*keys, F.col(date_col).alias("_d"), *payload, F.lit(False).alias("_cal")))
+    span = rows.groupBy(*keys).agg(F.min("_d").alias("_lo"), F.max("_d").alias("_hi"))
+    lo = F.greatest(F.col("_lo"), start_c)
+    hi = F.least(F.date_add(F.col("_hi"), longest - 1), end_c)
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    calendar = (span.where(lo <= hi)
+                    .select(*keys, F.explode(F.sequence(lo, hi)).alias("_d"))
+                    .select(*keys, "_d", *[F.lit(None).cast(types[c]).alias(c) for c in payload],
+                            F.lit(True).alias("_cal")))
+    merged = rows.unionByName(calendar)
+    day = F.unix_date(F.col("_d"))
+    frames = {n: Window.partitionBy(*keys).orderBy(day).rangeBetween(-(n - 1), 0) for n in {a[3] for a in aggs}}
+    out = merged.select(*keys, "_d", "_cal",
+                        *[_AGGS[fn](F.col(c)).over(frames[n]).alias(name) for name, fn, c, n in aggs])
+    return out.where(F.col("_cal")).select(*keys, F.col("_d").alias(date_col), *[a[0] for a in aggs])
+
+
+def explode_to_cutoffs(df: DataFrame, first: Column, last: Column, start, end, name: str = "cutoff") -> DataFrame:
+    """Repeat each row once for every cutoff day from ``first`` to ``last`` (row-dependent
+    bounds) clipped to ``start`` .. ``end``; rows with an empty range are dropped. Used where a
+    statistic needs the whole window (medians, suffix sums), so each row is copied at most
+    once per cutoff it falls in."""
+    lo = F.greatest(first, as_date_col(start))
+    hi = F.least(last, as_date_col(end))
+    return df.where(lo <= hi).withColumn(name, F.explode(F.sequence(lo, hi)))

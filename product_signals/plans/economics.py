@@ -201,3 +201,27 @@ v AS (SELECT p.product_id,
 SELECT product_id, n0 AS cpc_p70_now, n7 AS cpc_p70_7d_ago, n14 AS cpc_p70_14d_ago,
   n0 - n7 AS cpc_delta_7d, n0 - n14 AS cpc_delta_14d FROM v
 """
+
+DISTINCT_PRODUCTS_SQL = """
+SELECT DISTINCT product_id FROM ppc_estimates
+"""
+
+SCENARIO_STRESS_SQL = f"""
+WITH c AS (SELECT max(date) AS c FROM search_trend_history),
+lc AS ({LATEST_COSTS_SQL}), lf AS ({LATEST_FEES_SQL}), lp AS ({LATEST_PPC_SQL}), asp AS ({AVERAGE_SELLING_PRICE_SQL}),
+i AS (SELECT lc.product_id, lc.cogs, lc.freight, lc.landed, lc.returns_cost, lc.promo_drag, lf.fba_fee,
+        lf.referral_fee_pct, asp.asp_7d, lp.cpc_p70
+      FROM lc LEFT JOIN lf USING (product_id) LEFT JOIN asp USING (product_id) LEFT JOIN lp USING (product_id)),
+s AS (SELECT scenario_name, coalesce(cpc_multiplier, 1.0)::DOUBLE AS cm, coalesce(cvr_multiplier, 1.0)::DOUBLE AS vm,
+        coalesce(asp_multiplier, 1.0)::DOUBLE AS am, coalesce(freight_multiplier, 1.0)::DOUBLE AS fm,
+        coalesce(fx_multiplier, 1.0)::DOUBLE AS xm FROM stress_test_configs WHERE scenario_name IS NOT NULL),
+m AS (SELECT i.product_id, s.scenario_name,
+        (i.asp_7d * s.am) - ((s.xm * coalesce(i.landed, i.cogs) + (s.fm - 1) * coalesce(i.freight, 0.0))
+          + i.fba_fee + i.referral_fee_pct * (i.asp_7d * s.am) + i.returns_cost + i.promo_drag) AS um,
+        0.05::DOUBLE * s.vm AS cvr, i.cpc_p70 * s.cm AS p70
+      FROM i, s),
+r AS (SELECT *, CASE WHEN cvr > 0 THEN um * cvr END AS be FROM m)
+SELECT product_id, scenario_name, um AS unit_margin, be AS breakeven_cpc,
+  CASE WHEN p70 > 0 THEN 0.8::DOUBLE * be / p70 END AS mos_cpc_ratio,
+  coalesce(CASE WHEN p70 > 0 THEN 0.8::DOUBLE * be / p70 END >= 1.0, false) AS p70_within_mos FROM r
+"""

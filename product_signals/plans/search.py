@@ -219,3 +219,7 @@ SELECT p.product_id, days.day AS date,
 FROM p CROSS JOIN days JOIN d ON d.product_id = p.product_id AND d.date BETWEEN days.day - 29 AND days.day
 GROUP BY p.product_id, days.day
 """
+
+RESOLVE_CUTOFF_SQL = """
+SELECT max(date) AS cutoff FROM search_trend_history
+"""

@@ -8,7 +8,7 @@ partitioning; adaptive execution may broadcast a group whose measured size is sm
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_FEATURES, DEFAULT_READINESS, FeatureParams, ReadinessParams
@@ -22,7 +22,7 @@ KEY = ["product_id"]
 
 def finalize(features: DataFrame, cutoff) -> DataFrame:
     """Stamp the cutoff and fix every column to its declared type and order; NaN becomes NULL."""
-    out = features.withColumn("date", F.lit(cutoff).cast("date") if not isinstance(cutoff, F.Column) else cutoff)
+    out = features.withColumn("date", cutoff if isinstance(cutoff, Column) else F.lit(cutoff).cast("date"))
     cols = []
     for name, dtype in FEATURE_COLUMNS:
         c = F.col(name).cast(dtype)
@@ -63,3 +63,43 @@ def snapshot_preview(snapshot: DataFrame, n: int = 5) -> DataFrame:
 
 
 __all__ = ["product_features", "finalize", "snapshot_preview"]
+
+
+def _features_sql() -> str:
+    parts = {
+        "ts": search.TREND_SUMS_SQL, "tm": search.TREND_MOMENTUM_SQL, "sl": search.TREND_SLOPE_SQL,
+        "se": search.SEASONALITY_SQL, "rv": reviews.REVIEW_VELOCITY_SQL, "rm": reviews.REVIEW_MICRO_DELTA_SQL,
+        "ss": social.SOCIAL_SUMS_SQL, "en": social.ENGAGEMENT_MEANS_SQL, "bu": social.SOCIAL_BURSTINESS_SQL,
+        "hl": social.SOCIAL_HALF_LIFE_SQL, "ue": economics.UNIT_ECONOMICS_SQL, "cd": economics.CPC_ASOF_DELTAS_SQL,
+        "rc": listing.READINESS_CHECKS_SQL, "cs": listing.COMPETITION_SHARE_SQL,
+    }
+    joins = "\n".join(f"LEFT JOIN ({sql}) {alias} USING (product_id)" for alias, sql in parts.items() if alias != "ts")
+    return f"""
+SELECT product_id, trend_sum_30d, trend_sum_7d, trend_sum_3d, trend_pct_7_vs_30_norm, trend_pct_3_vs_7_norm,
+  trend_accel_7to3, trend_slope_90d, seasonality_score_12m, rv_30d, rv_7d, rv_3d, rv_accel_7to3, rv_micro,
+  social_sum_30d, social_sum_7d, social_sum_3d, social_accel_7to3, social_engagement_avg_30d,
+  social_engagement_avg_7d, social_engagement_avg_3d, social_engagement_pct_7_vs_30, social_engagement_accel_7to3,
+  social_burstiness_90d, social_half_life_90d, asp_7d, unit_margin_pre_ads, breakeven_cpc, cpc_p70, mos_cpc_ratio,
+  cpc_delta_7d, cpc_delta_14d, readiness_images_ok, readiness_video_ok, readiness_coverage_ok, readiness_pass,
+  readiness_cvr_uplift_pct, sov_top_competitors, coalesce(p70_within_mos, false) AS p70_within_mos,
+  (SELECT max(date) FROM search_trend_history) AS date
+FROM ({parts["ts"]}) ts
+{joins}
+"""
+
+
+# Reference SQL (DuckDB) for the snapshot at the latest search date, composed of the
+# per-feature reference queries.
+PRODUCT_FEATURES_SQL = _features_sql()
+
+THRESHOLD_GATES_SQL = f"""
+WITH f AS ({PRODUCT_FEATURES_SQL})
+SELECT product_id, unit_margin_pre_ads, mos_cpc_ratio, coalesce(mos_cpc_ratio >= 1.15, false) AS mos_gate_ok,
+  coalesce(unit_margin_pre_ads >= 8.0, false) AS margin_gate_ok,
+  coalesce(mos_cpc_ratio >= 1.15, false) AND coalesce(unit_margin_pre_ads >= 8.0, false) AS passes_gates FROM f
+"""
+
+SNAPSHOT_PREVIEW_SQL = f"""
+WITH f AS ({PRODUCT_FEATURES_SQL})
+SELECT *, (SELECT CAST(count(*) AS BIGINT) FROM f) AS snapshot_rows FROM f ORDER BY product_id LIMIT 5
+"""
