@@ -57,7 +57,16 @@ def trend_daily(search_rows: DataFrame, start, end, params: FeatureParams = DEFA
                       "trend_slope_90d")
 
 
-def seasonality_daily(search_rows: DataFrame, start, end, params: FeatureParams = DEFAULT_FEATURES) -> DataFrame:
+def _only(df: DataFrame, days: DataFrame | None, col: str = "cutoff") -> DataFrame:
+    """Keep rows whose ``col`` is one of ``days`` (a calendar of at most one row per day in the
+    range, so its size is bounded and it is broadcast)."""
+    if days is None:
+        return df
+    return df.join(F.broadcast(days.select(F.col("date").alias(col)).distinct()), col, "left_semi")
+
+
+def seasonality_daily(search_rows: DataFrame, start, end, params: FeatureParams = DEFAULT_FEATURES,
+                      days: DataFrame | None = None) -> DataFrame:
     """Seasonality per product and cutoff D over the year D-364 .. D.
 
     The year's buckets are the partial month holding D-364, the whole months after it and the
@@ -73,9 +82,9 @@ def seasonality_daily(search_rows: DataFrame, start, end, params: FeatureParams
     first = series.explode_to_cutoffs(daily, F.date_add(F.col("m"), span - 1), F.date_add(F.col("date"), span - 1),
                                       start, end)
     last = series.explode_to_cutoffs(daily, F.col("date"), month_end, start, end)
-    buckets = (whole.select(*KEY, "cutoff", "m", "v")
-                    .unionByName(first.select(*KEY, "cutoff", "m", "v"))
-                    .unionByName(last.select(*KEY, "cutoff", "m", "v"))
+    buckets = (_only(whole.select(*KEY, "cutoff", "m", "v")
+                     .unionByName(first.select(*KEY, "cutoff", "m", "v"))
+                     .unionByName(last.select(*KEY, "cutoff", "m", "v")), days)
                     .groupBy(*KEY, "cutoff", "m").agg(F.sum("v").alias("month_volume")))
     return (search.seasonality_from_monthly(buckets, keys=[*KEY, "cutoff"], params=params)
                   .withColumnRenamed("cutoff", "date"))
@@ -116,7 +125,7 @@ def review_daily(review_rows: DataFrame, start, end, params: FeatureParams = DEF
 
 
 def social_daily(social_rows: DataFrame, start, end, params: FeatureParams = DEFAULT_FEATURES,
-                 has_engagement: bool = True) -> DataFrame:
+                 has_engagement: bool = True, days: DataFrame | None = None) -> DataFrame:
     """Social sums, engagement means, burstiness and half-life per product and day."""
     rate = F.col("engagement_rate") if has_engagement else F.lit(None).cast("double")
     daily = social_rows.groupBy(*PD).agg(F.sum(social.mentions()).alias("v"), F.sum(rate).alias("rs"),
@@ -132,8 +141,8 @@ def social_daily(social_rows: DataFrame, start, end, params: FeatureParams = DEF
                        *[f"social_engagement_avg_{n}d" for n in params.short_windows],
                        *social.engagement_ratio_columns())
     bw = params.burst_window
-    copies = series.explode_to_cutoffs(daily.select(*PD, "v"), F.col("date"), F.date_add(F.col("date"), bw - 1),
-                                       start, end)
+    copies = _only(series.explode_to_cutoffs(daily.select(*PD, "v"), F.col("date"),
+                                             F.date_add(F.col("date"), bw - 1), start, end), days)
     burst = copies.groupBy(*KEY, "cutoff").agg(series.peak_to_median(F.col("v")).alias("social_burstiness_90d"))
     hl = series.half_life(copies, [*KEY, "cutoff"], "v", origin="first", name="social_half_life_90d")
     shape = burst.join(hl, [*KEY, "cutoff"], "left").withColumnRenamed("cutoff", "date")
@@ -178,19 +187,22 @@ def listing_daily(t: Tables, start, end, th: ReadinessParams = DEFAULT_READINESS
 
 
 def product_features_daily(t: Tables, start, end, params: FeatureParams = DEFAULT_FEATURES,
-                           readiness: ReadinessParams = DEFAULT_READINESS) -> DataFrame:
-    """The snapshot for every cutoff day from ``start`` to ``end``, keyed by product and date."""
+                           readiness: ReadinessParams = DEFAULT_READINESS, days: DataFrame | None = None) -> DataFrame:
+    """The snapshot for every cutoff day from ``start`` to ``end``, keyed by product and date.
+
+    ``days`` (a DataFrame with a ``date`` column) limits the output, and the whole-window
+    statistics behind it, to those cutoff days."""
     lookback = max(params.season_window, params.slope_window, params.burst_window, *params.short_windows)
     first_needed = F.date_sub(as_date_col(start), lookback - 1)
     srch = t.search.where(F.col("date").between(first_needed, as_date_col(end)))
     spine = trend_daily(srch, start, end, params)
-    season = seasonality_daily(srch, start, end, params)
+    season = seasonality_daily(srch, start, end, params, days)
     rev = review_daily(t.reviews.where(F.col("date") <= as_date_col(end)), start, end, params)
     soc = social_daily(t.social.where(F.col("date").between(first_needed, as_date_col(end))), start, end, params,
-                       has_engagement=t.social_has_engagement())
+                       has_engagement=t.social_has_engagement(), days=days)
     econ, deltas = economics_daily(t, start, end, params)
     checks, comp = listing_daily(t, start, end, readiness, params)
-    feats = spine
+    feats = _only(spine, days, "date")
     for group in (season, rev, soc, econ, deltas, checks, comp):
         feats = feats.join(group, PD, "left")
     feats = feats.withColumn("p70_within_mos", F.coalesce(F.col("p70_within_mos"), F.lit(False)))

@@ -22,9 +22,14 @@ SCHEMA_REJECT_REPORT_SQL = "\nUNION ALL\n".join(
     f"CAST(count(*) AS BIGINT) AS null_rows FROM {s.name} WHERE {c} IS NULL) WHERE null_rows > 0"
     for s in RAW_TABLES for c in s.required)
 
-RAW_HISTORY_INGEST_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{s.name}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, "
-    f"CAST(count(*) FILTER (WHERE {' AND '.join(f'{c} IS NOT NULL' for c in s.required)}) AS BIGINT) AS rows_valid, "
-    f"CAST(count(*) FILTER (WHERE NOT ({' AND '.join(f'{c} IS NOT NULL' for c in s.required)})) AS BIGINT) "
-    f"AS rows_rejected FROM {s.name}"
-    for s in RAW_TABLES)
+def ingest_counts_sql(specs=RAW_TABLES) -> str:
+    parts = []
+    for s in specs:
+        ok = " AND ".join(f"{c} IS NOT NULL" for c in s.required)
+        parts.append(f"SELECT '{s.name}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, "
+                     f"CAST(count(*) FILTER (WHERE {ok}) AS BIGINT) AS rows_valid, "
+                     f"CAST(count(*) FILTER (WHERE NOT ({ok})) AS BIGINT) AS rows_rejected FROM {s.name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_HISTORY_INGEST_SQL = ingest_counts_sql(RAW_TABLES)

@@ -7,7 +7,6 @@ column, so replacing one date rewrites only that partition and readers prune par
 
 from __future__ import annotations
 
-import os
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,5 +85,20 @@ def merge_latest(spark: SparkSession, path: str, increment: DataFrame, keys: Seq
     return spark.read.parquet(path).select(*cols)
 
 
-def curated_path(root: str, name: str) -> str:
-    return os.path.join(root, name)
+def upsert_replace(spark: SparkSession, path: str, changed: DataFrame, keys: Sequence[str],
+                   partition_col: str) -> None:
+    """Replace the rows of ``changed`` by key in the table at ``path`` (insert new keys).
+
+    Only partitions holding a changed row are read and rewritten. The merged rows are
+    checkpointed before the write so the write never reads what it replaces. Applying the same
+    rows again leaves the table unchanged.
+    """
+    if exists(spark, path):
+        current = spark.read.parquet(path).select(*changed.columns)
+        touched = changed.select(partition_col).distinct()
+        kept = (current.join(touched, partition_col, "left_semi")
+                       .join(changed.select(*keys), list(keys), "left_anti"))
+        merged = kept.unionByName(changed)
+    else:
+        merged = changed
+    replace_partitions(merged.checkpoint(eager=True), path, [partition_col])
