@@ -35,7 +35,8 @@ def _training(t: Tables, cutoff: dt.date, label_col: str) -> DataFrame:
 
 def _current(t: Tables, cutoff: dt.date) -> DataFrame:
     snap = models.current_rows(t, cutoff)
-    return (models.feature_matrix(snap)
+    labels = models.profit_labels(t).where(F.col("date") <= F.lit(cutoff))
+    return (models.with_label_history(models.feature_matrix(snap), labels, HORIZON_DAYS)
             .join(snap.select("product_id", "mos_cpc_ratio", "unit_margin_pre_ads"), "product_id"))
 
 
@@ -59,13 +60,10 @@ def _classified(spark, base_dir, cutoff):
 def _quantiles(spark, base_dir, cutoff):
     t = Tables(spark, base_dir)
     c = resolve_cutoff(t.search, cutoff)
-    train = _training(t, c, "net_profit_30d")
-    model = models.fit_regressor(train)
-    q50, q90 = models.residual_quantiles(model, train, "net_profit_30d")
-    scored = model.transform(_current(t, c))
-    p50 = F.col("prediction") + F.lit(q50)
-    return c, scored.select("product_id", p50.alias("net_profit_p50"),
-                            F.greatest(p50, F.col("prediction") + F.lit(q90)).alias("net_profit_p90"))
+    qm = models.fit_quantiles(_training(t, c, "net_profit_30d"))
+    scored = qm.predict(_current(t, c))
+    return c, scored.select("product_id", F.col("q_0").alias("net_profit_p50"),
+                            F.greatest("q_0", "q_1").alias("net_profit_p90"))
 
 
 def profit_positive_classifier(spark: SparkSession, base_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:
@@ -78,8 +76,8 @@ def profit_positive_classifier(spark: SparkSession, base_dir: str, cutoff=None,
 
 
 def net_profit_quantiles(spark: SparkSession, base_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:
-    """Median and 90th percentile of next-30-day net profit per product at the cutoff: a linear
-    model of the mean plus the training residuals' quantiles."""
+    """Median and 90th percentile of next-30-day net profit per product at the cutoff: linear
+    models of the mean and of the error spread, with quantiles of the standardised error."""
     c, q = _quantiles(spark, base_dir, cutoff)
     rid = run_id_for(c)
     preds = q.select(F.lit(rid).alias("run_id"), "product_id", F.lit(c).alias("date"), "net_profit_p50",
@@ -126,11 +124,9 @@ def out_of_time_quality(spark: SparkSession, base_dir: str, cutoff=None, back_da
     clf = models.fit_classifier(train_c)
     test_c = models.labelled_snapshots(t, held, "profit_positive_30d", c - dt.timedelta(days=HORIZON_DAYS))
     out["auc"] = models.auc(models.score_probability(clf, test_c), "profit_positive_30d")
-    train_r = _training(t, c0, "net_profit_30d")
-    reg = models.fit_regressor(train_r)
-    q50, q90 = models.residual_quantiles(reg, train_r, "net_profit_30d")
-    test_r = reg.transform(models.labelled_snapshots(t, held, "net_profit_30d", c - dt.timedelta(days=HORIZON_DAYS)))
-    shares = test_r.agg(F.avg((F.col("net_profit_30d") <= F.col("prediction") + q50).cast("double")),
-                        F.avg((F.col("net_profit_30d") <= F.col("prediction") + q90).cast("double"))).first()
+    qm = models.fit_quantiles(_training(t, c0, "net_profit_30d"))
+    test_r = qm.predict(models.labelled_snapshots(t, held, "net_profit_30d", c - dt.timedelta(days=HORIZON_DAYS)))
+    shares = test_r.agg(F.avg((F.col("net_profit_30d") <= F.col("q_0")).cast("double")),
+                        F.avg((F.col("net_profit_30d") <= F.greatest("q_0", "q_1")).cast("double"))).first()
     out["share_le_p50"], out["share_le_p90"] = float(shares[0]), float(shares[1])
     return out

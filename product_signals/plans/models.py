@@ -18,7 +18,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_FEATURES, FeatureParams
@@ -27,8 +27,11 @@ from ..sources.schemas import FEATURE_COLUMNS
 from ..sources.tables import Tables
 from . import backfill, snapshot
 
-MODEL_VERSION = "logit-linear-1"
-INPUTS = [n for n, t in FEATURE_COLUMNS if n not in ("product_id", "date")]
+MODEL_VERSION = "logit-linear-2"
+SNAPSHOT_INPUTS = [n for n, t in FEATURE_COLUMNS if n not in ("product_id", "date")]
+# The product's own outcome history known at the row's date (labels at least 30 days older).
+HISTORY_INPUTS = ["prior_profit_mean", "prior_positive_rate", "prior_label_count"]
+INPUTS = SNAPSHOT_INPUTS + HISTORY_INPUTS
 _IMPUTED = [f"_in_{n}" for n in INPUTS]
 
 
@@ -43,7 +46,32 @@ class DecisionParams:
 
 def feature_matrix(features: DataFrame) -> DataFrame:
     """Snapshot columns as doubles (booleans as 0/1; NaN never appears)."""
-    return features.select("product_id", "date", *[F.col(n).cast("double").alias(f"_in_{n}") for n in INPUTS])
+    return features.select("product_id", "date",
+                           *[F.col(n).cast("double").alias(f"_in_{n}") for n in SNAPSHOT_INPUTS])
+
+
+def with_label_history(rows: DataFrame, labels: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """Add each row's product outcome history as of its date: mean profit, share positive and
+    number of labels dated at least ``horizon_days`` earlier (outcomes known by then).
+
+    Labels and query rows are merged per product and one range-framed window reads only the
+    labels before each row's date minus the horizon; a product's partition holds one row per
+    label date plus its query rows.
+    """
+    known = labels.where(F.col("date").isNotNull()).select(
+        "product_id", "date", F.col("net_profit_30d").alias("_p"),
+        F.col("profit_positive_30d").cast("double").alias("_pos"), F.lit(False).alias("_q"))
+    queries = rows.select("product_id", "date").distinct().select(
+        "product_id", "date", F.lit(None).cast("double").alias("_p"), F.lit(None).cast("double").alias("_pos"),
+        F.lit(True).alias("_q"))
+    w = (Window.partitionBy("product_id").orderBy(F.unix_date(F.col("date")))
+         .rangeBetween(Window.unboundedPreceding, -horizon_days))
+    hist = (known.unionByName(queries)
+                 .select("product_id", "date", "_q", F.avg("_p").over(w).alias("_in_prior_profit_mean"),
+                         F.avg("_pos").over(w).alias("_in_prior_positive_rate"),
+                         F.count("_p").over(w).cast("double").alias("_in_prior_label_count"))
+                 .where(F.col("_q")).drop("_q"))
+    return rows.join(hist, ["product_id", "date"], "left")
 
 
 def labelled_snapshots(t: Tables, labels: DataFrame, label_col: str, last_label_date: dt.date,
@@ -57,7 +85,8 @@ def labelled_snapshots(t: Tables, labels: DataFrame, label_col: str, last_label_
         raise ValueError("no usable labels on or before the training cutoff")
     label_days = usable.select("date").distinct()
     daily = backfill.product_features_daily(t, bounds[0], bounds[1], params, days=label_days)
-    return feature_matrix(daily).join(usable.select("product_id", "date", label_col), ["product_id", "date"])
+    rows = feature_matrix(daily).join(usable.select("product_id", "date", label_col), ["product_id", "date"])
+    return with_label_history(rows, labels.where(F.col("date") <= F.lit(last_label_date)))
 
 
 def _stages(estimator) -> Pipeline:
@@ -93,12 +122,46 @@ def score_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("p_profit", vector_to_array("probability")[1])
 
 
-def residual_quantiles(model: PipelineModel, train: DataFrame, label_col: str,
-                       probs=(0.5, 0.9), accuracy: int = 10000) -> list[float]:
-    """Quantiles of training residuals (actual minus predicted), computed distributed."""
-    scored = model.transform(_fill_all_null(train))
-    q = scored.agg(F.percentile_approx(F.col(label_col) - F.col("prediction"), list(probs), accuracy)).first()[0]
-    return [float(v) for v in q]
+def _predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` plus the model's prediction as column ``name`` (pipeline columns dropped)."""
+    return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
+
+
+@dataclass
+class QuantileModel:
+    """Conditional quantiles as mean + z * spread: a linear model of the mean, a linear model of
+    the absolute error (profit spread grows with its level), and quantiles z of the
+    standardised error."""
+    mean: PipelineModel
+    spread: PipelineModel
+    floor: float
+    z: list[float]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Adds ``mean_hat``, ``spread_hat`` and one column ``q_<i>`` per quantile level."""
+        out = _predict(self.spread, _predict(self.mean, rows, "mean_hat"), "spread_hat")
+        s = F.greatest(F.col("spread_hat"), F.lit(self.floor))
+        return out.select("*", *[(F.col("mean_hat") + F.lit(z) * s).alias(f"q_{i}") for i, z in enumerate(self.z)])
+
+
+def _fit_mean_and_spread(train: DataFrame, label_col: str):
+    mean = fit_regressor(train, label_col)
+    with_mean = _predict(mean, _fill_all_null(train), "mean_hat")
+    err = with_mean.withColumn("_abs_err", F.abs(F.col(label_col) - F.col("mean_hat")))
+    spread = fit_regressor(err.drop("mean_hat"), "_abs_err")
+    floor = 0.1 * (err.agg(F.avg("_abs_err")).first()[0] or 1.0) or 1.0
+    return mean, spread, floor
+
+
+def fit_quantiles(train: DataFrame, label_col: str = "net_profit_30d", probs=(0.5, 0.9),
+                  accuracy: int = 10000) -> QuantileModel:
+    """Fit the mean and spread models, then take the quantiles of the standardised training
+    errors (error over predicted spread), computed distributed with an approximate percentile."""
+    mean, spread, floor = _fit_mean_and_spread(train, label_col)
+    scored = _predict(spread, _predict(mean, _fill_all_null(train), "mean_hat"), "spread_hat")
+    zcol = (F.col(label_col) - F.col("mean_hat")) / F.greatest(F.col("spread_hat"), F.lit(floor))
+    z = [float(v) for v in scored.agg(F.percentile_approx(zcol, list(probs), accuracy)).first()[0]]
+    return QuantileModel(mean, spread, floor, z)
 
 
 def auc(scored: DataFrame, label_col: str) -> float:
