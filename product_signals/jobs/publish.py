@@ -45,7 +45,8 @@ def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def publish_feature_snapshot(spark: SparkSession, base_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:
-    """Build the snapshot at the cutoff, publish it, and return the rows written as current."""
+    """Build the snapshot at the cutoff, publish it, and return the rows written as current
+    (read from the current location, which the next publish to ``out_dir`` replaces)."""
     out_dir = out_dir or new_work_dir(spark, "features")
     path, _ = publish(snapshot.product_features(Tables(spark, base_dir), cutoff), out_dir)
     return spark.read.parquet(path).select(*FEATURE_NAMES)

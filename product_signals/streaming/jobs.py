@@ -27,7 +27,7 @@ from ..sources.tables import Tables
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 4) -> DataFrame:
     """A file stream of one feed with its declared schema, oldest files first."""
     spec = TABLES[name]
     return (spark.readStream.schema(spec.struct).option("maxFilesPerTrigger", files_per_batch)
