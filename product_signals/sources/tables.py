@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .schemas import TABLES, TableSpec
 
@@ -29,23 +30,26 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
     return spark.read.parquet(path).columns
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, *, allow_missing: tuple[str, ...] = ()) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, *, allow_missing: tuple[str, ...] = (),
+               present: list[str] | None = None) -> DataFrame:
     """Read table ``name`` under ``base_dir`` with its declared schema.
 
     Columns named in ``allow_missing`` may be absent from the files; they are then typed NULLs
     (used for inputs whose absence the consumer handles itself). Any other absent declared
-    column raises ``MissingColumnError``.
+    column raises ``MissingColumnError``. ``present`` (the stored column names, if already
+    known) saves a footer read. The data read itself uses the declared schema, so Spark infers
+    nothing.
     """
     spec: TableSpec = TABLES[name]
     path = table_path(base_dir, name)
-    present = set(stored_columns(spark, path))
-    missing = [c for c in spec.column_names if c not in present]
+    stored = set(present if present is not None else stored_columns(spark, path))
+    missing = [c for c in spec.column_names if c not in stored]
     fatal = [c for c in missing if c not in allow_missing]
     if fatal:
         raise MissingColumnError(f"{name}: declared column(s) absent from {path}: {fatal}")
-    df = spark.read.parquet(path)
-    cols = [F.col(c).cast(spec.dtype(c)).alias(c) if c in present else F.lit(None).cast(spec.dtype(c)).alias(c)
-            for c in spec.column_names]
+    read_schema = T.StructType([f for f in spec.struct.fields if f.name in stored])
+    df = spark.read.schema(read_schema).parquet(path)
+    cols = [F.col(c) if c in stored else F.lit(None).cast(spec.dtype(c)).alias(c) for c in spec.column_names]
     return df.select(*cols)
 
 
@@ -54,14 +58,29 @@ def has_column(spark: SparkSession, base_dir: str, name: str, column: str) -> bo
 
 
 class Tables:
-    """Lazy accessor for the raw tables of one dataset folder."""
+    """Lazy accessor for the raw tables of one dataset folder.
+
+    Each table's stored columns are looked up once and each typed read is built once, so a job
+    that uses a table in several places shares one scan definition.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._columns: dict[str, list[str]] = {}
+        self._frames: dict[tuple, DataFrame] = {}
+
+    def columns(self, name: str) -> list[str]:
+        if name not in self._columns:
+            self._columns[name] = stored_columns(self.spark, table_path(self.base_dir, name))
+        return self._columns[name]
 
-    def read(self, name: str, **kw) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name, **kw)
+    def read(self, name: str, allow_missing: tuple[str, ...] = ()) -> DataFrame:
+        key = (name, allow_missing)
+        if key not in self._frames:
+            self._frames[key] = read_table(self.spark, self.base_dir, name, allow_missing=allow_missing,
+                                           present=self.columns(name))
+        return self._frames[key]
 
     @property
     def search(self) -> DataFrame:
@@ -113,4 +132,4 @@ class Tables:
         return self.read("profit_labels")
 
     def social_has_engagement(self) -> bool:
-        return has_column(self.spark, self.base_dir, "social_mention_history", "engagement_rate")
+        return "engagement_rate" in self.columns("social_mention_history")
