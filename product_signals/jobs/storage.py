@@ -111,8 +111,20 @@ def merge_search_history_increment(spark: SparkSession, base_dir: str, split_at=
     if batches <= 1:
         increments = [later]
     else:
-        bucket = F.pmod(F.xxhash64("product_id", "keyword", "date", "loaded_at"), F.lit(batches))
-        increments = [later.where(bucket == i) for i in range(batches)]
+        # Consecutive delivery periods of equal length between the split and the last delivery.
+        micros = F.unix_micros("loaded_at")
+        first = int((split_at if split_at.tzinfo else split_at.replace(tzinfo=dt.timezone.utc)).timestamp() * 1e6)
+        last = later.agg(F.max(micros)).first()[0] or first
+        edges = [first + (last - first) * i // batches for i in range(1, batches)]
+        bounds = [None, *edges, None]
+        increments = []
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            part = later
+            if lo is not None:
+                part = part.where(micros >= F.lit(lo))
+            if hi is not None:
+                part = part.where(micros < F.lit(hi))
+            increments.append(part)
     result = None
     for inc in increments:
         result = sinks.merge_latest(spark, path, inc, SEARCH_KEY, SEARCH_PRECEDENCE)

@@ -44,12 +44,15 @@ def latest_ppc(ppc: DataFrame, cutoff) -> DataFrame:
 
 
 def economics_inputs(costs: DataFrame, fees: DataFrame, pricing: DataFrame, ppc: DataFrame, cutoff,
-                     params: FeatureParams = DEFAULT_FEATURES) -> DataFrame:
-    """Per product with a cost row as of the cutoff: its cost, fee, price and click-cost inputs."""
+                     params: FeatureParams = DEFAULT_FEATURES, ppc_now: DataFrame | None = None) -> DataFrame:
+    """Per product with a cost row as of the cutoff: its cost, fee, price and click-cost inputs.
+
+    ``ppc_now`` (product_id, cpc_p70), when the caller already has the newest estimates, saves
+    a second pass over the click-cost table."""
     c = latest_costs(costs, cutoff).select(*KEY, "cogs", "freight", "landed", "returns_cost", "promo_drag")
     f = latest_fees(fees, cutoff).select(*KEY, "fba_fee", "referral_fee_pct")
     p = average_selling_price(pricing, cutoff, params)
-    k = latest_ppc(ppc, cutoff).select(*KEY, "cpc_p70")
+    k = ppc_now if ppc_now is not None else latest_ppc(ppc, cutoff).select(*KEY, "cpc_p70")
     return c.join(f, KEY, "left").join(p, KEY, "left").join(k, KEY, "left")
 
 
@@ -69,8 +72,8 @@ def economics_columns(params: FeatureParams = DEFAULT_FEATURES, asp: Column | No
 
 
 def unit_economics(costs: DataFrame, fees: DataFrame, pricing: DataFrame, ppc: DataFrame, cutoff,
-                   params: FeatureParams = DEFAULT_FEATURES) -> DataFrame:
-    inputs = economics_inputs(costs, fees, pricing, ppc, cutoff, params)
+                   params: FeatureParams = DEFAULT_FEATURES, ppc_now: DataFrame | None = None) -> DataFrame:
+    inputs = economics_inputs(costs, fees, pricing, ppc, cutoff, params, ppc_now)
     cols = economics_columns(params)
     return inputs.select(*KEY, "asp_7d", cols["unit_margin"].alias("unit_margin_pre_ads"),
                          cols["breakeven_cpc"].alias("breakeven_cpc"), "cpc_p70",

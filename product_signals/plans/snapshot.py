@@ -40,8 +40,11 @@ def product_features(tables: Tables, cutoff=None, params: FeatureParams = DEFAUL
     trend = search.search_features(srch, cutoff, params)
     rev = reviews.review_features(tables.reviews, cutoff, params)
     soc = social.social_features(tables.social, cutoff, params, has_engagement=tables.social_has_engagement())
-    econ = economics.unit_economics(tables.costs, tables.fees, tables.pricing, tables.ppc, cutoff, params)
-    deltas = economics.cpc_asof_deltas(tables.ppc, cutoff, params).select(*KEY, "cpc_delta_7d", "cpc_delta_14d")
+    # One pass over the click-cost estimates gives the newest value and both look-backs.
+    cpc = economics.cpc_asof_deltas(tables.ppc, cutoff, params)
+    econ = economics.unit_economics(tables.costs, tables.fees, tables.pricing, tables.ppc, cutoff, params,
+                                    ppc_now=cpc.select(*KEY, F.col("cpc_p70_now").alias("cpc_p70")))
+    deltas = cpc.select(*KEY, "cpc_delta_7d", "cpc_delta_14d")
     ready = listing.readiness_checks(tables.readiness, cutoff, readiness, params)
     comp = listing.competition_share(tables.competition, cutoff)
     feats = trend
