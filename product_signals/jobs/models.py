@@ -27,9 +27,11 @@ def run_id_for(cutoff: dt.date) -> str:
     return f"profit-{cutoff:%Y%m%d}-{models.MODEL_VERSION}"
 
 
-def _training(t: Tables, cutoff: dt.date, label_col: str) -> DataFrame:
+def _training(t: Tables, cutoff: dt.date) -> DataFrame:
+    """Snapshots on every label date with an outcome known by the cutoff, with both labels;
+    checkpointed once and shared by every model of the run."""
     labels = models.profit_labels(t)
-    train = models.labelled_snapshots(t, labels, label_col, cutoff - dt.timedelta(days=HORIZON_DAYS))
+    train = models.labelled_snapshots(t, labels, None, cutoff - dt.timedelta(days=HORIZON_DAYS))
     return train.checkpoint(eager=True)
 
 
@@ -49,26 +51,28 @@ def _record(spark: SparkSession, out_dir: str, run_id: str, cutoff: dt.date, pre
     sinks.replace_partitions(predictions, os.path.join(out_dir, "predictions", notes), ["run_id"])
 
 
-def _classified(spark, base_dir, cutoff):
-    t = Tables(spark, base_dir)
-    c = resolve_cutoff(t.search, cutoff)
-    model = models.fit_classifier(_training(t, c, "profit_positive_30d"))
-    scored = models.score_probability(model, _current(t, c))
-    return c, model, scored
+def _classified(t: Tables, c: dt.date, train: DataFrame, current: DataFrame):
+    model = models.fit_classifier(train)
+    return model, models.score_probability(model, current)
+
+
+def _quantiles(train: DataFrame, current: DataFrame):
+    qm = models.fit_quantiles(train)
+    scored = qm.predict(current)
+    return scored.select("product_id", F.col("q_0").alias("net_profit_p50"),
+                         F.greatest("q_0", "q_1").alias("net_profit_p90"))
 
 
-def _quantiles(spark, base_dir, cutoff):
+def _setup(spark, base_dir, cutoff):
     t = Tables(spark, base_dir)
     c = resolve_cutoff(t.search, cutoff)
-    qm = models.fit_quantiles(_training(t, c, "net_profit_30d"))
-    scored = qm.predict(_current(t, c))
-    return c, scored.select("product_id", F.col("q_0").alias("net_profit_p50"),
-                            F.greatest("q_0", "q_1").alias("net_profit_p90"))
+    return t, c, _training(t, c), _current(t, c)
 
 
 def profit_positive_classifier(spark: SparkSession, base_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:
     """Probability that each product's next-30-day profit is positive, scored at the cutoff."""
-    c, _, scored = _classified(spark, base_dir, cutoff)
+    t, c, train, current = _setup(spark, base_dir, cutoff)
+    _, scored = _classified(t, c, train, current)
     rid = run_id_for(c)
     preds = scored.select(F.lit(rid).alias("run_id"), "product_id", F.lit(c).alias("date"), "p_profit")
     _record(spark, out_dir or new_work_dir(spark, "models"), rid, c, preds, "profit_positive_classifier")
@@ -78,7 +82,8 @@ def profit_positive_classifier(spark: SparkSession, base_dir: str, cutoff=None,
 def net_profit_quantiles(spark: SparkSession, base_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:
     """Median and 90th percentile of next-30-day net profit per product at the cutoff: linear
     models of the mean and of the error spread, with quantiles of the standardised error."""
-    c, q = _quantiles(spark, base_dir, cutoff)
+    t, c, train, current = _setup(spark, base_dir, cutoff)
+    q = _quantiles(train, current)
     rid = run_id_for(c)
     preds = q.select(F.lit(rid).alias("run_id"), "product_id", F.lit(c).alias("date"), "net_profit_p50",
                      "net_profit_p90")
@@ -89,7 +94,8 @@ def net_profit_quantiles(spark: SparkSession, base_dir: str, cutoff=None, out_di
 def prediction_explanations(spark: SparkSession, base_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:
     """The five features contributing most to each product's profit probability, as a JSON
     list stored with the prediction."""
-    c, model, scored = _classified(spark, base_dir, cutoff)
+    t, c, train, current = _setup(spark, base_dir, cutoff)
+    model, scored = _classified(t, c, train, current)
     rid = run_id_for(c)
     preds = scored.select(F.lit(rid).alias("run_id"), "product_id", F.lit(c).alias("date"), "p_profit",
                           models.contribution_columns(model).alias("shap_top5_json"))
@@ -101,8 +107,10 @@ def go_monitor_discard_decision(spark: SparkSession, base_dir: str, cutoff=None,
                                 out_dir: str | None = None) -> DataFrame:
     """Go, Monitor or Discard per product: Go needs a high profit probability and both screening
     gates; Monitor a middling probability; everything else is Discard."""
-    c, _, scored = _classified(spark, base_dir, cutoff)
-    _, q = _quantiles(spark, base_dir, c)
+    t, c, train, current = _setup(spark, base_dir, cutoff)
+    current = current.checkpoint(eager=True)
+    _, scored = _classified(t, c, train, current)
+    q = _quantiles(train, current)
     rid = run_id_for(c)
     preds = (scored.join(q, "product_id", "left")
                    .select(F.lit(rid).alias("run_id"), "product_id", F.lit(c).alias("date"), "p_profit",
@@ -120,12 +128,14 @@ def out_of_time_quality(spark: SparkSession, base_dir: str, cutoff=None, back_da
     labels = models.profit_labels(t)
     held = labels.where((F.col("date") > F.lit(c0)) & (F.col("date") <= F.lit(c - dt.timedelta(days=HORIZON_DAYS))))
     out = {}
-    train_c = _training(t, c0, "profit_positive_30d")
-    clf = models.fit_classifier(train_c)
-    test_c = models.labelled_snapshots(t, held, "profit_positive_30d", c - dt.timedelta(days=HORIZON_DAYS))
+    train = _training(t, c0)
+    clf = models.fit_classifier(train)
+    last = c - dt.timedelta(days=HORIZON_DAYS)
+    test = models.labelled_snapshots(t, held, None, last, history=labels).checkpoint(eager=True)
+    test_c = test.where(F.col("profit_positive_30d").isNotNull())
     out["auc"] = models.auc(models.score_probability(clf, test_c), "profit_positive_30d")
-    qm = models.fit_quantiles(_training(t, c0, "net_profit_30d"))
-    test_r = qm.predict(models.labelled_snapshots(t, held, "net_profit_30d", c - dt.timedelta(days=HORIZON_DAYS)))
+    qm = models.fit_quantiles(train)
+    test_r = qm.predict(test.where(F.col("net_profit_30d").isNotNull()))
     shares = test_r.agg(F.avg((F.col("net_profit_30d") <= F.col("q_0")).cast("double")),
                         F.avg((F.col("net_profit_30d") <= F.greatest("q_0", "q_1")).cast("double"))).first()
     out["share_le_p50"], out["share_le_p90"] = float(shares[0]), float(shares[1])

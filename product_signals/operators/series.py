@@ -194,11 +194,39 @@ def trailing_aggregates(daily: DataFrame, keys: Sequence[str], start, end, aggs:
     return out.where(F.col("_cal")).select(*keys, F.col("_d").alias(date_col), *[a[0] for a in aggs])
 
 
-def explode_to_cutoffs(df: DataFrame, first: Column, last: Column, start, end, name: str = "cutoff") -> DataFrame:
+def explode_to_cutoffs(df: DataFrame, first: Column, last: Column, start, end, name: str = "cutoff",
+                       days: DataFrame | None = None) -> DataFrame:
     """Repeat each row once for every cutoff day from ``first`` to ``last`` (row-dependent
     bounds) clipped to ``start`` .. ``end``; rows with an empty range are dropped. Used where a
     statistic needs the whole window (medians, suffix sums), so each row is copied at most
-    once per cutoff it falls in."""
+    once per cutoff it falls in.
+
+    ``days`` (a ``date`` column) keeps only those cutoffs, and only those copies are made: the
+    chosen days are numbered in date order on a calendar of the range (one row per day, so its
+    size is bounded by the range and it is broadcast), each row's bounds become a range of
+    numbers, and only that range is generated.
+    """
     lo = F.greatest(first, as_date_col(start))
     hi = F.least(last, as_date_col(end))
-    return df.where(lo <= hi).withColumn(name, F.explode(F.sequence(lo, hi)))
+    if days is None:
+        return df.where(lo <= hi).withColumn(name, F.explode(F.sequence(lo, hi)))
+    spark = df.sparkSession
+    calendar = spark.range(1).select(
+        F.explode(F.sequence(as_date_col(start), F.date_add(as_date_col(end), 1))).alias("_day"))
+    chosen = days.select(F.col("date").alias("_day")).distinct().withColumn("_chosen", F.lit(1))
+    # Small by construction (one row per calendar day of the range): a single ordered pass.
+    running = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = (calendar.join(chosen, "_day", "left")
+                        .select("_day", F.coalesce(F.col("_chosen"), F.lit(0)).alias("_chosen"),
+                                F.coalesce(F.sum(F.coalesce(F.col("_chosen"), F.lit(0))).over(running),
+                                           F.lit(0)).alias("_before")))
+    index = F.broadcast(numbered.select("_day", "_before"))
+    picks = F.broadcast(numbered.where(F.col("_chosen") == 1).select(F.col("_before").alias("_idx"),
+                                                                     F.col("_day").alias(name)))
+    ranged = (df.where(lo <= hi)
+                .withColumn("_lo_day", lo).withColumn("_hi_day", F.date_add(hi, 1))
+                .join(index.withColumnRenamed("_day", "_lo_day").withColumnRenamed("_before", "_lo"), "_lo_day")
+                .join(index.withColumnRenamed("_day", "_hi_day").withColumnRenamed("_before", "_hi"), "_hi_day"))
+    spread = (ranged.where(F.col("_lo") < F.col("_hi"))
+                    .withColumn("_idx", F.explode(F.sequence(F.col("_lo"), F.col("_hi") - 1))))
+    return spread.join(picks, "_idx").drop("_idx", "_lo", "_hi", "_lo_day", "_hi_day")

@@ -78,13 +78,14 @@ def seasonality_daily(search_rows: DataFrame, start, end, params: FeatureParams
     month_end = F.last_day(F.col("m"))
     whole = (daily.groupBy(*KEY, "m").agg(F.sum("v").alias("v"))
                   .transform(lambda d: series.explode_to_cutoffs(
-                      d, F.date_add(F.last_day(F.col("m")), 1), F.date_add(F.col("m"), span - 2), start, end)))
+                      d, F.date_add(F.last_day(F.col("m")), 1), F.date_add(F.col("m"), span - 2), start, end,
+                      days=days)))
     first = series.explode_to_cutoffs(daily, F.date_add(F.col("m"), span - 1), F.date_add(F.col("date"), span - 1),
-                                      start, end)
-    last = series.explode_to_cutoffs(daily, F.col("date"), month_end, start, end)
-    buckets = (_only(whole.select(*KEY, "cutoff", "m", "v")
-                     .unionByName(first.select(*KEY, "cutoff", "m", "v"))
-                     .unionByName(last.select(*KEY, "cutoff", "m", "v")), days)
+                                      start, end, days=days)
+    last = series.explode_to_cutoffs(daily, F.col("date"), month_end, start, end, days=days)
+    buckets = (whole.select(*KEY, "cutoff", "m", "v")
+                    .unionByName(first.select(*KEY, "cutoff", "m", "v"))
+                    .unionByName(last.select(*KEY, "cutoff", "m", "v"))
                     .groupBy(*KEY, "cutoff", "m").agg(F.sum("v").alias("month_volume")))
     return (search.seasonality_from_monthly(buckets, keys=[*KEY, "cutoff"], params=params)
                   .withColumnRenamed("cutoff", "date"))
@@ -141,8 +142,8 @@ def social_daily(social_rows: DataFrame, start, end, params: FeatureParams = DEF
                        *[f"social_engagement_avg_{n}d" for n in params.short_windows],
                        *social.engagement_ratio_columns())
     bw = params.burst_window
-    copies = _only(series.explode_to_cutoffs(daily.select(*PD, "v"), F.col("date"),
-                                             F.date_add(F.col("date"), bw - 1), start, end), days)
+    copies = series.explode_to_cutoffs(daily.select(*PD, "v"), F.col("date"), F.date_add(F.col("date"), bw - 1),
+                                       start, end, days=days)
     burst = copies.groupBy(*KEY, "cutoff").agg(series.peak_to_median(F.col("v")).alias("social_burstiness_90d"))
     hl = series.half_life(copies, [*KEY, "cutoff"], "v", origin="first", name="social_half_life_90d")
     shape = burst.join(hl, [*KEY, "cutoff"], "left").withColumnRenamed("cutoff", "date")

@@ -74,19 +74,27 @@ def with_label_history(rows: DataFrame, labels: DataFrame, horizon_days: int = 3
     return rows.join(hist, ["product_id", "date"], "left")
 
 
-def labelled_snapshots(t: Tables, labels: DataFrame, label_col: str, last_label_date: dt.date,
-                       params: FeatureParams = DEFAULT_FEATURES) -> DataFrame:
+LABELS = ["profit_positive_30d", "net_profit_30d"]
+
+
+def labelled_snapshots(t: Tables, labels: DataFrame, label_col: str | None, last_label_date: dt.date,
+                       params: FeatureParams = DEFAULT_FEATURES, history: DataFrame | None = None) -> DataFrame:
     """Label rows (date and ``label_col`` present, dated on or before ``last_label_date``) with
-    the product's snapshot on the label date; labels without a snapshot row are dropped."""
-    usable = labels.where(F.col("date").isNotNull() & F.col(label_col).isNotNull()
-                          & (F.col("date") <= F.lit(last_label_date)))
+    the product's snapshot on the label date; labels without a snapshot row are dropped.
+    ``label_col=None`` keeps rows with any label present and both label columns. The outcome
+    history features read ``history`` (default: ``labels``)."""
+    present = (F.col(label_col).isNotNull() if label_col
+               else F.col(LABELS[0]).isNotNull() | F.col(LABELS[1]).isNotNull())
+    usable = labels.where(F.col("date").isNotNull() & present & (F.col("date") <= F.lit(last_label_date)))
     bounds = usable.agg(F.min("date"), F.max("date")).first()
     if bounds[0] is None:
         raise ValueError("no usable labels on or before the training cutoff")
     label_days = usable.select("date").distinct()
     daily = backfill.product_features_daily(t, bounds[0], bounds[1], params, days=label_days)
-    rows = feature_matrix(daily).join(usable.select("product_id", "date", label_col), ["product_id", "date"])
-    return with_label_history(rows, labels.where(F.col("date") <= F.lit(last_label_date)))
+    label_cols = [label_col] if label_col else LABELS
+    rows = feature_matrix(daily).join(usable.select("product_id", "date", *label_cols), ["product_id", "date"])
+    history = labels if history is None else history
+    return with_label_history(rows, history.where(F.col("date") <= F.lit(last_label_date)))
 
 
 def _stages(estimator) -> Pipeline:
@@ -106,13 +114,13 @@ def _fill_all_null(train: DataFrame) -> DataFrame:
 
 
 def fit_classifier(train: DataFrame, label_col: str = "profit_positive_30d") -> PipelineModel:
-    data = _fill_all_null(train).withColumn("label", F.col(label_col).cast("double"))
+    data = _fill_all_null(train.where(F.col(label_col).isNotNull())).withColumn("label", F.col(label_col).cast("double"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
     return _stages(lr).fit(data)
 
 
 def fit_regressor(train: DataFrame, label_col: str = "net_profit_30d") -> PipelineModel:
-    data = _fill_all_null(train).withColumn("label", F.col(label_col).cast("double"))
+    data = _fill_all_null(train.where(F.col(label_col).isNotNull())).withColumn("label", F.col(label_col).cast("double"))
     lin = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
     return _stages(lin).fit(data)
 
@@ -145,6 +153,7 @@ class QuantileModel:
 
 
 def _fit_mean_and_spread(train: DataFrame, label_col: str):
+    train = train.where(F.col(label_col).isNotNull())
     mean = fit_regressor(train, label_col)
     with_mean = _predict(mean, _fill_all_null(train), "mean_hat")
     err = with_mean.withColumn("_abs_err", F.abs(F.col(label_col) - F.col("mean_hat")))
@@ -154,11 +163,17 @@ def _fit_mean_and_spread(train: DataFrame, label_col: str):
 
 
 def fit_quantiles(train: DataFrame, label_col: str = "net_profit_30d", probs=(0.5, 0.9),
-                  accuracy: int = 10000) -> QuantileModel:
+                  accuracy: int = 10000, recent_days: int | None = 182) -> QuantileModel:
     """Fit the mean and spread models, then take the quantiles of the standardised training
-    errors (error over predicted spread), computed distributed with an approximate percentile."""
+    errors (error over predicted spread) over the last ``recent_days`` of labels, the period
+    closest to the one predicted; computed distributed with an approximate percentile."""
+    train = train.where(F.col(label_col).isNotNull())
     mean, spread, floor = _fit_mean_and_spread(train, label_col)
-    scored = _predict(spread, _predict(mean, _fill_all_null(train), "mean_hat"), "spread_hat")
+    recent = train
+    if recent_days is not None:
+        last = train.agg(F.max("date")).first()[0]
+        recent = train.where(F.col("date") > F.lit(last - dt.timedelta(days=recent_days)))
+    scored = _predict(spread, _predict(mean, _fill_all_null(recent), "mean_hat"), "spread_hat")
     zcol = (F.col(label_col) - F.col("mean_hat")) / F.greatest(F.col("spread_hat"), F.lit(floor))
     z = [float(v) for v in scored.agg(F.percentile_approx(zcol, list(probs), accuracy)).first()[0]]
     return QuantileModel(mean, spread, floor, z)
