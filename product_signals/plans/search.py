@@ -125,26 +125,31 @@ def distinct_keywords(search: DataFrame, lg_k: int = 14) -> DataFrame:
 def search_features(search: DataFrame, cutoff, params: FeatureParams = DEFAULT_FEATURES) -> DataFrame:
     """All search features of the snapshot from one scan of the year ending at the cutoff.
 
-    The year of rows is reduced to daily totals once (map-side combined). Trailing sums, momentum
-    and the slope come from one per-product aggregation of the daily totals; seasonality from
-    their monthly totals. Output: one row per product with a row in the longest short window.
+    The year of rows is reduced to daily totals (map-side combined), the daily totals are
+    hash-partitioned by product once, and everything else stays inside that partitioning: a
+    window per product and month gives the monthly totals, and one per-product aggregation gives
+    trailing sums, the slope and the peak-to-median of the months. Output: one row per product
+    with a row in the longest short window.
     """
     longest = max(params.short_windows)
-    year = search.where(in_window("date", cutoff, max(params.season_window, params.slope_window, longest)))
-    daily = series.daily_totals(year, KEY, F.col("search_volume"), name="daily_volume")
+    span = max(params.season_window, params.slope_window, longest)
+    year = search.where(in_window("date", cutoff, span))
+    daily = series.daily_totals(year, KEY, F.col("search_volume"), name="daily_volume").repartition(*KEY)
+    in_season = in_window("date", cutoff, params.season_window)
+    month = Window.partitionBy(*KEY, F.trunc("date", "month"))
+    marked = (daily.withColumn("_month_volume", F.sum(F.when(in_season, F.col("daily_volume"))).over(month))
+                   .withColumn("_month_first", F.col("date") == F.min(F.when(in_season, F.col("date"))).over(month)))
+    month_total = F.when(F.col("_month_first"), F.col("_month_volume"))
     x = F.datediff(F.col("date"), as_date_col(cutoff))
     in_slope = in_window("date", cutoff, params.slope_window)
-    per_product = daily.groupBy(*KEY).agg(
+    per_product = marked.groupBy(*KEY).agg(
         *[sum_in_window(F.col("daily_volume"), "date", cutoff, n).cast("bigint").alias(nm)
           for n, nm in zip(params.short_windows, _sum_names(params))],
-        series.ols_slope(F.when(in_slope, x), F.when(in_slope, F.col("daily_volume"))).alias("trend_slope_90d"))
-    season_rows = daily.where(F.col("date") >= window_start(cutoff, params.season_window))
-    monthly = (season_rows.groupBy(*KEY, F.trunc("date", "month").alias("month"))
-                          .agg(F.sum("daily_volume").alias("month_volume")))
-    season = seasonality_from_monthly(monthly, params=params)
+        series.ols_slope(F.when(in_slope, x), F.when(in_slope, F.col("daily_volume"))).alias("trend_slope_90d"),
+        F.when(F.count(month_total) >= params.season_min_months,
+               series.peak_to_median(month_total)).alias("seasonality_score_12m"))
     spine = per_product.where(F.col(_sum_names(params)[0]).isNotNull())
-    return (spine.join(season, KEY, "left")
-                 .select(*KEY, *_sum_names(params), *momentum_columns(), "trend_slope_90d", "seasonality_score_12m"))
+    return spine.select(*KEY, *_sum_names(params), *momentum_columns(), "trend_slope_90d", "seasonality_score_12m")
 
 
 # Reference SQL (DuckDB) for the search queries, over views named after the tables.

@@ -5,7 +5,7 @@ A row's mentions are the four channel counts added together, a NULL count as 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_FEATURES, FeatureParams
@@ -83,31 +83,41 @@ def social_features(social: DataFrame, cutoff, params: FeatureParams = DEFAULT_F
                     has_engagement: bool = True) -> DataFrame:
     """All social features of the snapshot from one scan of the trailing 90 days.
 
-    Rows are reduced to one per product and day (mentions, engagement sum and count), then one
-    per-product aggregation gives sums, means and burstiness, and a window over the same daily
-    rows gives the half-life. Output: products with a row in the 90-day window; the 30-day
-    columns are NULL for those without a row in 30 days.
+    Rows are reduced to one per product and day (mentions, engagement sum and count) and
+    hash-partitioned by product once; a window over each product's days gives the suffix sums
+    of the half-life, and one per-product aggregation in the same partitioning gives sums,
+    means, burstiness and the half-life crossing day. Output: products with a row in the 90-day
+    window; the 30-day columns are NULL for those without a row in 30 days.
     """
     span = max(params.burst_window, *params.short_windows)
     rows = social.where(in_window("date", cutoff, span))
     rate = F.col("engagement_rate") if has_engagement else F.lit(None).cast("double")
-    daily = rows.groupBy(*KEY, "date").agg(
-        F.sum(mentions()).alias("daily_mentions"),
-        F.sum(rate).alias("rate_sum"), F.count(rate).alias("rate_n"))
+    daily = (rows.groupBy(*KEY, "date")
+                 .agg(F.sum(mentions()).alias("daily_mentions"), F.sum(rate).alias("rate_sum"),
+                      F.count(rate).alias("rate_n"))
+                 .repartition(*KEY))
     sums = [f"social_sum_{n}d" for n in params.short_windows]
     avgs = [f"social_engagement_avg_{n}d" for n in params.short_windows]
     in_burst = in_window("date", cutoff, params.burst_window)
-    per_product = daily.groupBy(*KEY).agg(
+    burst = F.when(in_burst, F.col("daily_mentions"))
+    # Half-life: suffix sums of the burst window's days, newest first.
+    suffix = (Window.partitionBy(*KEY).orderBy(F.col("date").desc())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = daily.withColumn("_suffix", F.sum(burst).over(suffix))
+    total = F.sum(burst)
+    cross = F.max(F.when(in_burst & (F.col("_suffix") * 2 >= F.col("_burst_total")), F.col("date")))
+    per_product = (marked.withColumn("_burst_total", F.sum(burst).over(Window.partitionBy(*KEY)))
+                         .groupBy(*KEY).agg(
         *[sum_in_window(F.col("daily_mentions"), "date", cutoff, n).cast("bigint").alias(nm)
           for n, nm in zip(params.short_windows, sums)],
         *[ratio(sum_in_window(F.col("rate_sum"), "date", cutoff, n),
                 sum_in_window(F.col("rate_n"), "date", cutoff, n)).alias(nm)
           for n, nm in zip(params.short_windows, avgs)],
-        series.peak_to_median(F.when(in_burst, F.col("daily_mentions"))).alias("social_burstiness_90d"))
-    hl = series.half_life(daily.where(in_burst), KEY, "daily_mentions", origin="first", name="social_half_life_90d")
-    return (per_product.join(hl, KEY, "left")
-                       .select(*KEY, *sums, social_accel(), *avgs, *engagement_ratio_columns(),
-                               "social_burstiness_90d", "social_half_life_90d"))
+        series.peak_to_median(burst).alias("social_burstiness_90d"),
+        F.when(total > 0, F.datediff(cross, F.min(F.when(in_burst, F.col("date")))).cast("double"))
+         .alias("social_half_life_90d")))
+    return per_product.select(*KEY, *sums, social_accel(), *avgs, *engagement_ratio_columns(),
+                              "social_burstiness_90d", "social_half_life_90d")
 
 
 _MENTIONS = ("coalesce(tiktok_mentions, 0) + coalesce(ig_mentions, 0) + coalesce(yt_mentions, 0)"
