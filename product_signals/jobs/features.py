@@ -185,6 +185,12 @@ def scenario_stress_economics(spark, base_dir, cutoff=None) -> DataFrame:
     return economics.scenario_stress(inputs, scenarios)
 
 
+def scenario_threshold_gates(spark, base_dir, cutoff=None) -> DataFrame:
+    """Which products stay viable under each stress scenario: the screening gates applied to
+    every product's repriced economics, with the share of scenarios passed."""
+    return economics.scenario_gates(scenario_stress_economics(spark, base_dir, cutoff), DEFAULT_GATES)
+
+
 # --- listing ------------------------------------------------------------------------------
 
 def latest_readiness_as_of(spark, base_dir, cutoff=None) -> DataFrame:

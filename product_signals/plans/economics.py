@@ -7,7 +7,7 @@ Column expressions, so they apply to whole tables inside generated code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,6 +141,19 @@ def scenario_stress(inputs: DataFrame, scenarios: DataFrame, params: FeaturePara
                          cols["p70_within_mos"].alias("p70_within_mos"))
 
 
+def scenario_gates(stressed: DataFrame, gates: GateParams = DEFAULT_GATES) -> DataFrame:
+    """Screen every product under every stress scenario against the margin-of-safety and
+    unit-margin thresholds, with the share of scenarios each product passes."""
+    mos_ok = F.coalesce(F.col("mos_cpc_ratio") >= gates.mos_cpc_ratio, F.lit(False))
+    margin_ok = F.coalesce(F.col("unit_margin") >= gates.unit_margin_min, F.lit(False))
+    passes = mos_ok & margin_ok
+    w = Window.partitionBy(*KEY)
+    return stressed.select(
+        *KEY, "scenario_name", "unit_margin", "mos_cpc_ratio", mos_ok.alias("mos_gate_ok"),
+        margin_ok.alias("margin_gate_ok"), passes.alias("passes_gates"),
+        F.avg(passes.cast("double")).over(w).alias("share_of_scenarios_passed"))
+
+
 SCENARIO_OUTPUT = T.StructType([T.StructField("product_id", T.StringType()), T.StructField("scenario_name", T.StringType()),
                                 T.StructField("unit_margin", T.DoubleType()), T.StructField("breakeven_cpc", T.DoubleType()),
                                 T.StructField("mos_cpc_ratio", T.DoubleType()), T.StructField("p70_within_mos", T.BooleanType())])
@@ -228,3 +241,13 @@ SELECT product_id, scenario_name, um AS unit_margin, be AS breakeven_cpc,
   CASE WHEN p70 > 0 THEN 0.8::DOUBLE * be / p70 END AS mos_cpc_ratio,
   coalesce(CASE WHEN p70 > 0 THEN 0.8::DOUBLE * be / p70 END >= 1.0, false) AS p70_within_mos FROM r
 """
+
+SCENARIO_GATES_SQL = f"""
+WITH s AS ({SCENARIO_STRESS_SQL}),
+g AS (SELECT product_id, scenario_name, unit_margin, mos_cpc_ratio,
+        coalesce(mos_cpc_ratio >= 1.15, false) AS mos_gate_ok, coalesce(unit_margin >= 8.0, false) AS margin_gate_ok
+      FROM s)
+SELECT *, mos_gate_ok AND margin_gate_ok AS passes_gates,
+  avg(CAST(mos_gate_ok AND margin_gate_ok AS DOUBLE)) OVER (PARTITION BY product_id) AS share_of_scenarios_passed
+FROM g
+"""

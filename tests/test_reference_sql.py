@@ -36,6 +36,7 @@ CASES = [
     (features.cpc_asof_deltas, economics.CPC_ASOF_DELTAS_SQL),
     (features.distinct_products, economics.DISTINCT_PRODUCTS_SQL),
     (features.scenario_stress_economics, economics.SCENARIO_STRESS_SQL),
+    (features.scenario_threshold_gates, economics.SCENARIO_GATES_SQL),
     (features.latest_readiness_as_of, listing.LATEST_READINESS_SQL),
     (features.readiness_checks, listing.READINESS_CHECKS_SQL),
     (features.latest_competition_as_of, listing.LATEST_COMPETITION_SQL),
