@@ -60,8 +60,9 @@ def latest_row_each_day(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     row as of D (carried forward between state changes).
 
     Rows are first reduced to the newest per key and day (partial aggregation before the
-    shuffle), then a calendar per key is merged with them and a running maximum per key carries
-    the state forward. Each key's partition holds at most one row per calendar day.
+    shuffle). Each key's state changes are then ordered once, and every state covers the days
+    from its date to the day before the next change (the last one up to ``end``), so each day
+    is produced exactly once without a calendar join.
 
     Output: keys, ``day_col`` (D) and the chosen row's other columns, ``date_col`` renamed to
     ``source_date``.
@@ -71,16 +72,12 @@ def latest_row_each_day(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     per_day = (df.where(F.col(date_col) <= end_c)
                  .groupBy(*keys, F.col(date_col).alias("_d"))
                  .agg(F.max(F.struct(*fields)).alias("_best")))
-    first_seen = per_day.groupBy(*keys).agg(F.min("_d").alias("_first"))
-    calendar = (first_seen
-                .select(*keys, F.explode(F.sequence(F.greatest(F.col("_first"), start_c), end_c)).alias("_d"))
-                .withColumn("_best", F.lit(None).cast(per_day.schema["_best"].dataType))
-                .withColumn("_cal", F.lit(True)))
-    merged = per_day.withColumn("_cal", F.lit(False)).unionByName(calendar)
-    w = (Window.partitionBy(*keys).orderBy(F.unix_date(F.col("_d")))
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = merged.withColumn("_asof", F.max("_best").over(w)).where(F.col("_cal"))
+    nxt = F.lead("_d").over(Window.partitionBy(*keys).orderBy("_d"))
+    lo = F.greatest(F.col("_d"), start_c)
+    hi = F.coalesce(F.date_sub(nxt, 1), end_c)
+    spans = per_day.select(*keys, "_best", lo.alias("_lo"), F.least(hi, end_c).alias("_hi"))
+    days = spans.where(F.col("_lo") <= F.col("_hi")).withColumn("_day", F.explode(F.sequence("_lo", "_hi")))
     other = [c for c in df.columns if c not in keys]
-    return carried.select(
-        *keys, F.col("_d").alias(day_col),
-        *[F.col(f"_asof.{c}").alias("source_date" if c == date_col else c) for c in other])
+    return days.select(
+        *keys, F.col("_day").alias(day_col),
+        *[F.col(f"_best.{c}").alias("source_date" if c == date_col else c) for c in other])

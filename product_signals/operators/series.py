@@ -127,35 +127,13 @@ def dense_calendar(daily: DataFrame, keys: Sequence[str], value: str, date_col:
 def rolling_sums(daily: DataFrame, keys: Sequence[str], value: str, windows: Sequence[int],
                  start, end, date_col: str = "date", names: Sequence[str] | None = None) -> DataFrame:
     """Trailing sums for every key on every day D from ``start`` to ``end`` where the key has a
-    row in the longest window ending D.
+    row in the longest window ending D; a window without rows gives NULL.
 
-    ``daily`` holds at most one row per key and date. Sums are NULL for a window without rows.
-    Each key's calendar (first row to last row plus the longest window) is merged with its rows
-    and one range-framed window pass computes every trailing sum.
+    ``daily`` holds at most one row per key and date (see ``trailing_aggregates``).
     """
     names = list(names or [f"sum_{n}d" for n in windows])
-    longest = max(windows)
-    start_c, end_c = as_date_col(start), as_date_col(end)
-    rows = (daily.where((F.col(date_col) <= end_c) & (F.col(date_col) >= F.date_sub(start_c, longest - 1)))
-                 .select(*keys, F.col(date_col).alias("_d"), F.col(value).alias("_v"),
-                         F.lit(1).alias("_obs"), F.lit(False).alias("_cal")))
-    span = rows.groupBy(*keys).agg(F.min("_d").alias("_lo"), F.max("_d").alias("_hi"))
-    lo = F.greatest(F.col("_lo"), start_c)
-    hi = F.least(F.date_add(F.col("_hi"), longest - 1), end_c)
-    calendar = (span.where(lo <= hi)
-                    .select(*keys, F.explode(F.sequence(lo, hi)).alias("_d"))
-                    .select(*keys, "_d", F.lit(None).cast(daily.schema[value].dataType).alias("_v"),
-                            F.lit(0).alias("_obs"), F.lit(True).alias("_cal")))
-    merged = rows.unionByName(calendar)
-    day = F.unix_date(F.col("_d"))
-    out = merged
-    for n, nm in zip(windows, names):
-        w = Window.partitionBy(*keys).orderBy(day).rangeBetween(-(n - 1), 0)
-        out = (out.withColumn(f"_s{n}", F.sum("_v").over(w))
-                  .withColumn(f"_c{n}", F.sum("_obs").over(w)))
-    out = out.where(F.col("_cal") & (F.col(f"_c{longest}") > 0))
-    return out.select(*keys, F.col("_d").alias(date_col),
-                      *[F.when(F.col(f"_c{n}") > 0, F.col(f"_s{n}")).alias(nm) for n, nm in zip(windows, names)])
+    aggs = [(nm, "sum", value, n) for n, nm in zip(windows, names)]
+    return trailing_aggregates(daily, keys, start, end, aggs, date_col)
 
 
 _AGGS = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
@@ -168,30 +146,30 @@ def trailing_aggregates(daily: DataFrame, keys: Sequence[str], start, end, aggs:
 
     ``daily`` holds at most one row per key and date. ``aggs`` lists ``(name, fn, column, days)``
     with ``fn`` one of sum, min, max, count: ``fn(column)`` over the key's rows dated in the
-    ``days`` days ending D (NULL over no rows, except count). One calendar per key is merged with
-    its rows and a single range-framed window pass computes every aggregate, so the work grows
-    with days times keys, not with days times window length.
+    ``days`` days ending D (NULL over no rows, except count).
+
+    Each key's rows are partitioned once. Every row then stands for the days from its date to
+    the day before the key's next row (at most the longest window), carrying its values only on
+    its own date, so each calendar day appears exactly once; one range-framed window pass in the
+    same partitioning computes every aggregate. Work grows with days times keys, not with days
+    times window length, and no separate calendar is built or joined.
     Output: keys, ``date_col`` (the day D) and one column per aggregate.
     """
     longest = max(a[3] for a in aggs)
     start_c, end_c = as_date_col(start), as_date_col(end)
     payload = sorted({a[2] for a in aggs})
     rows = (daily.where((F.col(date_col) <= end_c) & (F.col(date_col) >= F.date_sub(start_c, longest - 1)))
-                 .select(*keys, F.col(date_col).alias("_d"), *payload, F.lit(False).alias("_cal")))
-    span = rows.groupBy(*keys).agg(F.min("_d").alias("_lo"), F.max("_d").alias("_hi"))
-    lo = F.greatest(F.col("_lo"), start_c)
-    hi = F.least(F.date_add(F.col("_hi"), longest - 1), end_c)
-    types = {f.name: f.dataType for f in rows.schema.fields}
-    calendar = (span.where(lo <= hi)
-                    .select(*keys, F.explode(F.sequence(lo, hi)).alias("_d"))
-                    .select(*keys, "_d", *[F.lit(None).cast(types[c]).alias(c) for c in payload],
-                            F.lit(True).alias("_cal")))
-    merged = rows.unionByName(calendar)
+                 .select(*keys, F.col(date_col).alias("_obs"), *payload))
+    by_key = Window.partitionBy(*keys).orderBy("_obs")
+    upto = F.least(F.date_sub(F.lead("_obs").over(by_key), 1), F.date_add(F.col("_obs"), longest - 1), end_c)
+    spread = (rows.withColumn("_upto", F.coalesce(upto, F.least(F.date_add(F.col("_obs"), longest - 1), end_c)))
+                  .withColumn("_d", F.explode(F.sequence(F.col("_obs"), F.col("_upto")))))
+    own = F.col("_d") == F.col("_obs")
+    carried = spread.select(*keys, "_d", *[F.when(own, F.col(c)).alias(c) for c in payload])
     day = F.unix_date(F.col("_d"))
     frames = {n: Window.partitionBy(*keys).orderBy(day).rangeBetween(-(n - 1), 0) for n in {a[3] for a in aggs}}
-    out = merged.select(*keys, "_d", "_cal",
-                        *[_AGGS[fn](F.col(c)).over(frames[n]).alias(name) for name, fn, c, n in aggs])
-    return out.where(F.col("_cal")).select(*keys, F.col("_d").alias(date_col), *[a[0] for a in aggs])
+    out = carried.select(*keys, "_d", *[_AGGS[fn](F.col(c)).over(frames[n]).alias(name) for name, fn, c, n in aggs])
+    return out.where(F.col("_d") >= start_c).select(*keys, F.col("_d").alias(date_col), *[a[0] for a in aggs])
 
 
 def explode_to_cutoffs(df: DataFrame, first: Column, last: Column, start, end, name: str = "cutoff",

@@ -251,3 +251,16 @@ SELECT *, mos_gate_ok AND margin_gate_ok AS passes_gates,
   avg(CAST(mos_gate_ok AND margin_gate_ok AS DOUBLE)) OVER (PARTITION BY product_id) AS share_of_scenarios_passed
 FROM g
 """
+
+CPC_P70_ASOF_DAILY_SQL = """
+WITH b AS (SELECT min(date) AS s, max(date) AS e FROM ppc_estimates),
+days AS (SELECT CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS day FROM b),
+first_seen AS (SELECT product_id, min(date) AS f FROM ppc_estimates GROUP BY product_id),
+grid AS (SELECT first_seen.product_id, days.day FROM first_seen JOIN days ON days.day >= first_seen.f),
+per_day AS (SELECT product_id, date, cpc_p70 FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id, date ORDER BY keyword DESC, loaded_at DESC,
+    cpc_p50 DESC NULLS LAST, cpc_p70 DESC NULLS LAST, cpc_p90 DESC NULLS LAST, click_share DESC NULLS LAST) AS rn
+  FROM ppc_estimates) WHERE rn = 1)
+SELECT grid.product_id, grid.day AS date, per_day.cpc_p70, per_day.date AS source_date
+FROM grid ASOF JOIN per_day ON grid.product_id = per_day.product_id AND per_day.date <= grid.day
+"""

@@ -34,6 +34,7 @@ CASES = [
     (features.latest_ppc_as_of, economics.LATEST_PPC_SQL),
     (features.unit_economics, economics.UNIT_ECONOMICS_SQL),
     (features.cpc_asof_deltas, economics.CPC_ASOF_DELTAS_SQL),
+    (features.cpc_p70_asof_daily, economics.CPC_P70_ASOF_DAILY_SQL),
     (features.distinct_products, economics.DISTINCT_PRODUCTS_SQL),
     (features.scenario_stress_economics, economics.SCENARIO_STRESS_SQL),
     (features.scenario_threshold_gates, economics.SCENARIO_GATES_SQL),
@@ -56,6 +57,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 
 
 ODD = [features.product_features_snapshot, features.rolling_trend_sums_daily, features.cpc_asof_deltas,
+       features.cpc_p70_asof_daily, features.rolling_social_sums_daily,
        features.review_velocity, storage.merge_search_history_increment, storage.raw_history_ingest]
 
 
