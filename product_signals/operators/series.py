@@ -115,13 +115,21 @@ def last_step(df: DataFrame, keys: Sequence[str], order_desc: Sequence[Column],
 def dense_calendar(daily: DataFrame, keys: Sequence[str], value: str, date_col: str = "date",
                    observed: str = "observed") -> DataFrame:
     """Fill each key's series from its first to its last date: 0 and ``observed`` false on
-    days without a row."""
-    span = daily.groupBy(*keys).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    grid = span.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias(date_col))
-    joined = grid.join(daily.select(*keys, date_col, value), [*keys, date_col], "left")
-    return joined.select(*keys, date_col,
-                         F.coalesce(F.col(value), F.lit(0)).cast(daily.schema[value].dataType).alias(value),
-                         F.col(value).isNotNull().alias(observed))
+    days without a row.
+
+    ``daily`` holds at most one row per key and date. Each row, ordered within its key, also
+    stands for the empty days up to the key's next row, so the gap-free series comes from one
+    pass in the key's partition, without a calendar join.
+    """
+    nxt = F.lead("_obs").over(Window.partitionBy(*keys).orderBy("_obs"))
+    spread = (daily.select(*keys, F.col(date_col).alias("_obs"), value)
+                   .withColumn("_upto", F.coalesce(F.date_sub(nxt, 1), F.col("_obs")))
+                   .withColumn("_d", F.explode(F.sequence(F.col("_obs"), F.col("_upto")))))
+    own = F.col("_d") == F.col("_obs")
+    zero = F.lit(0).cast(daily.schema[value].dataType)
+    return spread.select(*keys, F.col("_d").alias(date_col),
+                         F.when(own, F.coalesce(F.col(value), zero)).otherwise(zero).alias(value),
+                         own.alias(observed))
 
 
 def rolling_sums(daily: DataFrame, keys: Sequence[str], value: str, windows: Sequence[int],

@@ -57,7 +57,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 
 
 ODD = [features.product_features_snapshot, features.rolling_trend_sums_daily, features.cpc_asof_deltas,
-       features.cpc_p70_asof_daily, features.rolling_social_sums_daily,
+       features.cpc_p70_asof_daily, features.rolling_social_sums_daily, features.dense_social_calendar,
        features.review_velocity, storage.merge_search_history_increment, storage.raw_history_ingest]
 
 
