@@ -106,3 +106,17 @@ SNAPSHOT_PREVIEW_SQL = f"""
 WITH f AS ({PRODUCT_FEATURES_SQL})
 SELECT *, (SELECT CAST(count(*) AS BIGINT) FROM f) AS snapshot_rows FROM f ORDER BY product_id LIMIT 5
 """
+
+
+def features_sql_at(day_expr: str) -> str:
+    """The snapshot reference SQL at the cutoff given by a DuckDB date expression."""
+    return (PRODUCT_FEATURES_SQL
+            .replace("(SELECT max(date) FROM search_trend_history)", f"({day_expr})")
+            .replace("SELECT max(date) AS c FROM search_trend_history", f"SELECT {day_expr} AS c"))
+
+
+# The history after appending the snapshots of the last three search dates and republishing
+# the middle one: exactly one copy of each.
+FEATURE_HISTORY_UPSERT_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({features_sql_at(f'(SELECT max(date) - {back} FROM search_trend_history)')})"
+    for back in (2, 1, 0))

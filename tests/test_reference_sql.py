@@ -45,6 +45,7 @@ CASES = [
     (features.product_features_snapshot, snapshot.PRODUCT_FEATURES_SQL),
     (features.threshold_gates, snapshot.THRESHOLD_GATES_SQL),
     (publish.snapshot_preview, snapshot.SNAPSHOT_PREVIEW_SQL),
+    (publish.feature_history_upsert, snapshot.FEATURE_HISTORY_UPSERT_SQL),
     (storage.schema_reject_report, conform_sql.SCHEMA_REJECT_REPORT_SQL),
     (storage.raw_history_ingest, conform_sql.RAW_HISTORY_INGEST_SQL),
     (storage.merge_search_history_increment, storage.MERGE_SEARCH_HISTORY_SQL),
@@ -68,7 +69,6 @@ def test_odd_rows_match_reference_sql(spark, odd_dir, job):
 
 
 def test_earlier_cutoff(spark, sf001):
-    sql = snapshot.PRODUCT_FEATURES_SQL.replace("(SELECT max(date) FROM search_trend_history)", "DATE '2024-10-31'")
-    sql = sql.replace("SELECT max(date) AS c FROM search_trend_history", "SELECT DATE '2024-10-31' AS c")
     got = features.product_features_snapshot(spark, sf001, cutoff="2024-10-31")
+    sql = snapshot.features_sql_at("DATE '2024-10-31'")
     helpers.assert_same_rows(got, helpers.duck_rows(sql, sf001), rel=1e-7, abs_=1e-9)
