@@ -34,5 +34,5 @@ def resolve_cutoff(reference: DataFrame, cutoff=None, date_col: str = "date") ->
         return as_date(cutoff)
     latest = latest_date(reference, date_col)
     if latest is None:
-        raise ValueError("cannot resolve a cutoff: the reference table has no dated rows")
+        raise ValueError("cannot resolve a cutoff: the table has no dated rows")
     return latest

@@ -1,4 +1,4 @@
-"""Profit models judged out of time: trained as of 120 days before the cutoff and scored on
+"""Profit models evaluated out of time: trained as of 120 days before the cutoff and scored on
 the labelled snapshots after that."""
 
 from product_signals.jobs import models
