@@ -71,6 +71,12 @@ def rolling_trend_sums_daily(spark, base_dir, start=None, end=None) -> DataFrame
                                names=[f"trend_sum_{n}d" for n in DEFAULT_FEATURES.short_windows])
 
 
+def keyword_share_of_demand(spark, base_dir, cutoff=None) -> DataFrame:
+    """Which keywords carry each product's 30-day search demand."""
+    t, c = _setup(spark, base_dir, cutoff)
+    return search.keyword_share_of_demand(t.search, c)
+
+
 def distinct_keywords_approx(spark, base_dir) -> DataFrame:
     return search.distinct_keywords(Tables(spark, base_dir).search)
 

@@ -122,6 +122,19 @@ def distinct_keywords(search: DataFrame, lg_k: int = 14) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("keyword"), lg_k)).cast("bigint").alias("keyword_count"))
 
 
+def keyword_share_of_demand(search: DataFrame, cutoff, days: int = 30) -> DataFrame:
+    """Each keyword's search volume over the trailing window and its share of the product's
+    volume (keywords as exact strings). Sums are combined map-side per product and keyword, so a
+    product tracking many keywords is spread over many tasks; the product totals are joined
+    back on ``product_id``, where adaptive execution splits a skewed product's partition."""
+    rows = search.where(in_window("date", cutoff, days))
+    per_kw = rows.groupBy("product_id", "keyword").agg(F.sum(volume()).cast("bigint").alias("keyword_volume"))
+    totals = per_kw.groupBy("product_id").agg(F.sum("keyword_volume").alias("product_volume"))
+    return (per_kw.join(totals, "product_id")
+                  .select("product_id", "keyword", "keyword_volume", "product_volume",
+                          ratio(F.col("keyword_volume"), F.col("product_volume")).alias("share_of_demand")))
+
+
 def search_features(search: DataFrame, cutoff, params: FeatureParams = DEFAULT_FEATURES) -> DataFrame:
     """All search features of the snapshot from one scan of the year ending at the cutoff.
 
@@ -228,3 +241,12 @@ GROUP BY p.product_id, days.day
 RESOLVE_CUTOFF_SQL = """
 SELECT max(date) AS cutoff FROM search_trend_history
 """
+
+KEYWORD_SHARE_SQL = """
+WITH c AS (SELECT max(date) AS c FROM search_trend_history),
+k AS (SELECT product_id, keyword, CAST(sum(coalesce(search_volume, 0)) AS BIGINT) AS keyword_volume
+      FROM search_trend_history, c WHERE date BETWEEN c - 29 AND c GROUP BY product_id, keyword)
+SELECT product_id, keyword, keyword_volume, sum(keyword_volume) OVER (PARTITION BY product_id) AS product_volume,
+  CAST(keyword_volume AS DOUBLE) / nullif(sum(keyword_volume) OVER (PARTITION BY product_id), 0) AS share_of_demand
+FROM k
+"""

@@ -18,6 +18,7 @@ CASES = [
     (features.top_accelerating_products, search.TOP_ACCELERATING_SQL),
     (features.rolling_trend_sums_daily, search.ROLLING_TREND_SUMS_SQL),
     (features.distinct_keywords_approx, search.DISTINCT_KEYWORDS_SQL),
+    (features.keyword_share_of_demand, search.KEYWORD_SHARE_SQL),
     (features.review_velocity, reviews.REVIEW_VELOCITY_SQL),
     (features.review_micro_delta, reviews.REVIEW_MICRO_DELTA_SQL),
     (features.social_sums, social.SOCIAL_SUMS_SQL),
@@ -59,6 +60,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 
 ODD = [features.product_features_snapshot, features.rolling_trend_sums_daily, features.cpc_asof_deltas,
        features.cpc_p70_asof_daily, features.rolling_social_sums_daily, features.dense_social_calendar,
+       features.keyword_share_of_demand,
        features.review_velocity, storage.merge_search_history_increment, storage.raw_history_ingest]
 
 
