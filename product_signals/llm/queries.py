@@ -15,7 +15,18 @@ from pyspark.sql import functions as F
 
 from product_signals.session import checkpoint_dir, new_work_dir
 
-from . import chat, decontamination, mixing, near_duplicates, sharding, token_store, toxicity, vector_search
+from . import (
+    chat,
+    decontamination,
+    licences,
+    mixing,
+    near_duplicates,
+    privacy,
+    sharding,
+    token_store,
+    toxicity,
+    vector_search,
+)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -86,3 +97,24 @@ def formatted_conversations(events: DataFrame) -> DataFrame:
 
 def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that each document names, and the clearest of them."""
+    found = licences.scan_licences(table(spark, base_dir, "documents"))
+    return found.select("doc_id", F.size("licences").alias("n_licences"), F.col("licences")[0]["licence"].alias("licence"),
+                        F.col("licences")[0]["similarity"].alias("similarity"), F.array_join("licences.licence", ",").alias("licences"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind and all spans, with the words that give it away."""
+    found = privacy.mark_personal_data(table(spark, base_dir, "documents"))
+    by_form = F.filter("spans", lambda s: s["kind"] != privacy.TERM)
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(k) for k in privacy.KINDS], F.sha2(listed(by_form), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))

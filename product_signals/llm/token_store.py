@@ -29,7 +29,7 @@ CHUNK_BITS = 8
 RANK_EVERY = 512  # bits between two entries of a rank directory
 SEGMENT_TOKENS = 1 << 16  # a segment ends with the document that reaches this
 END_ID = 2
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 LEVELS = "levels array<struct<chunks:binary,more:binary,ranks:binary>>"
 
@@ -76,35 +76,60 @@ def token_at(levels: list[dict[str, bytes]], position: int) -> int:
     return token
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-    return Tokenizer.from_file(path)
-
-
 class WordEncoder:
     """Encodes texts word by word and remembers words it has seen.
 
-    For tokenizers that drop white space and never join tokens across it, a text's ids are those
-    of its words in order; a word is encoded once and looked up afterwards.
+    For tokenizers that lower-case, drop white space and never join letters with what surrounds
+    them: a text's ids are then those of its words in order. A word is encoded once and looked up
+    afterwards; words of letters only are encoded many at a time.
     """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
-        self.tokenizer = _tokenizer(path)
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(path)
         self.cached_words = cached_words
         self.ids: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         split = [_split(t) for t in texts]
-        new = list({w for ws in split for w in ws if w not in self.ids})
-        if len(self.ids) + len(new) > self.cached_words:
+        here = set().union(*split)
+        if len(self.ids) + len(here) > self.cached_words:
             self.ids.clear()
-            new = list({w for ws in split for w in ws})
-        for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.ids[w] = np.array(e.ids, dtype="<u4").tobytes()
+        self._learn(here.difference(self.ids))
         known = self.ids.__getitem__
         return [np.frombuffer(b"".join(map(known, ws)), dtype="<u4") for ws in split]
 
+    def _learn(self, new: set[str]) -> None:
+        """Add the ids of ``new`` words, each made of the ids of its letters and of the sign after them."""
+        parts = {}
+        for w in new:
+            core, sign = (w[:-1], w[-1]) if w[-1] in ",." and w[:-1].isalpha() else (w, "")
+            parts[w] = (core.lower() if core.isascii() else core, sign)
+        made = {p: self.ids[p] for both in parts.values() for p in both if p in self.ids}
+        made[""] = b""
+        missing = {p for both in parts.values() for p in both if p not in made}
+        letters = [p for p in missing if p.isalpha()]
+        for at in range(0, len(letters), 1000):
+            some = letters[at:at + 1000]
+            (encoding,) = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+            ids = np.array(encoding.ids, dtype="<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some):
+                made.update((p, ids[a:b].tobytes()) for p, a, b in zip(some, [0, *ends[:-1].tolist()], ends.tolist()))
+        for p in missing:
+            if p not in made:
+                made[p] = np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self.ids.update((w, made[core] + made[sign]) for w, (core, sign) in parts.items())
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """The encoder that the tasks of one worker share."""
+    return WordEncoder(path)
+
 
 def _split(text: str | None) -> list[str]:
     # Only white space that every tokenizer drops; rarer kinds stay inside a word for the tokenizer to handle.
@@ -122,7 +147,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, key: str =
     key_type = rows.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, held, n_held, part, segment, first = WordEncoder(tokenizer_file), [], 0, 0, 0, 0
+        encoder, held, n_held, part, segment, first = _encoder(tokenizer_file), [], 0, 0, 0, 0
 
         def closed() -> pd.DataFrame:
             ids = np.concatenate([i for _, i in held])
