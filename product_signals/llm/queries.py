@@ -102,8 +102,8 @@ def _sha256(text: str) -> str:
 def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licences that each document names, and the clearest of them."""
     found = licences.scan_licences(table(spark, base_dir, "documents"))
-    return found.select("doc_id", F.size("licences").alias("n_licences"), F.col("licences")[0]["licence"].alias("licence"),
-                        F.col("licences")[0]["similarity"].alias("similarity"), F.array_join("licences.licence", ",").alias("licences"))
+    return found.select("doc_id", F.size("licences").alias("n_licences"), F.get("licences", F.lit(0))["licence"].alias("licence"),
+                        F.get("licences", F.lit(0))["similarity"].alias("similarity"), F.array_join("licences.licence", ",").alias("licences"))
 
 
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
