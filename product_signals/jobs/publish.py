@@ -8,6 +8,7 @@ of rows per snapshot date.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,13 @@ from ..operators.cutoff import as_date, resolve_cutoff
 from ..plans import backfill, snapshot
 from ..session import new_work_dir
 from ..sources import sinks
-from ..sources.schemas import FEATURE_NAMES
+from ..sources.schemas import FEATURE_NAMES, FEATURE_SCHEMA
 from ..sources.tables import Tables
 
 
+log = logging.getLogger(__name__)
+
+
 def publish(features: DataFrame, out_dir: str, history_mode: str = "replace") -> tuple[str, int]:
     """Replace the current snapshot and record it in the history; returns (path, rows written).
 
@@ -30,18 +34,20 @@ def publish(features: DataFrame, out_dir: str, history_mode: str = "replace") ->
     current = os.path.join(out_dir, "current")
     history = os.path.join(out_dir, "history")
     sinks.overwrite(features, current)
-    written = spark.read.parquet(current)
+    written = spark.read.schema(features.schema).parquet(current)
     if history_mode == "replace":
         sinks.replace_partitions(written, history, ["date"])
     elif history_mode == "append":
         sinks.append(written, history, ["date"])
     else:
         raise ValueError(f"history_mode must be 'replace' or 'append', not {history_mode!r}")
-    return current, written.count()
+    rows = written.count()
+    log.info("published %d rows to %s", rows, current)
+    return current, rows
 
 
 def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "history")).select(*FEATURE_NAMES)
+    return spark.read.schema(FEATURE_SCHEMA).parquet(os.path.join(out_dir, "history")).select(*FEATURE_NAMES)
 
 
 def publish_feature_snapshot(spark: SparkSession, base_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:

@@ -159,8 +159,8 @@ def trailing_aggregates(daily: DataFrame, keys: Sequence[str], start, end, aggs:
     Each key's rows are partitioned once. Every row then stands for the days from its date to
     the day before the key's next row (at most the longest window), carrying its values only on
     its own date, so each calendar day appears exactly once; one range-framed window pass in the
-    same partitioning computes every aggregate. Work grows with days times keys, not with days
-    times window length, and no separate calendar is built or joined.
+    same partitioning computes every aggregate. No separate calendar is built or joined; a
+    sliding frame is summed anew for every row, so work grows with days times window length.
     Output: keys, ``date_col`` (the day D) and one column per aggregate.
     """
     longest = max(a[3] for a in aggs)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import DEFAULT_FEATURES, DEFAULT_GATES, FeatureParams, GateParams
 from ..functions import economics as econ_fn
@@ -111,25 +110,25 @@ def threshold_gates(snapshot: DataFrame, gates: GateParams = DEFAULT_GATES) -> D
                            margin_ok.alias("margin_gate_ok"), (mos_ok & margin_ok).alias("passes_gates"))
 
 
-def scenario_stress(inputs: DataFrame, scenarios: DataFrame, params: FeatureParams = DEFAULT_FEATURES,
-                    max_scenarios: int = 10_000) -> DataFrame:
+# Scenarios and products meet in groups, so that each task pairs a part of one with a part of the other.
+SCENARIO_GROUPS, PRODUCT_GROUPS = 16, 64
+
+
+def scenario_stress(inputs: DataFrame, scenarios: DataFrame, params: FeatureParams = DEFAULT_FEATURES) -> DataFrame:
     """Reprice every product's economics under every stress scenario.
 
-    ``scenarios`` is a validated scenario table (multipliers filled). It is a small configuration
-    table: its size is checked against ``max_scenarios`` and its rows become literals, so each
-    product row expands into one row per scenario where it lies and nothing is shuffled or joined.
+    ``scenarios`` is a validated scenario table (multipliers filled) of any size. Every scenario
+    lies in one of 16 groups and every product in one of 64; a product row is repeated once per
+    scenario group and a scenario row once per product group, and the two are joined on both
+    groups. Adaptive execution broadcasts the scenarios when they are few.
     """
-    n = scenarios.limit(max_scenarios + 1).count()
-    if n > max_scenarios:
-        raise ValueError(f"more than {max_scenarios} stress scenarios; split the scenario table")
     names = ["scenario_name", "cpc_multiplier", "cvr_multiplier", "asp_multiplier", "freight_multiplier",
              "fx_multiplier"]
-    rows = scenarios.select(*names).collect()
-    if not rows:
-        return inputs.sparkSession.createDataFrame([], SCENARIO_OUTPUT)
-    cases = F.array(*[F.struct(*[F.lit(r[c]).cast("string" if c == "scenario_name" else "double").alias(c)
-                                 for c in names]) for r in rows])
-    paired = inputs.select("*", F.explode(cases).alias("_s")).select("*", *[F.col(f"_s.{c}").alias(c) for c in names])
+    cases = (scenarios.select(*names, F.pmod(F.xxhash64(*names), F.lit(SCENARIO_GROUPS)).cast("int").alias("_case_group"))
+             .withColumn("_product_group", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_GROUPS - 1)))))
+    products = (inputs.withColumn("_product_group", F.pmod(F.xxhash64(*KEY), F.lit(PRODUCT_GROUPS)).cast("int"))
+                .withColumn("_case_group", F.explode(F.sequence(F.lit(0), F.lit(SCENARIO_GROUPS - 1)))))
+    paired = products.join(cases, ["_product_group", "_case_group"])
     asp = F.col("asp_7d") * F.col("asp_multiplier")
     unit_cost = (F.col("fx_multiplier") * F.coalesce(F.col("landed"), F.col("cogs"))
                  + (F.col("freight_multiplier") - 1.0) * F.coalesce(F.col("freight"), F.lit(0.0)))
@@ -154,11 +153,6 @@ def scenario_gates(stressed: DataFrame, gates: GateParams = DEFAULT_GATES) -> Da
         F.avg(passes.cast("double")).over(w).alias("share_of_scenarios_passed"))
 
 
-SCENARIO_OUTPUT = T.StructType([T.StructField("product_id", T.StringType()), T.StructField("scenario_name", T.StringType()),
-                                T.StructField("unit_margin", T.DoubleType()), T.StructField("breakeven_cpc", T.DoubleType()),
-                                T.StructField("mos_cpc_ratio", T.DoubleType()), T.StructField("p70_within_mos", T.BooleanType())])
-
-
 _LATEST_TEMPLATE = """
 WITH c AS (SELECT max(date) AS c FROM search_trend_history),
 o AS (SELECT t.*, row_number() OVER (PARTITION BY product_id ORDER BY {order}) AS rn

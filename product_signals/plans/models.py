@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_FEATURES, FeatureParams
 from ..sources import conform
-from ..sources.schemas import FEATURE_COLUMNS
+from ..sources.schemas import FEATURE_COLUMNS, FEATURE_NAMES
 from ..sources.tables import Tables
 from . import backfill, snapshot
 
@@ -163,17 +163,13 @@ def _fit_mean_and_spread(train: DataFrame, label_col: str):
 
 
 def fit_quantiles(train: DataFrame, label_col: str = "net_profit_30d", probs=(0.5, 0.9),
-                  accuracy: int = 10000, recent_days: int | None = 182) -> QuantileModel:
+                  accuracy: int = 10000) -> QuantileModel:
     """Fit the mean and spread models, then take the quantiles of the standardised training
-    errors (error over predicted spread) over the last ``recent_days`` of labels, the period
-    closest to the one predicted; computed distributed with an approximate percentile."""
+    errors (error over predicted spread) of all labels; computed distributed with an approximate
+    percentile."""
     train = train.where(F.col(label_col).isNotNull())
     mean, spread, floor = _fit_mean_and_spread(train, label_col)
-    recent = train
-    if recent_days is not None:
-        last = train.agg(F.max("date")).first()[0]
-        recent = train.where(F.col("date") > F.lit(last - dt.timedelta(days=recent_days)))
-    scored = _predict(spread, _predict(mean, _fill_all_null(recent), "mean_hat"), "spread_hat")
+    scored = _predict(spread, _predict(mean, _fill_all_null(train), "mean_hat"), "spread_hat")
     zcol = (F.col(label_col) - F.col("mean_hat")) / F.greatest(F.col("spread_hat"), F.lit(floor))
     z = [float(v) for v in scored.agg(F.percentile_approx(zcol, list(probs), accuracy)).first()[0]]
     return QuantileModel(mean, spread, floor, z)
@@ -191,7 +187,7 @@ def contribution_columns(model: PipelineModel) -> F.Column:
     coefs = model.stages[-1].coefficients.toArray()
     z = vector_to_array("features")
     parts = F.array(*[F.struct(F.lit(name).alias("feature"), (z[i] * F.lit(float(c))).alias("contribution"))
-                      for i, (name, c) in enumerate(zip(INPUTS, coefs))])
+                      for i, (name, c) in enumerate(zip(INPUTS, coefs)) if name in FEATURE_NAMES])
     ranked = F.array_sort(parts, lambda a, b: F.when(F.abs(a["contribution"]) > F.abs(b["contribution"]), -1)
                           .when(F.abs(a["contribution"]) < F.abs(b["contribution"]), 1)
                           .otherwise(F.when(a["feature"] < b["feature"], -1).otherwise(1)))

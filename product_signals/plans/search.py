@@ -116,21 +116,24 @@ def distinct_keywords(search: DataFrame, lg_k: int = 14) -> DataFrame:
 
     A fixed-size HLL sketch per product and task is merged after the shuffle, so memory does not
     grow with the number of keywords. With 2^14 buckets the relative standard error is about
-    0.8%, and small counts are held exactly in the sketch's list mode.
+    0.8%, and small counts are held exactly in the sketch's list mode. The sketch passes over
+    empty strings, so every keyword gets a first letter.
     """
     return search.groupBy("product_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("keyword"), lg_k)).cast("bigint").alias("keyword_count"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("k"), "keyword"), lg_k)).cast("bigint").alias("keyword_count"))
 
 
 def keyword_share_of_demand(search: DataFrame, cutoff, days: int = 30) -> DataFrame:
     """Each keyword's search volume over the trailing window and its share of the product's
     volume (keywords as exact strings). Sums are combined map-side per product and keyword, so a
     product tracking many keywords is spread over many tasks; the product totals are joined
-    back on ``product_id``, where adaptive execution splits a skewed product's partition."""
+    back on ``product_id`` and one of 32 groups of keywords, which spreads such a product again."""
     rows = search.where(in_window("date", cutoff, days))
     per_kw = rows.groupBy("product_id", "keyword").agg(F.sum(volume()).cast("bigint").alias("keyword_volume"))
     totals = per_kw.groupBy("product_id").agg(F.sum("keyword_volume").alias("product_volume"))
-    return (per_kw.join(totals, "product_id")
+    per_kw = per_kw.withColumn("_group", F.pmod(F.xxhash64("keyword"), F.lit(32)).cast("int"))
+    totals = totals.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(31))))
+    return (per_kw.join(totals, ["product_id", "_group"])
                   .select("product_id", "keyword", "keyword_volume", "product_volume",
                           ratio(F.col("keyword_volume"), F.col("product_volume")).alias("share_of_demand")))
 

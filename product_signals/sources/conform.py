@@ -85,18 +85,17 @@ def ingest_table(spark: SparkSession, base_dir: str, name: str, out_dir: str) ->
     """Validate one table and write it once, partitioned by status: ``status=valid`` is the
     curated table and ``status=rejected`` the quarantine (with reasons). Returns the counts,
     read back from the written files, as (table_name, rows_read, rows_valid, rows_rejected)."""
-    spec = TABLES[name]
-    flagged = flag(read_table(spark, base_dir, name), spec)
-    status = F.when(F.size(F.col(REASONS)) == 0, F.lit("valid")).otherwise(F.lit("rejected"))
+    rows = conform(read_table(spark, base_dir, name), name)
+    both = (rows.valid.withColumn(REASONS, F.array().cast("array<string>")).withColumn("status", F.lit("valid"))
+            .unionByName(rows.rejects.withColumn("status", F.lit("rejected"))))
     target = os.path.join(out_dir, name)
-    (flagged.select(*output_columns(spec), REASONS, status.alias("status"))
-            .write.mode("overwrite").partitionBy("status").parquet(target))
-    written = spark.read.parquet(target)
-    return written.agg(
-        F.lit(name).alias("table_name"),
-        F.count(F.lit(1)).alias("rows_read"),
-        F.sum(F.when(F.col("status") == "valid", 1).otherwise(0)).cast("bigint").alias("rows_valid"),
-        F.sum(F.when(F.col("status") == "rejected", 1).otherwise(0)).cast("bigint").alias("rows_rejected"))
+    both.write.mode("overwrite").partitionBy("status").parquet(target)
+    written = spark.read.schema(both.schema).parquet(target)
+
+    def rows_with(status: str):
+        return F.count(F.when(F.col("status") == status, 1))
+    return written.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_read"),
+                       rows_with("valid").alias("rows_valid"), rows_with("rejected").alias("rows_rejected"))
 
 
 def ingest(spark: SparkSession, base_dir: str, out_dir: str, specs=RAW_TABLES) -> DataFrame:

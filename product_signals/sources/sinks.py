@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,18 +23,35 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Replace the table at ``path`` entirely."""
-    w = df.write.mode("overwrite")
+    w = _grouped(df, partition_by).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
 
 
+def _grouped(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of one partition value together, a large one in several tasks: few files for each value."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def _stored_columns(spark: SparkSession, path: str) -> list[str]:
+    """Column names of the table at ``path``; none where there is no table or no row was ever written."""
+    if not exists(spark, path):
+        return []
+    try:
+        return spark.read.parquet(path).columns
+    except AnalysisException as e:
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return []
+        raise
+
+
 def _aligned(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     """Columns of ``df`` matched by name to an existing table's columns (missing ones fail)."""
-    if not exists(spark, path):
+    target = _stored_columns(spark, path)
+    if not target:
         return df
-    target = spark.read.parquet(path).columns
     missing = [c for c in target if c not in df.columns]
     extra = [c for c in df.columns if c not in target]
     if missing or extra:
@@ -44,7 +62,7 @@ def _aligned(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ("date",)) -> str:
     """Append rows, matching columns by name (never by position)."""
     spark = df.sparkSession
-    _aligned(df, spark, path).write.mode("append").partitionBy(*partition_by).parquet(path)
+    _grouped(_aligned(df, spark, path), partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     return path
 
 
@@ -54,7 +72,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = (
     Idempotent: writing the same rows again gives the same table.
     """
     spark = df.sparkSession
-    (_aligned(df, spark, path).write.mode("overwrite")
+    (_grouped(_aligned(df, spark, path), partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
     return path
 
@@ -71,7 +89,7 @@ def merge_latest(spark: SparkSession, path: str, increment: DataFrame, keys: Seq
     cols = increment.columns
     rest = [c for c in cols if c not in keys and c not in precedence]
     if exists(spark, path):
-        current = spark.read.parquet(path).select(*cols)
+        current = spark.read.schema(increment.schema).parquet(path).select(*cols)
         touched = increment.select(partition_col).distinct()
         affected = current.join(touched, partition_col, "left_semi")
         candidates = affected.unionByName(increment)
@@ -82,7 +100,7 @@ def merge_latest(spark: SparkSession, path: str, increment: DataFrame, keys: Seq
                       .select(*cols))
     staged = best.checkpoint(eager=True)
     replace_partitions(staged, path, [partition_col])
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(increment.schema).parquet(path).select(*cols)
 
 
 def upsert_replace(spark: SparkSession, path: str, changed: DataFrame, keys: Sequence[str],
@@ -94,7 +112,7 @@ def upsert_replace(spark: SparkSession, path: str, changed: DataFrame, keys: Seq
     rows again leaves the table unchanged.
     """
     if exists(spark, path):
-        current = spark.read.parquet(path).select(*changed.columns)
+        current = spark.read.schema(changed.schema).parquet(path).select(*changed.columns)
         touched = changed.select(partition_col).distinct()
         kept = (current.join(touched, partition_col, "left_semi")
                        .join(changed.select(*keys), list(keys), "left_anti"))

@@ -34,8 +34,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *, allow_missing:
                present: list[str] | None = None) -> DataFrame:
     """Read table ``name`` under ``base_dir`` with its declared schema.
 
-    Columns named in ``allow_missing`` may be absent from the files; they are then typed NULLs
-    (used for inputs whose absence the consumer handles itself). Any other absent declared
+    Columns named in ``allow_missing`` and columns with a declared default may be absent from the
+    files; they are then typed NULLs, which the consumer fills. Any other absent declared
     column raises ``MissingColumnError``. ``present`` (the stored column names, if already
     known) saves a footer read. The data read itself uses the declared schema, so Spark infers
     nothing.
@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *, allow_missing:
     path = table_path(base_dir, name)
     stored = set(present if present is not None else stored_columns(spark, path))
     missing = [c for c in spec.column_names if c not in stored]
-    fatal = [c for c in missing if c not in allow_missing]
+    fatal = [c for c in missing if c not in (*allow_missing, *dict(spec.defaults))]
     if fatal:
         raise MissingColumnError(f"{name}: declared column(s) absent from {path}: {fatal}")
     read_schema = T.StructType([f for f in spec.struct.fields if f.name in stored])
