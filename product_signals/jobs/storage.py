@@ -106,7 +106,7 @@ def merge_search_history_increment(spark: SparkSession, base_dir: str, split_at=
     path = os.path.join(out_dir or new_work_dir(spark, "curated"), "search_trend_history")
     raw = read_table(spark, base_dir, "search_trend_history")
     ts = F.lit(split_at).cast("timestamp")
-    sinks.overwrite(curate_search(raw.where(F.col("loaded_at") < ts)), path, ["date"])
+    earlier = raw.where(F.col("loaded_at").isNull() | (F.col("loaded_at") < ts))
     later = raw.where(F.col("loaded_at") >= ts)
     if batches <= 1:
         increments = [later]
@@ -126,8 +126,8 @@ def merge_search_history_increment(spark: SparkSession, base_dir: str, split_at=
                 part = part.where(micros < F.lit(hi))
             increments.append(part)
     result = None
-    for inc in increments:
-        result = sinks.merge_latest(spark, path, inc, SEARCH_KEY, SEARCH_PRECEDENCE)
+    for rows in (earlier, *increments):
+        result = sinks.merge_latest(spark, path, curate_search(rows), SEARCH_KEY, SEARCH_PRECEDENCE)
     return result
 
 

@@ -3,15 +3,25 @@ merge for folder-based Parquet tables.
 
 Write errors propagate; nothing is swallowed. Tables written here are partitioned by their date
 column, so replacing one date rewrites only that partition and readers prune partitions.
+
+A merged table is a folder of batches, ``batch=<number>-<kind>-<attempt>``. A batch counts once
+Spark has marked it complete (its ``_SUCCESS`` file), and nothing is ever changed in place, so a job
+stopped at any point leaves the table as it was before the batch. One job at a time writes to a table.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
 from typing import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BATCH = "batch"
+FOLD_AFTER = 20  # batches; then a whole copy of the table is written, and reads start from it
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -77,46 +87,54 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = (
     return path
 
 
-def merge_latest(spark: SparkSession, path: str, increment: DataFrame, keys: Sequence[str],
-                 precedence: Sequence[str], partition_col: str = "date") -> DataFrame:
-    """Upsert ``increment`` into the table at ``path``: per key, the row with the greatest
-    ``precedence`` values (NULL lowest, then the remaining columns) wins.
+def _batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """Number and folder of the batches that make up a merged table: its newest whole copy and what came after."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[str, dict[int, str]] = {"changes": {}, "whole": {}}
+    for status in fs.listStatus(root) if fs.exists(root) else ():
+        name = status.getPath().getName()
+        if name.startswith(f"{BATCH}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            number, kind, _ = name.removeprefix(f"{BATCH}=").split("-")
+            found[kind][int(number)] = name
+    start = max(found["whole"], default=-1)
+    return {n: f for n, f in found["whole"].items() if n == start} | {n: f for n, f in found["changes"].items() if n > start}
+
+
+def _write_batch(rows: DataFrame, path: str, number: int, kind: str, partition_by: Sequence[str]) -> None:
+    folder = os.path.join(path, f"{BATCH}={number:012d}-{kind}-{uuid.uuid4().hex}")
+    _grouped(rows, partition_by).write.partitionBy(*partition_by).parquet(folder)
+
+
+def read_merged(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                precedence: Sequence[str] = (BATCH,)) -> DataFrame:
+    """The merged table at ``path``, one row per key; no rows where nothing was merged yet."""
+    folders = [os.path.join(path, f) for f in _batches(spark, path).values()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
+    rows = spark.read.schema(stored).option("basePath", path).parquet(*folders)
+    rest = [c for c in schema.names if c not in (*keys, *precedence)]
+    return (rows.groupBy(*keys).agg(F.max(F.struct(*precedence, *rest)).alias("_b"))
+                .select(*[F.col(c) if c in keys else F.col(f"_b.{c}").alias(c) for c in schema.names]))
 
-    Only partitions the increment touches are read and rewritten. The merged rows are
-    checkpointed (cutting their lineage to the table being replaced) before the write. Merging
-    the same increment twice leaves the table unchanged.
-    """
-    cols = increment.columns
-    rest = [c for c in cols if c not in keys and c not in precedence]
-    if exists(spark, path):
-        current = spark.read.schema(increment.schema).parquet(path).select(*cols)
-        touched = increment.select(partition_col).distinct()
-        affected = current.join(touched, partition_col, "left_semi")
-        candidates = affected.unionByName(increment)
-    else:
-        candidates = increment
-    best = (candidates.groupBy(*keys).agg(F.max(F.struct(*precedence, *rest)).alias("_b"))
-                      .select(*keys, *[F.col(f"_b.{c}").alias(c) for c in [*precedence, *rest]])
-                      .select(*cols))
-    staged = best.checkpoint(eager=True)
-    replace_partitions(staged, path, [partition_col])
-    return spark.read.schema(increment.schema).parquet(path).select(*cols)
-
-
-def upsert_replace(spark: SparkSession, path: str, changed: DataFrame, keys: Sequence[str],
-                   partition_col: str) -> None:
-    """Replace the rows of ``changed`` by key in the table at ``path`` (insert new keys).
-
-    Only partitions holding a changed row are read and rewritten. The merged rows are
-    checkpointed before the write so the write never reads what it replaces. Applying the same
-    rows again leaves the table unchanged.
+
+def merge_latest(spark: SparkSession, path: str, increment: DataFrame, keys: Sequence[str],
+                 precedence: Sequence[str] = (BATCH,), partition_by: Sequence[str] = ("date",),
+                 number: int | None = None) -> DataFrame:
+    """Upsert ``increment`` into the merged table at ``path`` and return the table.
+
+    Per key, the row with the greatest ``precedence`` values (NULL lowest, then the remaining
+    columns) wins; by default the one merged last. Merging the same increment twice leaves the
+    table unchanged. A batch ``number`` that the table already holds is not written again, so a
+    stream can repeat its last batch after a restart.
     """
-    if exists(spark, path):
-        current = spark.read.schema(changed.schema).parquet(path).select(*changed.columns)
-        touched = changed.select(partition_col).distinct()
-        kept = (current.join(touched, partition_col, "left_semi")
-                       .join(changed.select(*keys), list(keys), "left_anti"))
-        merged = kept.unionByName(changed)
-    else:
-        merged = changed
-    replace_partitions(merged.checkpoint(eager=True), path, [partition_col])
+    held = _batches(spark, path)
+    last = max(held, default=-1)
+    number = last + 1 if number is None else number
+    if number > last:
+        _write_batch(increment, path, number, "changes", partition_by)
+        if len(held) >= FOLD_AFTER:
+            _write_batch(read_merged(spark, path, increment.schema, keys, precedence), path, number, "whole", partition_by)
+    return read_merged(spark, path, increment.schema, keys, precedence)

@@ -14,12 +14,13 @@ RocksDB state store.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.cutoff import latest_date
-from ..plans import economics, search, snapshot
+from ..operators.cutoff import latest_date, resolve_cutoff
+from ..plans import backfill, economics, search, snapshot
 from ..sources import conform, sinks
 from ..sources.schemas import HISTORY_TABLES, TABLES
 from ..sources.tables import Tables
@@ -51,32 +52,29 @@ def search_daily_rollup(spark: SparkSession, landing_dir: str, out_dir: str, on_
 
     A stateful aggregation keyed by product and day emits the new totals of every day a batch
     touches; each batch replaces those rows in ``<out_dir>/daily_search`` (partitioned by date).
-    ``on_batch(spark, out_dir)`` runs after each batch's upsert. Returns the maintained table.
+    ``on_batch(daily, out_dir)`` runs after each batch with the table as it then is. Returns the
+    maintained table.
     """
     _with_state_store(spark)
-    path = os.path.join(out_dir, "daily_search")
-    stream = read_feed(spark, landing_dir, "search_trend_history")
-    totals = search.daily_search(stream)
+    path, keys = os.path.join(out_dir, "daily_search"), ["product_id", "date"]
+    totals = search.daily_search(read_feed(spark, landing_dir, "search_trend_history"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        sinks.upsert_replace(batch.sparkSession, path, batch, ["product_id", "date"], "date")
+        daily = sinks.merge_latest(batch.sparkSession, path, batch, keys, number=batch_id)
         if on_batch is not None:
-            on_batch(batch.sparkSession, out_dir)
+            on_batch(daily, out_dir)
 
     _run(totals.writeStream.outputMode("update").foreachBatch(upsert), os.path.join(out_dir, "_checkpoints", "daily_search"))
-    return spark.read.parquet(path).select("product_id", "date", "daily_volume", "keyword_rows")
+    return sinks.read_merged(spark, path, totals.schema, keys).select("product_id", "date", "daily_volume", "keyword_rows")
 
 
-def refresh_trend_sums(spark: SparkSession, out_dir: str) -> None:
+def refresh_trend_sums(daily: DataFrame, out_dir: str) -> None:
     """Recompute trailing search sums at the latest day seen from the maintained daily totals.
 
     Only the partitions of the longest window are read (partition pruning on ``date``)."""
-    daily = spark.read.parquet(os.path.join(out_dir, "daily_search"))
     cutoff = latest_date(daily)
-    sums = search.trend_sums(daily, cutoff, value=F.col("daily_volume"))
-    sinks.overwrite(sums, os.path.join(out_dir, "trend_sums"))
+    if cutoff is not None:
+        sinks.overwrite(search.trend_sums(daily, cutoff, value=F.col("daily_volume")), os.path.join(out_dir, "trend_sums"))
 
 
 def trend_sums(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
@@ -93,18 +91,15 @@ def latest_costs(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFra
     _with_state_store(spark)
     path = os.path.join(out_dir, "latest_costs")
     stream = read_feed(spark, landing_dir, "costs")
-    cols = stream.columns
-    fields = economics.STATE_ORDER + [c for c in cols if c not in ("product_id", *economics.STATE_ORDER)]
+    fields = economics.STATE_ORDER + [c for c in stream.columns if c not in ("product_id", *economics.STATE_ORDER)]
     best = (stream.groupBy("product_id").agg(F.max(F.struct(*fields)).alias("_b"))
-                  .select("product_id", *[F.col(f"_b.{c}").alias(c) for c in fields])
-                  .withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(64))))
+                  .select("product_id", *[F.col(f"_b.{c}").alias(c) for c in fields]))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            sinks.upsert_replace(batch.sparkSession, path, batch, ["product_id"], "bucket")
+        sinks.merge_latest(batch.sparkSession, path, batch, ["product_id"], partition_by=(), number=batch_id)
 
     _run(best.writeStream.outputMode("update").foreachBatch(upsert), os.path.join(out_dir, "_checkpoints", "latest_costs"))
-    return spark.read.parquet(path).select(*cols)
+    return sinks.read_merged(spark, path, best.schema, ["product_id"]).select(*stream.columns)
 
 
 def history_ingest(spark: SparkSession, landing_dir: str, out_dir: str, specs=HISTORY_TABLES) -> DataFrame:
@@ -139,14 +134,35 @@ def land_raw(spark: SparkSession, landing_dir: str, out_dir: str, specs=HISTORY_
     return raw
 
 
+def _rows_up_to_each_date(t: Tables) -> DataFrame:
+    """date and rows: how many history rows are dated up to each date. One row per calendar day."""
+    dates = reduce(DataFrame.union, [t.read(spec.name).select("date") for spec in HISTORY_TABLES])
+    return (dates.where("date IS NOT NULL").groupBy("date").agg(F.count("*").alias("rows"))
+                 .select("date", F.sum("rows").over(Window.orderBy("date")).alias("rows")))
+
+
 def feature_refresh(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
-    """Keep the feature snapshot current as history rows arrive.
+    """Keep the published feature snapshots current as history rows arrive.
 
-    New files of all nine feeds are landed exactly once; then the snapshot at the latest search
-    date seen is rebuilt from everything landed (late rows included) and published in
-    replace-this-date mode, so a rerun or restart never duplicates a date."""
+    New files of all nine feeds are landed exactly once. Every date published before that has more
+    rows behind it now than when it was published is built again, and the snapshot at the latest
+    search date is published. The row counts are recorded after the features, so a job stopped in
+    between builds those dates again. Returns the latest snapshot."""
     from ..jobs.publish import publish
-    raw = land_raw(spark, landing_dir, out_dir)
-    features = snapshot.product_features(Tables(spark, raw))
-    path, _ = publish(features, os.path.join(out_dir, "features"), history_mode="replace")
+    t = Tables(spark, land_raw(spark, landing_dir, out_dir))
+    features, record = os.path.join(out_dir, "features"), os.path.join(out_dir, "published_dates")
+    cutoff = resolve_cutoff(t.search)
+    rows = _rows_up_to_each_date(t).checkpoint()
+
+    def recorded(dates: DataFrame) -> None:
+        sinks.merge_latest(spark, record, dates, ["date"], partition_by=())
+
+    published = sinks.read_merged(spark, record, rows.schema, ["date"]).withColumnRenamed("rows", "rows_then")
+    late = rows.join(published, "date").where((F.col("rows") > F.col("rows_then")) & (F.col("date") < F.lit(cutoff))).select("date", "rows").checkpoint()
+    first, last = late.agg(F.min("date"), F.max("date")).first()
+    if first is not None:
+        sinks.replace_partitions(backfill.product_features_daily(t, first, last, days=late), os.path.join(features, "history"))
+        recorded(late)
+    path, _ = publish(snapshot.product_features(t, cutoff), features, history_mode="replace")
+    recorded(rows.where(F.col("date") == F.lit(cutoff)))
     return spark.read.parquet(path)
