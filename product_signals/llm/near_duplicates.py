@@ -13,6 +13,10 @@ weighted Jaccard similarity is 0.8 or more, and a class is what such links conne
    by exact multiset overlap of whole texts. That takes as many comparisons as members, however
    large the bucket.
 4. Links are joined into classes, each named by its smallest document id.
+5. Members of a large bucket may be near duplicates of each other and not of its central member.
+   Texts whose buckets hold several classes therefore meet again wherever they share two bands.
+   These groups are small and each has a leader of its own, so such a pair, which shares many
+   bands, is compared in one of them. This is repeated with other leaders until it joins no more classes.
 
 A text whose only near duplicate is at 0.8 shares a band with it with probability 0.9999.
 
@@ -23,6 +27,7 @@ without a class of their own; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
 from collections.abc import Iterator
@@ -162,6 +167,27 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
             .select("id", "partner").distinct())
 
 
+def pairs_between_classes(texts: DataFrame, classes: DataFrame, attempt: int = 0) -> DataFrame:
+    """id and partner, further pairs to compare among ``texts`` (id, n, bands) that ``classes`` (id, class_id) keep apart.
+
+    Each text is compared at most once for every two of its bands. Every ``attempt`` has other leaders.
+    """
+    texts = texts.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")).checkpoint()
+    members = texts.select("id", "n", "class_id", F.explode("bands").alias("band"))
+    several = members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high").select("band").checkpoint()
+    apart = (members.checkpoint().join(several, "band").groupBy("id", "n", "class_id")
+             .agg(F.sort_array(F.collect_set("band")).alias("bands")))  # at most one entry a band
+    two_bands = F.expr(f"flatten(transform(bands, (a, i) -> transform(slice(bands, i + 2, {BANDS}), b -> xxhash64(a, b))))")
+    meeting = apart.select("id", "n", "class_id", F.explode(two_bands).alias("both")).checkpoint()
+    leaders = (meeting.groupBy("both").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"),
+                                           F.min(F.struct(F.xxhash64("id", "both", F.lit(attempt)).alias("turn"), "id", "n", "class_id")).alias("leader"))
+               .where("low <> high").select("both", "leader.id", "leader.n", "leader.class_id")
+               .toDF("both", "partner", "partner_n", "partner_class").checkpoint())
+    return (meeting.join(leaders, "both").where("class_id <> partner_class")
+            .where(F.least("n", "partner_n") >= SIMILARITY * F.greatest("n", "partner_n"))
+            .select(F.least("id", "partner").alias("id"), F.greatest("id", "partner").alias("partner")).distinct())
+
+
 def verified(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The ``pairs`` (id, partner) whose ``texts`` (id, text) are at least this similar."""
     id_type = pairs.schema["id"].dataType.simpleString()
@@ -208,8 +234,16 @@ def near_duplicate_classes(docs: DataFrame, *, key: str = "doc_id", text: str =
     signed = rows.mapInPandas(_signed, f"id {id_type}, content binary, n long, bands array<long>").checkpoint()
     contents = (signed.where("content IS NOT NULL").groupBy("content")
                 .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands")).checkpoint())
-    links = verified(candidate_pairs(contents.where("id IS NOT NULL")).checkpoint(), rows).checkpoint()
-    classes = (contents.select("content", "id").join(connected(links), "id", "left")
+    texts = contents.where("id IS NOT NULL")
+    links = verified(candidate_pairs(texts).checkpoint(), rows).checkpoint()
+    joined = connected(links)
+    for attempt in itertools.count():
+        more = verified(pairs_between_classes(texts, joined, attempt).checkpoint(), rows).checkpoint()
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        joined = connected(links)
+    classes = (contents.select("content", "id").join(joined, "id", "left")
                .select("content", F.coalesce("class_id", "id").alias("class_id")).checkpoint())
     return (signed.select("id", "content").join(classes, "content", "left")
             .select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id")))
