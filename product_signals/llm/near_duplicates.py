@@ -151,12 +151,16 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows, bags, held = [], [], 0
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """id and partner, the pairs to compare among ``texts`` (id, n, bands), each text at most once per band."""
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """id, n, band and the bucket's members, for every bucket in which several ``texts`` (id, n, bands) meet."""
     members = texts.select("id", "n", F.explode("bands").alias("band"))
     # Written before joining, so that the join deals both sides out anew and can split a large bucket.
     buckets = members.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").checkpoint()
-    meeting = members.join(buckets, "band").checkpoint()
+    return members.join(buckets, "band").checkpoint()
+
+
+def candidate_pairs(meeting: DataFrame) -> DataFrame:
+    """id and partner, the pairs to compare in ``meeting`` (shared buckets), each text at most once per band."""
     # Who meets the most others is the nearest to the middle of its group.
     central = meeting.groupBy("id").agg(F.sum("members").alias("central")).checkpoint()
     leaders = (meeting.join(central, "id").groupBy("band")
@@ -167,23 +171,23 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
             .select("id", "partner").distinct())
 
 
-def pairs_between_classes(texts: DataFrame, classes: DataFrame, attempt: int = 0) -> DataFrame:
-    """id and partner, further pairs to compare among ``texts`` (id, n, bands) that ``classes`` (id, class_id) keep apart.
+def pairs_between_classes(meeting: DataFrame, classes: DataFrame, attempt: int = 0) -> DataFrame:
+    """id and partner, further pairs to compare in ``meeting`` (shared buckets) that ``classes`` (id, class_id) keep apart.
 
     Each text is compared at most once for every two of its bands. Every ``attempt`` has other leaders.
     """
-    texts = texts.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")).checkpoint()
-    members = texts.select("id", "n", "class_id", F.explode("bands").alias("band"))
+    members = (meeting.join(classes, "id", "left")
+               .select("id", "n", "band", F.coalesce("class_id", "id").alias("class_id")).checkpoint())
     several = members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high").select("band").checkpoint()
-    apart = (members.checkpoint().join(several, "band").groupBy("id", "n", "class_id")
+    apart = (members.join(several, "band").groupBy("id", "n", "class_id")
              .agg(F.sort_array(F.collect_set("band")).alias("bands")))  # at most one entry a band
     two_bands = F.expr(f"flatten(transform(bands, (a, i) -> transform(slice(bands, i + 2, {BANDS}), b -> xxhash64(a, b))))")
-    meeting = apart.select("id", "n", "class_id", F.explode(two_bands).alias("both")).checkpoint()
-    leaders = (meeting.groupBy("both").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"),
+    again = apart.select("id", "n", "class_id", F.explode(two_bands).alias("both")).checkpoint()
+    leaders = (again.groupBy("both").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"),
                                            F.min(F.struct(F.xxhash64("id", "both", F.lit(attempt)).alias("turn"), "id", "n", "class_id")).alias("leader"))
                .where("low <> high").select("both", "leader.id", "leader.n", "leader.class_id")
                .toDF("both", "partner", "partner_n", "partner_class").checkpoint())
-    return (meeting.join(leaders, "both").where("class_id <> partner_class")
+    return (again.join(leaders, "both").where("class_id <> partner_class")
             .where(F.least("n", "partner_n") >= SIMILARITY * F.greatest("n", "partner_n"))
             .select(F.least("id", "partner").alias("id"), F.greatest("id", "partner").alias("partner")).distinct())
 
@@ -234,11 +238,12 @@ def near_duplicate_classes(docs: DataFrame, *, key: str = "doc_id", text: str =
     signed = rows.mapInPandas(_signed, f"id {id_type}, content binary, n long, bands array<long>").checkpoint()
     contents = (signed.where("content IS NOT NULL").groupBy("content")
                 .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands")).checkpoint())
-    texts = contents.where("id IS NOT NULL")
-    links = verified(candidate_pairs(texts).checkpoint(), rows).checkpoint()
+    meeting = shared_buckets(contents.where("id IS NOT NULL"))
+    texts = rows.join(meeting.select("id").distinct(), "id", "left_semi").checkpoint()
+    links = verified(candidate_pairs(meeting).checkpoint(), texts).checkpoint()
     joined = connected(links)
     for attempt in itertools.count():
-        more = verified(pairs_between_classes(texts, joined, attempt).checkpoint(), rows).checkpoint()
+        more = verified(pairs_between_classes(meeting, joined, attempt).checkpoint(), texts).checkpoint()
         if more.isEmpty():
             break
         links = links.union(more)
