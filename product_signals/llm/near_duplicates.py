@@ -15,8 +15,8 @@ weighted Jaccard similarity is 0.8 or more, and a class is what such links conne
 4. Links are joined into classes, each named by its smallest document id.
 5. Members of a large bucket may be near duplicates of each other and not of its central member.
    Texts whose buckets hold several classes therefore meet again wherever they share two bands.
-   These groups are small and each has a leader of its own, so such a pair, which shares many
-   bands, is compared in one of them. This is repeated with other leaders until it joins no more classes.
+   These groups are smaller and each has leaders of its own, so such a pair, which shares many
+   bands, is likely compared in one of them. This is repeated with other leaders until it joins no more classes.
 
 A text whose only near duplicate is at 0.8 shares a band with it with probability 0.9999.
 
@@ -31,11 +31,12 @@ import itertools
 import math
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .words import words
@@ -44,6 +45,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 POSITIONS = 128
 BANDS, ROWS = 25, 5  # of the first 125 positions
+LEADERS = 4  # members that all others of a group are compared with, when classes meet again
 
 _MIX = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15)]
 
@@ -174,7 +176,7 @@ def candidate_pairs(meeting: DataFrame) -> DataFrame:
 def pairs_between_classes(meeting: DataFrame, classes: DataFrame, attempt: int = 0) -> DataFrame:
     """id and partner, further pairs to compare in ``meeting`` (shared buckets) that ``classes`` (id, class_id) keep apart.
 
-    Each text is compared at most once for every two of its bands. Every ``attempt`` has other leaders.
+    For every two of its bands, a text is compared with at most LEADERS others. Every ``attempt`` has other leaders.
     """
     members = (meeting.join(classes, "id", "left")
                .select("id", "n", "band", F.coalesce("class_id", "id").alias("class_id")).checkpoint())
@@ -183,9 +185,10 @@ def pairs_between_classes(meeting: DataFrame, classes: DataFrame, attempt: int =
              .agg(F.sort_array(F.collect_set("band")).alias("bands")))  # at most one entry a band
     two_bands = F.expr(f"flatten(transform(bands, (a, i) -> transform(slice(bands, i + 2, {BANDS}), b -> xxhash64(a, b))))")
     again = apart.select("id", "n", "class_id", F.explode(two_bands).alias("both")).checkpoint()
-    leaders = (again.groupBy("both").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"),
-                                           F.min(F.struct(F.xxhash64("id", "both", F.lit(attempt)).alias("turn"), "id", "n", "class_id")).alias("leader"))
-               .where("low <> high").select("both", "leader.id", "leader.n", "leader.class_id")
+    turns = [F.min(F.struct(F.xxhash64("id", "both", F.lit(attempt * LEADERS + k)).alias("turn"), "id", "n", "class_id")) for k in range(LEADERS)]
+    leaders = (again.groupBy("both").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.array(*turns).alias("leaders"))
+               .where("low <> high").select("both", F.explode("leaders").alias("leader"))
+               .select("both", "leader.id", "leader.n", "leader.class_id").distinct()
                .toDF("both", "partner", "partner_n", "partner_class").checkpoint())
     return (again.join(leaders, "both").where("class_id <> partner_class")
             .where(F.least("n", "partner_n") >= SIMILARITY * F.greatest("n", "partner_n"))
@@ -231,24 +234,37 @@ def connected(links: DataFrame) -> DataFrame:
         classes = classes.select("id", "class_id")
 
 
+@contextmanager
+def _shuffle_files_removed_after_use(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files go as soon as a query ends. Every step here is checkpointed, so none is needed again."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def near_duplicate_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key`` and class_id, the smallest id of its near duplicates (its own if it has none)."""
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    signed = rows.mapInPandas(_signed, f"id {id_type}, content binary, n long, bands array<long>").checkpoint()
-    contents = (signed.where("content IS NOT NULL").groupBy("content")
-                .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands")).checkpoint())
-    meeting = shared_buckets(contents.where("id IS NOT NULL"))
-    texts = rows.join(meeting.select("id").distinct(), "id", "left_semi").checkpoint()
-    links = verified(candidate_pairs(meeting).checkpoint(), texts).checkpoint()
-    joined = connected(links)
-    for attempt in itertools.count():
-        more = verified(pairs_between_classes(meeting, joined, attempt).checkpoint(), texts).checkpoint()
-        if more.isEmpty():
-            break
-        links = links.union(more)
+    with _shuffle_files_removed_after_use(docs.sparkSession):
+        signed = rows.mapInPandas(_signed, f"id {id_type}, content binary, n long, bands array<long>").checkpoint()
+        contents = (signed.where("content IS NOT NULL").groupBy("content")
+                    .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands")).checkpoint())
+        meeting = shared_buckets(contents.where("id IS NOT NULL"))
+        texts = rows.join(meeting.select("id").distinct(), "id", "left_semi").checkpoint()
+        links = verified(candidate_pairs(meeting).checkpoint(), texts).checkpoint()
         joined = connected(links)
-    classes = (contents.select("content", "id").join(joined, "id", "left")
-               .select("content", F.coalesce("class_id", "id").alias("class_id")).checkpoint())
+        for attempt in itertools.count():
+            more = verified(pairs_between_classes(meeting, joined, attempt).checkpoint(), texts).checkpoint()
+            if more.isEmpty():
+                break
+            links = links.union(more)
+            joined = connected(links)
+        classes = (contents.select("content", "id").join(joined, "id", "left")
+                   .select("content", F.coalesce("class_id", "id").alias("class_id")).checkpoint())
     return (signed.select("id", "content").join(classes, "content", "left")
             .select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id")))
