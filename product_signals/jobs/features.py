@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..config import DEFAULT_FEATURES, DEFAULT_GATES, DEFAULT_READINESS
+from ..config import DEFAULT_FEATURES, DEFAULT_GATES, DEFAULT_READINESS, FeatureParams, GateParams, ReadinessParams
 from ..operators.cutoff import as_date, earliest_date, latest_date, resolve_cutoff
 from ..plans import economics, listing, reviews, search, snapshot, social
 from ..sources.tables import Tables
@@ -184,17 +184,18 @@ def distinct_products(spark, base_dir) -> DataFrame:
     return Tables(spark, base_dir).ppc.select("product_id").distinct()
 
 
-def scenario_stress_economics(spark, base_dir, cutoff=None) -> DataFrame:
+def scenario_stress_economics(spark, base_dir, cutoff=None, params: FeatureParams = DEFAULT_FEATURES) -> DataFrame:
     t, c = _setup(spark, base_dir, cutoff)
     inputs = economics.economics_inputs(t.costs, t.fees, t.pricing, t.ppc, c)
     scenarios = conform.conform(t.read("stress_test_configs"), "stress_test_configs").valid
-    return economics.scenario_stress(inputs, scenarios)
+    return economics.scenario_stress(inputs, scenarios, params)
 
 
-def scenario_threshold_gates(spark, base_dir, cutoff=None) -> DataFrame:
+def scenario_threshold_gates(spark, base_dir, cutoff=None, gates: GateParams = DEFAULT_GATES,
+                             params: FeatureParams = DEFAULT_FEATURES) -> DataFrame:
     """Which products stay viable under each stress scenario: the screening gates applied to
     every product's repriced economics, with the share of scenarios passed."""
-    return economics.scenario_gates(scenario_stress_economics(spark, base_dir, cutoff), DEFAULT_GATES)
+    return economics.scenario_gates(scenario_stress_economics(spark, base_dir, cutoff, params), gates)
 
 
 # --- listing ------------------------------------------------------------------------------
@@ -204,9 +205,9 @@ def latest_readiness_as_of(spark, base_dir, cutoff=None) -> DataFrame:
     return listing.latest_readiness(t.readiness, c)
 
 
-def readiness_checks(spark, base_dir, cutoff=None) -> DataFrame:
+def readiness_checks(spark, base_dir, cutoff=None, readiness: ReadinessParams = DEFAULT_READINESS) -> DataFrame:
     t, c = _setup(spark, base_dir, cutoff)
-    return listing.readiness_checks(t.readiness, c, DEFAULT_READINESS)
+    return listing.readiness_checks(t.readiness, c, readiness)
 
 
 def latest_competition_as_of(spark, base_dir, cutoff=None) -> DataFrame:
@@ -221,11 +222,12 @@ def competition_share(spark, base_dir, cutoff=None) -> DataFrame:
 
 # --- snapshot -----------------------------------------------------------------------------
 
-def product_features_snapshot(spark, base_dir, cutoff=None) -> DataFrame:
+def product_features_snapshot(spark, base_dir, cutoff=None, params: FeatureParams = DEFAULT_FEATURES,
+                              readiness: ReadinessParams = DEFAULT_READINESS) -> DataFrame:
     """The 40-column point-in-time feature row per product."""
-    return snapshot.product_features(Tables(spark, base_dir), cutoff)
+    return snapshot.product_features(Tables(spark, base_dir), cutoff, params, readiness)
 
 
-def threshold_gates(spark, base_dir, cutoff=None) -> DataFrame:
-    snap = snapshot.product_features(Tables(spark, base_dir), cutoff)
-    return economics.threshold_gates(snap, DEFAULT_GATES)
+def threshold_gates(spark, base_dir, cutoff=None, gates: GateParams = DEFAULT_GATES,
+                    params: FeatureParams = DEFAULT_FEATURES) -> DataFrame:
+    return economics.threshold_gates(product_features_snapshot(spark, base_dir, cutoff, params), gates)

@@ -45,7 +45,7 @@ def _grouped(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def _stored_columns(spark: SparkSession, path: str) -> list[str]:
+def stored_columns(spark: SparkSession, path: str) -> list[str]:
     """Column names of the table at ``path``; none where there is no table or no row was ever written."""
     if not exists(spark, path):
         return []
@@ -59,7 +59,7 @@ def _stored_columns(spark: SparkSession, path: str) -> list[str]:
 
 def _aligned(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     """Columns of ``df`` matched by name to an existing table's columns (missing ones fail)."""
-    target = _stored_columns(spark, path)
+    target = stored_columns(spark, path)
     if not target:
         return df
     missing = [c for c in target if c not in df.columns]

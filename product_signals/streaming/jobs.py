@@ -23,16 +23,23 @@ from ..operators.cutoff import latest_date, resolve_cutoff
 from ..plans import backfill, economics, search, snapshot
 from ..sources import conform, sinks
 from ..sources.schemas import HISTORY_TABLES, TABLES
-from ..sources.tables import Tables
+from ..sources.tables import MissingColumnError, Tables
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 4) -> DataFrame:
-    """A file stream of one feed with its declared schema, oldest files first."""
-    spec = TABLES[name]
-    return (spark.readStream.schema(spec.struct).option("maxFilesPerTrigger", files_per_batch)
-                 .parquet(os.path.join(landing_dir, name)))
+def read_feed(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 4,
+              allow_missing: tuple[str, ...] = ()) -> DataFrame:
+    """A file stream of one feed with its declared schema, oldest files first.
+
+    A declared column that the landed files lack is an error, unless ``allow_missing`` names it.
+    The columns are those of one landed file."""
+    spec, path = TABLES[name], os.path.join(landing_dir, name)
+    stored = sinks.stored_columns(spark, path)
+    absent = [c for c in spec.column_names if c not in (*stored, *allow_missing, *dict(spec.defaults))]
+    if stored and absent:
+        raise MissingColumnError(f"{name}: declared column(s) absent from {path}: {absent}")
+    return spark.readStream.schema(spec.struct).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _run(writer, checkpoint: str):
@@ -128,7 +135,8 @@ def land_raw(spark: SparkSession, landing_dir: str, out_dir: str, specs=HISTORY_
     (one file-sink stream per feed). Returns the folder holding the landed tables."""
     raw = os.path.join(out_dir, "raw")
     for spec in specs:
-        _run(read_feed(spark, landing_dir, spec.name, files_per_batch=4).writeStream.format("parquet")
+        # Engagement may be missing from its feed; its features are then NULL.
+        _run(read_feed(spark, landing_dir, spec.name, allow_missing=("engagement_rate",)).writeStream.format("parquet")
              .option("path", os.path.join(raw, f"{spec.name}.parquet")),
              os.path.join(out_dir, "_checkpoints", "raw", spec.name))
     return raw

@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from product_signals.config import ReadinessParams
 from product_signals.functions import economics as econ_fn
+from product_signals.jobs import features
 from product_signals.plans import economics, listing, reviews, search, snapshot, social
 from product_signals.sources.tables import Tables
 from tables import d, frame, write_dataset
@@ -215,3 +217,9 @@ def test_formula_cases(spark):
     assert _eval(spark, mos) == approx(1.066667)
     assert _eval(spark, econ_fn.mos_cpc_ratio(econ_fn.breakeven_cpc(null, lit(0.05)), lit(0.3))) is None
     assert _eval(spark, econ_fn.mos_cpc_ratio(econ_fn.breakeven_cpc(lit(8.0), lit(0.05)), lit(0.0))) is None
+
+
+def test_jobs_take_readiness_limits(spark, sf0001):
+    lenient = features.readiness_checks(spark, sf0001, readiness=ReadinessParams(min_images=0, require_video=False, keyword_coverage_min=None))
+    rows = lenient.select("readiness_video_ok", "readiness_coverage_ok", "readiness_pass").distinct().collect()
+    assert [tuple(r) for r in rows] == [(True, None, None)]

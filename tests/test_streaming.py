@@ -3,14 +3,15 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import helpers
 from product_signals.jobs import publish
 from product_signals.plans import search, snapshot
 from product_signals.sources import sinks
-from product_signals.sources.schemas import FEATURE_NAMES, HISTORY_TABLES
-from product_signals.sources.tables import Tables
+from product_signals.sources.schemas import FEATURE_NAMES, HISTORY_TABLES, TABLES
+from product_signals.sources.tables import MissingColumnError, Tables
 from product_signals.streaming import jobs
 
 ROW = "k int, v string, date date"
@@ -65,6 +66,13 @@ def test_daily_totals_after_a_restart(spark, sf0001, tmp_path):
     assert _rows(got) == _rows(want)
 
 
+def test_a_feed_without_a_declared_column_fails(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(f"{sf0001}/costs.parquet")
+    rows.drop("cogs").write.parquet(str(tmp_path / "landing" / "costs"))
+    with pytest.raises(MissingColumnError, match="cogs"):
+        jobs.history_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "out"), specs=[TABLES["costs"]])
+
+
 def test_late_rows_reach_published_dates(spark, sf0001, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     names = [spec.name for spec in HISTORY_TABLES]
