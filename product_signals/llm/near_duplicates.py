@@ -14,9 +14,9 @@ weighted Jaccard similarity is 0.8 or more, and a class is what such links conne
    large the bucket.
 4. Links are joined into classes, each named by its smallest document id.
 5. Members of a large bucket may be near duplicates of each other and not of its central member.
-   Texts whose buckets hold several classes therefore meet again wherever they share two bands.
-   These groups are smaller and each has leaders of its own, so such a pair, which shares many
-   bands, is likely compared in one of them. This is repeated with other leaders until it joins no more classes.
+   Texts whose buckets hold several classes therefore meet again wherever they share one of their
+   rarest shingles, which no two near duplicates fail to do, and every such pair of different
+   classes is compared.
 
 A text whose only near duplicate is at 0.8 shares a band with it with probability 0.9999.
 
@@ -27,7 +27,6 @@ without a class of their own; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import itertools
 import math
 import zlib
 from collections.abc import Iterator
@@ -45,7 +44,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 POSITIONS = 128
 BANDS, ROWS = 25, 5  # of the first 125 positions
-LEADERS = 4  # members that all others of a group are compared with, when classes meet again
+COUNTERS = 1 << 22  # for the frequency of shingles; several may share one
 
 _MIX = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15)]
 
@@ -173,26 +172,56 @@ def candidate_pairs(meeting: DataFrame) -> DataFrame:
             .select("id", "partner").distinct())
 
 
-def pairs_between_classes(meeting: DataFrame, classes: DataFrame, attempt: int = 0) -> DataFrame:
-    """id and partner, further pairs to compare in ``meeting`` (shared buckets) that ``classes`` (id, class_id) keep apart.
+def pairs_between_classes(meeting: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """id and partner: every pair of ``texts`` (id, text) that can be near duplicates though ``classes`` (id, class_id) keep them apart.
 
-    For every two of its bands, a text is compared with at most LEADERS others. Every ``attempt`` has other leaders.
+    Only texts with a bucket in ``meeting`` (shared buckets) that holds several classes can have such a partner.
     """
-    members = (meeting.join(classes, "id", "left")
-               .select("id", "n", "band", F.coalesce("class_id", "id").alias("class_id")).checkpoint())
-    several = members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high").select("band").checkpoint()
-    apart = (members.join(several, "band").groupBy("id", "n", "class_id")
-             .agg(F.sort_array(F.collect_set("band")).alias("bands")))  # at most one entry a band
-    two_bands = F.expr(f"flatten(transform(bands, (a, i) -> transform(slice(bands, i + 2, {BANDS}), b -> xxhash64(a, b))))")
-    again = apart.select("id", "n", "class_id", F.explode(two_bands).alias("both")).checkpoint()
-    turns = [F.min(F.struct(F.xxhash64("id", "both", F.lit(attempt * LEADERS + k)).alias("turn"), "id", "n", "class_id")) for k in range(LEADERS)]
-    leaders = (again.groupBy("both").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.array(*turns).alias("leaders"))
-               .where("low <> high").select("both", F.explode("leaders").alias("leader"))
-               .select("both", "leader.id", "leader.n", "leader.class_id").distinct()
-               .toDF("both", "partner", "partner_n", "partner_class").checkpoint())
-    return (again.join(leaders, "both").where("class_id <> partner_class")
-            .where(F.least("n", "partner_n") >= SIMILARITY * F.greatest("n", "partner_n"))
-            .select(F.least("id", "partner").alias("id"), F.greatest("id", "partner").alias("partner")).distinct())
+    members = meeting.join(classes, "id", "left").select("id", "n", "band", F.coalesce("class_id", "id").alias("class_id")).checkpoint()
+    several = members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high").select("band")
+    apart = members.join(several, "band", "left_semi").select("id", "class_id").distinct()
+    rare = rarest_shingles(texts.join(apart, "id").checkpoint()).checkpoint()
+    # Of two classes one is not the largest that has the shingle: its texts look for partners among all others.
+    largest = (rare.groupBy("shingle", "class_id").agg(F.count("*").alias("texts")).groupBy("shingle")
+               .agg(F.count("*").alias("classes"), F.max_by("class_id", F.struct("texts", "class_id")).alias("largest"))
+               .where("classes > 1").select("shingle", "largest"))
+    shared = rare.join(largest, "shingle").checkpoint()
+    others = shared.select("shingle", *[F.col(c).alias(f"partner_{c}") for c in ("id", "class_id", "n", "rest")])
+    least_shared = SIMILARITY / (1 + SIMILARITY) * (F.col("n") + F.col("partner_n")) - 1e-6
+    return (shared.where("class_id <> largest").join(others, "shingle").where("class_id <> partner_class_id")
+            .where(F.least("rest", "partner_rest") >= least_shared)
+            .select(F.least("id", "partner_id").alias("id"), F.greatest("id", "partner_id").alias("partner")).distinct())
+
+
+def rarest_shingles(texts: DataFrame) -> DataFrame:
+    """id, class_id, n, shingle and rest (n without the rarer shingles) for the rarest shingles of ``texts`` (id, text, class_id).
+
+    Near duplicates have at least SIMILARITY of either text in common. With all shingles in one order, the
+    first ones that make up more than the remainder of each text therefore have one in common too. Any
+    order will do; from rare to frequent it brings the fewest texts together.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(seen, (shingles(text)[0] % np.uint64(COUNTERS)).astype(np.int64), 1)
+        at = np.flatnonzero(seen)
+        yield pd.DataFrame({"counter": at, "texts": seen[at]})
+    counted = texts.mapInPandas(count, "counter long, texts long").groupBy("counter").agg(F.sum("texts").alias("texts")).toArrow()
+    frequency = np.zeros(COUNTERS, np.int32)
+    frequency[counted["counter"].to_numpy()] = np.minimum(counted["texts"].to_numpy(), 2**31 - 1)
+    frequency = texts.sparkSession.sparkContext.broadcast(frequency)
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, class_id, text in zip(batch["id"], batch["class_id"], batch["text"]):
+                items, counts = shingles(text)
+                order = np.lexsort((items, frequency.value[(items % np.uint64(COUNTERS)).astype(np.int64)]))
+                n, before = counts.sum(), np.cumsum(counts[order]) - counts[order]
+                first = before <= (1 - SIMILARITY) * n + 1e-6
+                yield pd.DataFrame({"id": key, "class_id": class_id, "n": n, "shingle": items[order][first].view(np.int64), "rest": n - before[first]})
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.mapInPandas(choose, f"id {id_type}, class_id {id_type}, n long, shingle long, rest long")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -258,12 +287,9 @@ def near_duplicate_classes(docs: DataFrame, *, key: str = "doc_id", text: str =
         texts = rows.join(meeting.select("id").distinct(), "id", "left_semi").checkpoint()
         links = verified(candidate_pairs(meeting).checkpoint(), texts).checkpoint()
         joined = connected(links)
-        for attempt in itertools.count():
-            more = verified(pairs_between_classes(meeting, joined, attempt).checkpoint(), texts).checkpoint()
-            if more.isEmpty():
-                break
-            links = links.union(more)
-            joined = connected(links)
+        more = verified(pairs_between_classes(meeting, joined, texts).checkpoint(), texts).checkpoint()
+        if not more.isEmpty():
+            joined = connected(links.union(more))
         classes = (contents.select("content", "id").join(joined, "id", "left")
                    .select("content", F.coalesce("class_id", "id").alias("class_id")).checkpoint())
     return (signed.select("id", "content").join(classes, "content", "left")

@@ -58,3 +58,19 @@ def test_large_groups_and_odd_rows(spark):
     got = near_duplicates.near_duplicate_classes(docs).collect()
     assert len(got) == len(rows) + 3 and {r["doc_id"]: r["class_id"] for r in got} == all_pairs(texts)
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_pairs_within_a_template_of_many_texts(spark):
+    rng = np.random.default_rng(6)
+    base, texts = [f"w{i}" for i in range(300)], {}
+    for pair in range(300):  # two texts at about 0.82, and at about 0.7 to all others
+        both = list(base)
+        for at in rng.integers(0, 300, 2):
+            both[at] = f"p{pair}"
+        for i in (2 * pair, 2 * pair + 1):
+            own = list(both)
+            for at in rng.integers(0, 300, 3):
+                own[at] = f"x{i}"
+            texts[i] = " ".join(own)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()} == all_pairs(texts)
