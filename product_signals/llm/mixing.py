@@ -1,9 +1,8 @@
 """Mixing sources to target weights.
 
-A mix is made of shards with equal numbers of equal-token blocks. Blocks go to the sources by
-Sainte-Lague apportionment: the next block goes to the source with the highest quotient
-``target / (2 * blocks so far + 1)``, which gives every source the same integer quota in each
-shard. A source's documents are put in a seeded random order and laid end to end; its quota is
+A mix is made of equal-token blocks, small enough that the source with the smallest target still
+fills several. Blocks go to the sources by Sainte-Lague apportionment over the whole mix: the next
+block goes to the source with the highest quotient ``target / (2 * blocks so far + 1)``. A source's documents are put in a seeded random order and laid end to end; its quota is
 taken from the front, starting over when the source is used up. All of it is built-in functions.
 
 Defined cases: a NULL or blank text has no tokens and is never taken; documents without a source
@@ -19,7 +18,8 @@ from pyspark.sql.window import Window
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_REPEATS = 2
-BLOCKS_PER_SHARD = 8192
+BLOCKS = 8192  # of a mix, at least
+BLOCKS_OF_SMALLEST = 16  # that the smallest target is worth, at least
 SEED = 20_240_601
 TOKEN = r"[^\x20\x09-\x0D]+"  # a run without white space
 
@@ -50,23 +50,36 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
             .select("source_key", "source_size", "target"))
 
 
-def block_quotas(targets: DataFrame, blocks: int = BLOCKS_PER_SHARD) -> DataFrame:
-    """``targets`` with ``quota``, the blocks of one shard that each source fills (they add up to ``blocks``).
+def blocks_of_mix(least: int = BLOCKS) -> Column:
+    """How many blocks a mix needs so that each source's quota is near its target, from all rows with ``target``."""
+    everyone = Window.partitionBy()
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everyone)
+    return F.greatest(F.lit(least).cast("long"), F.ceil(BLOCKS_OF_SMALLEST * F.sum("target").over(everyone) / smallest))
+
 
-    Only the blocks up to a little over a source's exact share are ranked, about ``blocks`` rows in all.
+def block_quotas(targets: DataFrame, blocks: int | Column = BLOCKS) -> DataFrame:
+    """``targets`` with ``blocks`` and ``quota``, the blocks that each source fills (they add up to ``blocks``).
+
+    With n sources, all seats with a quotient above total / (blocks - n / 2) win and none below
+    total / (blocks + n / 2) does. Only the seats between are ranked, a few for each source.
     """
-    exact = F.col("target") * blocks / F.sum("target").over(Window.partitionBy())
-    seats = (targets.withColumn("exact", exact).where("exact > 0")
-             .withColumn("seat", F.explode(F.sequence(F.lit(1), (F.ceil("exact") + 2).cast("int"))))
-             .withColumn("quotient", F.col("exact") / (2 * F.col("seat") - 1)))
+    everyone = Window.partitionBy()
+    targets = targets.withColumn("blocks", blocks if isinstance(blocks, Column) else F.lit(blocks).cast("long"))
+    share, half = F.col("target") / F.col("total"), F.col("sources") / 2
+    bounds = (targets.where("target > 0").withColumn("total", F.sum("target").over(everyone)).withColumn("sources", F.count("*").over(everyone))
+              .withColumn("sure", F.greatest(F.lit(0).cast("long"), F.floor(share * (F.col("blocks") - half) + 0.5) - 1))
+              .withColumn("possible", F.floor(share * (F.col("blocks") + half) + 0.5) + 1)
+              .withColumn("open", F.col("blocks") - F.sum("sure").over(everyone)))
+    seats = (bounds.withColumn("seat", F.explode(F.sequence(F.col("sure") + 1, F.col("possible"))))
+             .withColumn("quotient", F.col("target") / (2 * F.col("seat") - 1)))
     won = (seats.withColumn("place", F.row_number().over(Window.orderBy(F.desc("quotient"), "source_key", "seat")))
-           .where(F.col("place") <= blocks).groupBy("source_key").agg(F.count("*").alias("quota")))
+           .groupBy("source_key").agg((F.first("sure") + F.count_if(F.col("place") <= F.col("open"))).alias("quota")))
     return targets.join(won, "source_key", "left").fillna(0, ["quota"])
 
 
 def mix_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text", source: str = "source",
                   weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS,
-                  blocks_per_shard: int = BLOCKS_PER_SHARD, seed: int = SEED) -> DataFrame:
+                  blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
     """One row per document: ``key``, source, size, source_size, target, quota and taken.
 
     ``taken`` counts the tokens that the mix takes from the document, repeats included. Only the
@@ -81,8 +94,8 @@ def mix_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text", s
 
     buckets = rows.groupBy("source_key", "bucket").agg(F.sum("size").alias("bucket_size")).checkpoint()
     quotas = block_quotas(source_targets(buckets.groupBy("source_key").agg(F.sum("bucket_size").alias("source_size")),
-                                         weights, share, max_repeats), blocks_per_shard)
-    block = F.sum("target").over(Window.partitionBy()) / blocks_per_shard  # tokens of one block in every shard
+                                         weights, share, max_repeats), blocks_of_mix(blocks))
+    block = F.sum("target").over(Window.partitionBy()) / F.col("blocks")  # tokens of one block
     wanted = F.least(F.round(F.col("quota") * block).cast("long"), F.col("source_size") * max_repeats)
     before = Window.partitionBy("source_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (buckets.withColumn("bucket_start", F.coalesce(F.sum("bucket_size").over(before), F.lit(0)))

@@ -94,3 +94,13 @@ def test_quotas_follow_highest_quotients(spark):
     for _ in range(7):
         seats[max(targets, key=lambda s: targets[s] / (2 * seats[s] + 1))] += 1
     assert {r["source_key"]: r["quota"] for r in rows.collect()} == seats
+
+
+def test_many_small_sources_beside_a_large_one(spark):
+    targets = {"hot": 100.0} | {f"s{i}": 1.0 for i in range(300)}
+    rows = mixing.block_quotas(spark.createDataFrame([(k, 0, v) for k, v in targets.items()], "source_key string, source_size long, target double"), 100)
+    got = {r["source_key"]: r["quota"] for r in rows.collect()}
+    assert sum(got.values()) == 100 and got["hot"] == 50  # its 50th quotient is 100 / 99, its 51st 100 / 101
+    docs = {0: ("a " * 200_000, "large"), 1: ("b c d", "small"), 2: ("e", "tiny")}
+    table = spark.createDataFrame([(k, t, s) for k, (t, s) in docs.items()], "doc_id long, text string, source string")
+    assert {r["doc_id"]: r["taken"] for r in mixing.mix_documents(table).where("doc_id > 0").collect()} == {1: 6, 2: 2}
