@@ -84,8 +84,12 @@ def personal_data(text: Column) -> Column:
 
 def disclosing_terms(found: DataFrame, disclosed: float = DISCLOSED, surroundings: int = SURROUNDINGS) -> DataFrame:
     """id and terms: the disclosing words of each document in ``found`` (id, text, spans)."""
-    around = F.concat_ws(" ", F.regexp_replace(F.expr(f"substring(text, greatest(span.first - {NEAR}, 0) + 1, least(span.first, {NEAR}))"), f"^{_WORD}", ""),
-                         F.regexp_replace(F.expr(f"substring(text, span.end + 1, {NEAR})"), f"{_WORD}$", ""))
+    # One character more than is near shows whether the outermost word is cut in two; such a word goes.
+    before = F.when(F.col("span.first") > NEAR, F.regexp_replace(F.expr(f"substring(text, span.first - {NEAR}, {NEAR + 1})"), rf"(?s)^(?:{_WORD}|.)", "")
+                    ).otherwise(F.expr("substring(text, 1, span.first)"))
+    after = F.when(F.length("text") > F.col("span.end") + NEAR, F.regexp_replace(F.expr(f"substring(text, span.end + 1, {NEAR + 1})"), rf"(?s)(?:{_WORD}|.)\z", "")
+                   ).otherwise(F.expr("substring(text, span.end + 1)"))
+    around = F.concat_ws(" ", before, after)
     near = (found.where("size(spans) > 0").select("id", "text", F.explode("spans").alias("span"))
             .select("id", F.lower("span.value").alias("value"), F.lower(around).alias("around")))
     pairs = (near.select("id", "value", F.xxhash64("around").alias("around"),

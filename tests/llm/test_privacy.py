@@ -58,3 +58,12 @@ def test_words_that_give_someone_away(spark):
     copies = spark.createDataFrame([(i, texts[0]) for i in range(9)] + [(9, "other")], "doc_id long, text string")
     assert all(not s for s in spans(privacy.mark_personal_data(copies).collect(), ("term",)).values())
     assert privacy.mark_personal_data(copies.limit(0)).count() == 0
+
+
+def test_words_at_the_edges_of_a_text(spark):
+    seasons = ["rain", "snow", "wind", "fog"]
+    texts = [f"Quillon: q@host.example {w} again" for w in seasons] + [f"{w} again z@host.example Zebulon" for w in seasons]
+    texts += [f"{w} again {i}" for i, w in enumerate(seasons * 20)]
+    found = privacy.mark_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    terms = {r["doc_id"]: [s["value"] for s in r["spans"] if s["kind"] == "term"] for r in found}
+    assert terms[0] == ["Quillon"] and terms[4] == ["Zebulon"] and terms[8] == []
