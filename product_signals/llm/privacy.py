@@ -118,7 +118,7 @@ def mark_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     found = rows.withColumn("spans", personal_data(F.col("text")))
     terms = disclosing_terms(found, disclosed, surroundings)
-    pattern = F.concat(F.lit(f"(?i)(?<![{_LETTER}])(?:"), F.array_join("terms", "|"), F.lit(f")(?![{_LETTER}])"))
+    pattern = F.concat(F.lit(f"(?iu)(?<![{_LETTER}])(?:"), F.array_join("terms", "|"), F.lit(f")(?![{_LETTER}])"))
     marked = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", _spans(F.col("text"), pattern, TERM)))
     return found.join(terms, "id", "left").select(F.col("id").alias(key), F.col("text").alias(text), marked.alias("spans"))
 

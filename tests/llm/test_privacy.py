@@ -67,3 +67,12 @@ def test_words_at_the_edges_of_a_text(spark):
     found = privacy.mark_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     terms = {r["doc_id"]: [s["value"] for s in r["spans"] if s["kind"] == "term"] for r in found}
     assert terms[0] == ["Quillon"] and terms[4] == ["Zebulon"] and terms[8] == []
+
+
+def test_capitals_beyond_ascii(spark):
+    seasons, names = ["rain", "snow", "wind", "fog"], ["Émile", "Özil", "Иван", "Ωμέγα"]
+    texts = [f"{w} again {name} n{i}@host.example {w} again" for i, name in enumerate(names) for w in seasons]
+    texts += [f"{w} again {i}" for i, w in enumerate(seasons * 20)]
+    found = privacy.mark_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    terms = {r["doc_id"]: [s["value"] for s in r["spans"] if s["kind"] == "term"] for r in found}
+    assert [terms[4 * i] for i in range(4)] == [[name] for name in names]
