@@ -23,10 +23,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class; of repeated rows, one."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    copies = classes.where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate class, that with the smallest id; ids may repeat."""
+    columns, path = docs.columns, new_work_dir(spark, "rows")
+    # Written once, as the numbers of rows can differ when they are made again.
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs = spark.read.parquet(path)
+    classes = near_duplicates.near_duplicate_classes(docs, key="_row")
+    several = classes.where("_row <> class_id")
+    members = several.union(several.select("class_id", "class_id").distinct())
+    ids = docs.select("_row", "doc_id").join(members, "_row")
+    first = ids.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first"))
+    copies = members.join(first, "class_id").where("_row <> first").select("_row")
+    return docs.join(copies, "_row", "left_anti").select(*columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

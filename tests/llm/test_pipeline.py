@@ -47,3 +47,9 @@ def test_run_and_empty_tables(spark, folder, tmp_path):
     for name in LINES:
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_repeated_ids_keep_one_row_of_each_class(spark, folder):
+    rows = [(5, words(1)), (5, words(1)), (5, words(2)), (3, words(2) + " more"), (5, words(3)), (None, words(3)), (6, words(4)), (2, words(4))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()
+    assert sorted(map(tuple, kept)) == sorted([(5, words(1)), (3, words(2) + " more"), (5, words(3)), (2, words(4))])
