@@ -23,6 +23,7 @@ from . import (
     near_duplicates,
     privacy,
     sharding,
+    token_counts,
     token_store,
     toxicity,
     vector_search,
@@ -118,3 +119,14 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *[count(k) for k in privacy.KINDS], F.sha2(listed(by_form), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+TOKEN_LIMIT = 2048  # tokens in a training window
+
+
+def token_counts_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training window."""
+    n_tokens = token_counts.count_tokens("text", token_store.default_tokenizer())
+    return (table(spark, base_dir, "documents")
+            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT))

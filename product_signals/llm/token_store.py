@@ -21,15 +21,17 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from . import text_parts
+
 CHUNK_BITS = 8
 RANK_EVERY = 512  # bits between two entries of a rank directory
 SEGMENT_TOKENS = 1 << 16  # a segment ends with the document that reaches this
 END_ID = 2
-CACHED_WORDS = 1_000_000
 
 LEVELS = "levels array<struct<chunks:binary,more:binary,ranks:binary>>"
 
@@ -76,71 +78,17 @@ def token_at(levels: list[dict[str, bytes]], position: int) -> int:
     return token
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers words it has seen.
-
-    For tokenizers that lower-case, drop white space and never join letters with what surrounds
-    them: a text's ids are then those of its words in order. A word is encoded once and looked up
-    afterwards; words of letters only are encoded many at a time.
-    """
-
-    def __init__(self, path: str, cached_words: int = CACHED_WORDS):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.cached_words = cached_words
-        self.ids: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
-        split = [_split(t) for t in texts]
-        here = set().union(*split)
-        if len(self.ids) + len(here) > self.cached_words:
-            self.ids.clear()
-        self._learn(here.difference(self.ids))
-        known = self.ids.__getitem__
-        return [np.frombuffer(b"".join(map(known, ws)), dtype="<u4") for ws in split]
-
-    def _learn(self, new: set[str]) -> None:
-        """Add the ids of ``new`` words, each made of the ids of its letters and of the sign after them."""
-        parts = {}
-        for w in new:
-            core, sign = (w[:-1], w[-1]) if w[-1] in ",." and w[:-1].isalpha() else (w, "")
-            parts[w] = (core.lower() if core.isascii() else core, sign)
-        made = {p: self.ids[p] for both in parts.values() for p in both if p in self.ids}
-        made[""] = b""
-        missing = {p for both in parts.values() for p in both if p not in made}
-        letters = [p for p in missing if p.isalpha()]
-        for at in range(0, len(letters), 1000):
-            some = letters[at:at + 1000]
-            (encoding,) = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
-            ids = np.array(encoding.ids, dtype="<u4")
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(some):
-                made.update((p, ids[a:b].tobytes()) for p, a, b in zip(some, [0, *ends[:-1].tolist()], ends.tolist()))
-        for p in missing:
-            if p not in made:
-                made[p] = np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        self.ids.update((w, made[core] + made[sign]) for w, (core, sign) in parts.items())
-
-
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
+def _encoder(path: str) -> text_parts.PartEncoder:
     """The encoder that the tasks of one worker share."""
-    return WordEncoder(path)
-
-
-def _split(text: str | None) -> list[str]:
-    # Only white space that every tokenizer drops; rarer kinds stay inside a word for the tokenizer to handle.
-    return [w for w in text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") if w] if text else []
+    return text_parts.PartEncoder(path)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, key: str = "doc_id", text: str = "text",
                  end_id: int = END_ID, segment_tokens: int = SEGMENT_TOKENS) -> None:
     """Encode ``docs`` in ascending order of ``key`` and write the store to the new folder ``path``.
 
-    ``tokenizer_file`` is a file of the tokenizers library for a tokenizer that drops white space;
+    ``tokenizer_file`` is a file of the tokenizers library (see ``text_parts`` for what it may join);
     every executor reads it under this path.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -157,11 +105,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, key: str =
         end = np.array([end_id], dtype="<u4")
         for batch in batches:
             part = int(batch["part"].iloc[0]) if len(batch) else part
-            for at in range(0, len(batch), 256):
-                some = batch.iloc[at:at + 256]
-                for k, ids in zip(some["key"], encoder.encode(some["text"])):
-                    held.append((None if pd.isna(k) else k, np.concatenate([ids, end])))
-                    n_held += len(ids) + 1
+            keys = iter(batch["key"])
+            for texts in text_parts.blocks(pa.array(batch["text"], pa.large_string(), from_pandas=True)):
+                ids, starts = encoder.encode(texts)
+                for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+                    k = next(keys)
+                    held.append((None if pd.isna(k) else k, np.concatenate([ids[a:b], end])))
+                    n_held += b - a + 1
                     if n_held >= segment_tokens:
                         yield closed()
                         first, segment, held, n_held = first + n_held, segment + 1, [], 0
