@@ -21,6 +21,7 @@ from . import (
     licences,
     mixing,
     near_duplicates,
+    phrases,
     privacy,
     sharding,
     token_counts,
@@ -130,3 +131,8 @@ def token_counts_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return (table(spark, base_dir, "documents")
             .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return phrases.collocations(table(spark, base_dir, "documents"))
