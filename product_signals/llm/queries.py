@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from . import (
     near_duplicates,
     phrases,
     privacy,
+    repair,
     sharding,
     token_counts,
     token_store,
@@ -136,3 +138,36 @@ def token_counts_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of every language."""
     return phrases.collocations(table(spark, base_dir, "documents"))
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired text of every conversation in ``turns``."""
+    checkpoint_dir(turns.sparkSession)
+    inspected = repair.inspect(turns).checkpoint()
+    plans = repair.plan_repairs(inspected).checkpoint()
+    counts = inspected.groupBy("key").agg(
+        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).alias("gaps"),
+        *[F.count_if(F.col("fault") == f).alias(f) for f in ("blank", "duplicate", "truncated")])
+    turns_out = repair.repaired_turns(inspected, plans)
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Conversations come one after another, each read turn by turn however long it is."""
+        key, text = None, None
+        for batch in batches:
+            done = []
+            for row in batch.itertuples():
+                if text is None or row.key != key and not (pd.isna(row.key) and pd.isna(key)):
+                    if text is not None:
+                        done.append((key, text.hexdigest()))
+                    key, text = row.key, hashlib.sha256()
+                else:
+                    text.update(b"\n")
+                text.update(f"{row.role}:{row.text}".encode())
+            yield pd.DataFrame(done, columns=["key", "repaired_sha256"])
+        if text is not None:
+            yield pd.DataFrame({"key": [key], "repaired_sha256": [text.hexdigest()]})
+    digests = (turns_out.repartition("key").sortWithinPartitions("key", "place", "nth")
+               .mapInPandas(digest, f"key {turns_out.schema['key'].dataType.simpleString()}, repaired_sha256 string"))
+    return (plans.alias("p").join(counts.alias("c"), F.col("p.key").eqNullSafe(F.col("c.key"))).join(digests.alias("d"), F.col("p.key").eqNullSafe(F.col("d.key")), "left")
+            .select(F.col("p.key").alias("conv_id"), "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+                    F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))
