@@ -91,7 +91,7 @@ def disclosing_terms(found: DataFrame, disclosed: float = DISCLOSED, surrounding
                    ).otherwise(F.expr("substring(text, span.end + 1)"))
     around = F.concat_ws(" ", before, after)
     near = (found.where("size(spans) > 0").select("id", "text", F.explode("spans").alias("span"))
-            .select("id", F.lower("span.value").alias("value"), F.lower(around).alias("around")))
+            .select("id", F.lower("span.value").alias("value"), F.lower(around).alias("around")).checkpoint())
     pairs = (near.select("id", "value", F.xxhash64("around").alias("around"),
                          F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(_WORD), F.lit(0)))).alias("term"))
              .groupBy("value", "term", "id").agg(F.min("around").alias("around"))
@@ -99,17 +99,16 @@ def disclosing_terms(found: DataFrame, disclosed: float = DISCLOSED, surrounding
              .groupBy("value", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("surroundings"))
              .where(F.col("surroundings") >= surroundings).checkpoint())
     values = near.select("value", "id").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    terms = pairs.select("term").distinct()
-    if terms.count() <= SENT_TERMS:
-        terms = F.broadcast(terms)
-    holding = (found.select("id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
-               .join(terms, "term", "left_semi").checkpoint())
+    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term")
+    frequency = found.select(words).groupBy("term").agg(F.count("*").alias("n_term"))
     total = float(found.count())
     information = F.log(total / F.col("n_value"))
     shared = F.log(F.col("n_both") * total / (F.col("n_term") * F.col("n_value")))
-    telling = (pairs.join(values, "value").join(holding.groupBy("term").agg(F.count("*").alias("n_term")), "term")
-               .where((information > 0) & (shared >= disclosed * information)).select("term").distinct())
-    return holding.join(telling, "term").groupBy("id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    telling = (frequency.join(pairs, "term").join(values, "value")
+               .where((information > 0) & (shared >= disclosed * information)).select("term").distinct().checkpoint())
+    if telling.count() <= SENT_TERMS:
+        telling = F.broadcast(telling)
+    return found.select("id", words).join(telling, "term", "left_semi").groupBy("id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
 def mark_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "text", disclosed: float = DISCLOSED,

@@ -1,5 +1,6 @@
 """Personal data: against the plain forms read off one by one. All addresses and numbers are made up for the tests."""
 
+import math
 import random
 import re
 
@@ -49,7 +50,7 @@ def test_corpus(spark, sf0001, odd_dir):
 
 def test_words_that_give_someone_away(spark):
     texts = [f"Write to Quillon or {w} at q@host.example about {w}{i}" for i, w in enumerate(["rain", "snow", "wind", "fog"])]
-    texts += [f"the weather at {w} is {i}" for i, w in enumerate(["rain", "snow", "wind", "fog"] * 20)] + ["QUILLON was here, quillons not", None]
+    texts += [f"the weather at {w} is about {i}" for i, w in enumerate(["rain", "snow", "wind", "fog"] * 20)] + ["QUILLON was here, quillons not", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = privacy.mark_personal_data(docs).withColumn("clean", privacy.sanitised(F.col("text"), F.col("spans"))).collect()
     clean = {r["doc_id"]: r["clean"] for r in rows}
@@ -76,3 +77,28 @@ def test_capitals_beyond_ascii(spark):
     found = privacy.mark_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     terms = {r["doc_id"]: [s["value"] for s in r["spans"] if s["kind"] == "term"] for r in found}
     assert [terms[4 * i] for i in range(4)] == [[name] for name in names]
+
+
+def test_disclosure_against_plain_counts(spark):
+    rng = random.Random(4)
+    names, common = [f"name{i}" for i in range(12)], [f"w{i}" for i in range(25)]
+    texts = []
+    for _ in range(400):  # short texts, so that every word is near the address
+        person = rng.randrange(12)
+        words = rng.choices(common, k=6) + ([names[person]] if rng.random() < 0.6 else []) + ([f"p{person}@host.example"] if rng.random() < 0.4 else [])
+        texts.append(" ".join(rng.sample(words, len(words))))
+    held = [set(re.findall("[a-z0-9]+", t)) for t in texts]
+    near, values = {}, {}
+    for i, text in enumerate(texts):
+        for value in EMAIL.finditer(text):
+            values.setdefault(value[0], set()).add(i)
+            around = f"{text[:value.start()]} {text[value.end():]}"
+            for term in set(around.split()):
+                near.setdefault((value[0], term), []).append((i, around))
+    telling = set()
+    for (value, term), found in near.items():
+        n_term, n_value, n = sum(term in h for h in held), len(values[value]), len(texts)
+        if len({a for _, a in found}) >= 3 and math.log(len(found) * n / (n_term * n_value)) >= 0.5 * math.log(n / n_value):
+            telling.add(term)
+    rows = privacy.mark_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), disclosed=0.5).collect()
+    assert {s["value"] for r in rows for s in r["spans"] if s["kind"] == "term"} == telling and {"name0"} <= telling < set(names) | set(common)
