@@ -38,7 +38,8 @@ LEAST = 100  # occurrences of a phrase
 LONGEST = 5  # words
 UNKNOWN = "und"
 FILTER_BITS = 1 << 28  # 32 MB, whatever the corpus
-HELD = 4_000_000  # phrases that a task holds before it passes a summary on
+HELD = 2_000_000  # phrases that a task holds before it passes a summary on
+BLOCK_BYTES = 2 << 20  # of text looked at together
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _KIND = np.zeros(256, np.uint8)  # 1: white space, 2: end of a piece
@@ -138,7 +139,7 @@ def phrases(words: Words, longest: int, seen: np.ndarray | None, sieved: int) ->
 def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
-            for block in text_parts.blocks(batch["text"].filter(pc.equal(batch["lang"], language))):
+            for block in text_parts.blocks(batch["text"].filter(pc.equal(batch["lang"], language)), BLOCK_BYTES):
                 yield Words(language, block)
 
 
@@ -154,13 +155,17 @@ def _survivors(docs: DataFrame, lengths: tuple[int, ...], least: int, seen: Broa
                 "part": pa.array([i for i, _, _ in some], pa.int32()), "mass": pa.array([int(counts[a:b].sum()) for _, a, b in some], pa.int64()),
                 "keys": pa.array([keys[a:b].tobytes() for _, a, b in some], pa.binary()),
                 "counts": pa.array([counts[a:b].tobytes() for _, a, b in some], pa.binary())})
+        new, n_new = [], 0
         for words in _words(batches):
-            found = [h for n, _, h in phrases(words, max(lengths), seen.value if seen else None, min(lengths) - 1) if n in lengths]
-            new = np.concatenate(found)
-            keys, counts = _added(np.concatenate([keys, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
+            new += [h for n, _, h in phrases(words, max(lengths), seen.value if seen else None, min(lengths) - 1) if n in lengths]
+            n_new = sum(map(len, new))
+            if n_new > held // 2:
+                keys, counts = _added(np.concatenate([keys, *new]), np.concatenate([counts, np.ones(n_new, np.int64)]))
+                new, n_new = [], 0
             if len(keys) > held:
                 yield dealt()
                 keys, counts = keys[:0], counts[:0]
+        keys, counts = _added(np.concatenate([keys, *new]), np.concatenate([counts, np.ones(n_new, np.int64)]))
         yield dealt()
 
     def merge(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
