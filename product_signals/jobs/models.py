@@ -21,7 +21,7 @@ from ..operators.cutoff import resolve_cutoff
 from ..plans import models
 from ..session import new_work_dir
 from ..sources import sinks
-from ..sources.tables import Tables
+from ..sources.tables import Tables, read_table
 
 HORIZON_DAYS = 30
 
@@ -129,7 +129,7 @@ def go_monitor_discard_decision(spark: SparkSession, base_dir: str, cutoff=None,
 def model_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The recorded runs with their number of predictions and mix of decisions. Exactly repeated
     predictions count once; case and outer spaces of a decision don't matter."""
-    runs, predictions = (spark.read.parquet(os.path.join(base_dir, f"{n}.parquet")) for n in ("model_runs", "predictions"))
+    runs, predictions = (read_table(spark, base_dir, n) for n in ("model_runs", "predictions"))
     decision = F.lower(F.trim("decision"))
     kinds = {"go_count": decision == "go", "monitor_count": decision == "monitor", "discard_count": decision == "discard",
              "undecided_count": ~F.coalesce(decision.isin("go", "monitor", "discard"), F.lit(False))}

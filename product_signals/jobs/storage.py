@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources import conform, sinks
-from ..sources.schemas import RAW_TABLES
-from ..sources.tables import read_table
+from ..sources.schemas import MODEL_RUNS, PREDICTIONS, RAW_TABLES, SEARCH_FEED, TableSpec
+from ..sources.tables import read_table, read_text
 
 
 def conform_table(spark: SparkSession, base_dir: str, name: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -82,6 +82,52 @@ def raw_history_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     return conform.ingest(spark, base_dir, out_dir or new_work_dir(spark, "ingest"), RAW_TABLES)
 
 
+def text_feed_ingest(spark: SparkSession, feed: str, spec: TableSpec = SEARCH_FEED, out_dir: str | None = None) -> DataFrame:
+    """Load a feed of text files (CSV with headers) into ``<out_dir>/<name>/status=valid``; rows with a value that
+    doesn't fit its type (``misfit``) or a missing one go to their own status, with the reasons.
+
+    Returns every row as stored: the typed columns and the status.
+    """
+    rows = read_text(spark, feed, spec)
+    # The test for misfits needs the text, so it is made before the columns get their types.
+    marked = conform.flag(rows.withColumn("misfit", conform.misfit(rows, spec)), spec)
+    status = F.when(F.col("misfit"), "misfit").when(F.size(conform.REASONS) > 0, "missing").otherwise("valid")
+    stored = marked.select(*spec.column_names, conform.REASONS, status.alias("status"))
+    target = os.path.join(out_dir or new_work_dir(spark, "feed"), spec.name)
+    sinks.overwrite(stored, target, ["status"])
+    return spark.read.schema(stored.schema).parquet(target).select(*spec.column_names, "status")
+
+
+def model_record_ingest(spark: SparkSession, base_dir: str, database: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
+    """Load recorded model runs and their predictions into the tables ``model_runs`` and ``predictions`` of ``database``
+    (default: a new one in the shared folder). Returns the predictions table.
+
+    Predictions count only if their run is recorded. Repeated rows are stored once, so that records can be loaded
+    again; rejects go to quarantine with their reasons.
+    """
+    if database is None:
+        folder = new_work_dir(spark, "records")
+        database = os.path.basename(folder).replace("-", "_")
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    quarantine = quarantine_dir or new_work_dir(spark, "quarantine")
+    runs, predictions = (conform.read_conformed(spark, base_dir, n) for n in ("model_runs", "predictions"))
+    sinks.add_new_rows(runs.valid.select(*MODEL_RUNS.column_names), f"{database}.model_runs")
+    known = spark.table(f"{database}.model_runs").select("run_id").distinct()
+    valid = predictions.valid.select(*PREDICTIONS.column_names)
+    unknown = valid.join(known, "run_id", "left_anti").withColumn(conform.REASONS, F.array(F.lit("run_id: no such run")))
+    sinks.append(runs.rejects, os.path.join(quarantine, "model_runs"), ())
+    sinks.append(predictions.rejects.unionByName(unknown), os.path.join(quarantine, "predictions"), ())
+    sinks.add_new_rows(valid.join(known, "run_id", "left_semi").select(*PREDICTIONS.column_names), f"{database}.predictions")
+    return spark.table(f"{database}.predictions")
+
+
+MODEL_RECORDS_SQL = """
+SELECT DISTINCT run_id, product_id, date, p_profit, net_profit_p50, net_profit_p90, shap_top5_json, decision FROM predictions
+WHERE product_id IS NOT NULL AND date IS NOT NULL AND p_profit IS NOT NULL AND run_id IN (
+  SELECT run_id FROM model_runs WHERE run_id IS NOT NULL AND run_ts IS NOT NULL AND data_cutoff_date IS NOT NULL AND model_version IS NOT NULL)
+"""
+
+
 SEARCH_KEY = ["product_id", "keyword", "date"]
 # A restated search row replaces the one it corrects: latest delivery wins, then the greater volume.
 SEARCH_PRECEDENCE = ["loaded_at", "search_volume"]

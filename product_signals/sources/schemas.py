@@ -90,12 +90,21 @@ SCENARIOS = _spec("stress_test_configs", [
 PROFIT_LABELS = _spec("profit_labels", [
     ("product_id", S), ("date", D, False), ("net_profit_30d", F, False), ("profit_positive_30d", B, False)])
 
+KEYWORDS = _spec("keywords", [("keyword", S), ("locale", S, False), ("marketplace", S, False), ("intent", S, False)])
+MODEL_RUNS = _spec("model_runs", [
+    ("run_id", S), ("run_ts", TS), ("data_cutoff_date", D), ("model_version", S), ("notes", S, False)])
+PREDICTIONS = _spec("predictions", [
+    ("run_id", S), ("product_id", S), ("date", D), ("p_profit", F), ("net_profit_p50", F, False), ("net_profit_p90", F, False),
+    ("shap_top5_json", S, False), ("decision", S, False)])
+# A search feed delivered as text files, without delivery times.
+SEARCH_FEED = _spec("search_feed", [("product_id", S), ("keyword", S), ("date", D), ("search_volume", L)])
+
 # The nine daily histories the feature snapshot is built from, in feed order.
 HISTORY_TABLES: tuple[TableSpec, ...] = (
     SEARCH, REVIEWS, SOCIAL, PRICING, COSTS, FEES, PPC, READINESS, COMPETITION)
 # Every raw table that validation and ingest cover.
 RAW_TABLES: tuple[TableSpec, ...] = HISTORY_TABLES + (PRODUCTS, SCENARIOS, PROFIT_LABELS)
-TABLES: dict[str, TableSpec] = {t.name: t for t in RAW_TABLES}
+TABLES: dict[str, TableSpec] = {t.name: t for t in (*RAW_TABLES, KEYWORDS, MODEL_RUNS, PREDICTIONS)}
 
 # The feature snapshot: one row per product at one cutoff, in this column order.
 FEATURE_COLUMNS: tuple[tuple[str, T.DataType], ...] = (

@@ -1,5 +1,5 @@
 """Writing tables: full replacement, append by column name, per-date replacement and keyed
-merge for folder-based Parquet tables.
+merge for folder-based Parquet tables, and appends to named tables of the catalog.
 
 Write errors propagate; nothing is swallowed. Tables written here are partitioned by their date
 column, so replacing one date rewrites only that partition and readers prune partitions.
@@ -87,6 +87,25 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = (
     return path
 
 
+def add_to_table(df: DataFrame, table: str) -> None:
+    """Add rows to a named table of the session's catalog, matching columns by name; the table is made if absent."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        stored = spark.table(table).columns
+        if set(stored) != set(df.columns):
+            raise ValueError(f"columns do not match table {table}: {sorted(set(stored) ^ set(df.columns))}")
+        df = df.select(*stored)
+    df.write.mode("append").saveAsTable(table)
+
+
+def add_new_rows(df: DataFrame, table: str) -> None:
+    """Add the distinct rows that a named table doesn't hold yet, so that adding them again changes nothing."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        df = df.subtract(spark.table(table).select(*df.columns))
+    add_to_table(df.distinct(), table)
+
+
 def _batches(spark: SparkSession, path: str) -> dict[int, str]:
     """Number and folder of the batches that make up a merged table: its newest whole copy and what came after."""
     jvm = spark.sparkContext._jvm

@@ -31,8 +31,9 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, *, allow_missing: tuple[str, ...] = (),
-               present: list[str] | None = None) -> DataFrame:
-    """Read table ``name`` under ``base_dir`` with its declared schema.
+               present: list[str] | None = None, as_stored: bool = False) -> DataFrame:
+    """Read table ``name`` under ``base_dir`` with its declared schema, or with the types that its files
+    have (``as_stored``), for validation.
 
     Columns named in ``allow_missing`` and columns with a declared default may be absent from the
     files; they are then typed NULLs, which the consumer fills. Any other absent declared
@@ -48,11 +49,30 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *, allow_missing:
     if fatal:
         raise MissingColumnError(f"{name}: declared column(s) absent from {path}: {fatal}")
     read_schema = T.StructType([f for f in spec.struct.fields if f.name in stored])
-    df = spark.read.schema(read_schema).parquet(path)
+    df = (spark.read if as_stored else spark.read.schema(read_schema)).parquet(path)
     cols = [F.col(c) if c in stored else F.lit(None).cast(spec.dtype(c)).alias(c) for c in spec.column_names]
     return df.select(*cols)
 
 
+# Quotes are doubled inside quoted text, and spaces and line breaks stay as they are.
+CSV = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# What the reader makes of an unquoted empty value before it becomes NULL; without it, quoted empty text would be NULL too.
+NO_VALUE = "\0NULL\0"
+
+
+def read_text(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """The declared columns of a feed of CSV files with headers, all as text; an unquoted empty value is NULL.
+
+    A declared column that the files lack is an error, and so is a file whose header differs from the others'.
+    """
+    header = spark.read.options(**CSV).csv(path).columns
+    missing = [c for c in spec.column_names if c not in header]
+    if missing:
+        raise MissingColumnError(f"{spec.name}: declared column(s) absent from {path}: {missing}")
+    as_text = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    return spark.read.options(**CSV, enforceSchema=False, nullValue=NO_VALUE).schema(as_text).csv(path).select(*spec.column_names)
+
+
 def has_column(spark: SparkSession, base_dir: str, name: str, column: str) -> bool:
     return column in stored_columns(spark, table_path(base_dir, name))
 
@@ -127,6 +147,10 @@ class Tables:
     def scenarios(self) -> DataFrame:
         return self.read("stress_test_configs")
 
+    @property
+    def keywords(self) -> DataFrame:
+        return self.read("keywords")
+
     @property
     def profit_labels(self) -> DataFrame:
         return self.read("profit_labels")
