@@ -1,22 +1,20 @@
 """Publishing jobs: the current snapshot, its dated history, reruns and backfills.
 
-Tables live under ``out_dir`` (default: a fresh folder under the session's checkpoint folder):
-``current`` is replaced on every publish; ``history`` is partitioned by ``date`` and keeps one set
-of rows per snapshot date.
+Snapshots are published under ``out_dir`` (default: a fresh folder under the session's checkpoint
+folder). One write changes the current snapshot and the history together (``sources.published``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cutoff import as_date, resolve_cutoff
 from ..plans import backfill, snapshot
 from ..session import new_work_dir
-from ..sources import sinks
+from ..sources import published
 from ..sources.schemas import FEATURE_NAMES, FEATURE_SCHEMA
 from ..sources.tables import Tables
 
@@ -25,37 +23,37 @@ log = logging.getLogger(__name__)
 
 
 def publish(features: DataFrame, out_dir: str, history_mode: str = "replace") -> tuple[str, int]:
-    """Replace the current snapshot and record it in the history; returns (path, rows written).
+    """Make ``features`` the current snapshot and record it in the history; returns (folder, rows written).
 
     ``history_mode`` is ``"replace"`` (the snapshot's dates replace earlier rows for those dates,
     idempotent) or ``"append"`` (rows added, matched by column name).
     """
-    spark = features.sparkSession
-    current = os.path.join(out_dir, "current")
-    history = os.path.join(out_dir, "history")
-    sinks.overwrite(features, current)
-    written = spark.read.schema(features.schema).parquet(current)
-    if history_mode == "replace":
-        sinks.replace_partitions(written, history, ["date"])
-    elif history_mode == "append":
-        sinks.append(written, history, ["date"])
-    else:
+    if history_mode not in ("replace", "append"):
         raise ValueError(f"history_mode must be 'replace' or 'append', not {history_mode!r}")
-    rows = written.count()
-    log.info("published %d rows to %s", rows, current)
-    return current, rows
+    folder = published.publish(features, out_dir, "snapshot" if history_mode == "replace" else "addition")
+    rows = read_publication(features.sparkSession, folder).count()
+    log.info("published %d rows to %s", rows, folder)
+    return folder, rows
+
+
+def read_publication(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of one publication, which later ones leave as they are."""
+    return spark.read.schema(FEATURE_SCHEMA).parquet(folder).select(*FEATURE_NAMES)
 
 
 def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(FEATURE_SCHEMA).parquet(os.path.join(out_dir, "history")).select(*FEATURE_NAMES)
+    return published.read_history(spark, out_dir, FEATURE_SCHEMA)
+
+
+def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
+    return published.read_current(spark, out_dir, FEATURE_SCHEMA)
 
 
 def publish_feature_snapshot(spark: SparkSession, base_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:
-    """Build the snapshot at the cutoff, publish it, and return the rows written as current
-    (read from the current location, which the next publish to ``out_dir`` replaces)."""
+    """Build the snapshot at the cutoff, publish it, and return the rows written."""
     out_dir = out_dir or new_work_dir(spark, "features")
-    path, _ = publish(snapshot.product_features(Tables(spark, base_dir), cutoff), out_dir)
-    return spark.read.parquet(path).select(*FEATURE_NAMES)
+    folder, _ = publish(snapshot.product_features(Tables(spark, base_dir), cutoff), out_dir)
+    return read_publication(spark, folder)
 
 
 def feature_history_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,6 +83,5 @@ def feature_history_backfill(spark: SparkSession, base_dir: str, start=None, end
     end = as_date(end) or resolve_cutoff(t.search)
     start = as_date(start) or end - dt.timedelta(days=89)
     out_dir = out_dir or new_work_dir(spark, "features")
-    history = os.path.join(out_dir, "history")
-    sinks.replace_partitions(backfill.product_features_daily(t, start, end), history, ["date"])
+    published.publish(backfill.product_features_daily(t, start, end), out_dir, "history")
     return read_history(spark, out_dir)

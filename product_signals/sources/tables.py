@@ -89,6 +89,13 @@ class Tables:
         self.base_dir = base_dir
         self._columns: dict[str, list[str]] = {}
         self._frames: dict[tuple, DataFrame] = {}
+        self._products: DataFrame | None = None
+
+    def of_products(self, products: DataFrame) -> Tables:
+        """The same tables with the rows of ``products`` (a ``product_id`` column) only."""
+        some = Tables(self.spark, self.base_dir)
+        some._columns, some._products = self._columns, products.select("product_id").distinct()
+        return some
 
     def columns(self, name: str) -> list[str]:
         if name not in self._columns:
@@ -100,6 +107,8 @@ class Tables:
         if key not in self._frames:
             self._frames[key] = read_table(self.spark, self.base_dir, name, allow_missing=allow_missing,
                                            present=self.columns(name))
+            if self._products is not None and "product_id" in self._frames[key].columns:
+                self._frames[key] = self._frames[key].join(self._products, "product_id", "left_semi")
         return self._frames[key]
 
     @property

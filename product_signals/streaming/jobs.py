@@ -13,6 +13,7 @@ RocksDB state store.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from functools import reduce
 
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from ..operators.cutoff import latest_date, resolve_cutoff
 from ..plans import backfill, economics, search, snapshot
-from ..sources import conform, sinks
-from ..sources.schemas import HISTORY_TABLES, TABLES
+from ..sources import conform, published, sinks
+from ..sources.schemas import FEATURE_NAMES, FEATURE_SCHEMA, HISTORY_TABLES, SOCIAL, TABLES
 from ..sources.tables import MissingColumnError, Tables
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -142,35 +143,49 @@ def land_raw(spark: SparkSession, landing_dir: str, out_dir: str, specs=HISTORY_
     return raw
 
 
-def _rows_up_to_each_date(t: Tables) -> DataFrame:
-    """date and rows: how many history rows are dated up to each date. One row per calendar day."""
-    dates = reduce(DataFrame.union, [t.read(spec.name).select("date") for spec in HISTORY_TABLES])
-    return (dates.where("date IS NOT NULL").groupBy("date").agg(F.count("*").alias("rows"))
-                 .select("date", F.sum("rows").over(Window.orderBy("date")).alias("rows")))
+def rows_behind(t: Tables, dates: list[dt.date]) -> DataFrame:
+    """product_id, date and rows: how many history rows of each product are dated up to each of ``dates``.
+
+    Rows are counted per product and day before they meet, so a product's partition has a row for
+    each of its days and for each of ``dates``."""
+    days = reduce(DataFrame.union, [t.read(spec.name, ("engagement_rate",) if spec is SOCIAL else ()).select("product_id", "date") for spec in HISTORY_TABLES])
+    daily = days.where("date IS NOT NULL").groupBy("product_id", "date").agg(F.count("*").alias("n"))
+    asked = F.explode(F.array(*[F.lit(d) for d in dates]).cast("array<date>")).alias("date")
+    wanted = daily.select("product_id").distinct().select("product_id", asked, F.lit(None).cast("long").alias("n"))
+    up_to = Window.partitionBy("product_id").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (daily.union(wanted).select("product_id", "date", "n", F.sum("n").over(up_to).alias("rows"))
+            .where("n IS NULL AND rows > 0").drop("n"))
+
+
+def refresh_products(t: Tables, features: str, stale: DataFrame) -> None:
+    """Build the published rows of ``stale`` (product_id and date) again, and no others."""
+    first, last = stale.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return
+    built = backfill.product_features_daily(t.of_products(stale), first, last, days=stale.select("date").distinct())
+    # A product that no longer has a row on a date is published as removed from it.
+    rows = stale.select("product_id", "date").join(built.withColumn("built", F.lit(True)), ["product_id", "date"], "left")
+    published.publish(rows.select(*FEATURE_NAMES, F.col("built").isNull().alias(published.REMOVED)), features, "products")
 
 
 def feature_refresh(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
     """Keep the published feature snapshots current as history rows arrive.
 
-    New files of all nine feeds are landed exactly once. Every date published before that has more
-    rows behind it now than when it was published is built again, and the snapshot at the latest
-    search date is published. The row counts are recorded after the features, so a job stopped in
-    between builds those dates again. Returns the latest snapshot."""
-    from ..jobs.publish import publish
+    New files of all nine feeds are landed exactly once. A product that has more rows behind a published
+    date now than when it was published is built again for that date; then the snapshot at the latest search
+    date is published if it is new. The row counts are recorded after the features, so a job stopped in between
+    builds those products again. Returns the current snapshot."""
     t = Tables(spark, land_raw(spark, landing_dir, out_dir))
-    features, record = os.path.join(out_dir, "features"), os.path.join(out_dir, "published_dates")
+    features, record = os.path.join(out_dir, "features"), os.path.join(out_dir, "published_products")
     cutoff = resolve_cutoff(t.search)
-    rows = _rows_up_to_each_date(t).checkpoint()
-
-    def recorded(dates: DataFrame) -> None:
-        sinks.merge_latest(spark, record, dates, ["date"], partition_by=())
-
-    published = sinks.read_merged(spark, record, rows.schema, ["date"]).withColumnRenamed("rows", "rows_then")
-    late = rows.join(published, "date").where((F.col("rows") > F.col("rows_then")) & (F.col("date") < F.lit(cutoff))).select("date", "rows").checkpoint()
-    first, last = late.agg(F.min("date"), F.max("date")).first()
-    if first is not None:
-        sinks.replace_partitions(backfill.product_features_daily(t, first, last, days=late), os.path.join(features, "history"))
-        recorded(late)
-    path, _ = publish(snapshot.product_features(t, cutoff), features, history_mode="replace")
-    recorded(rows.where(F.col("date") == F.lit(cutoff)))
-    return spark.read.parquet(path)
+    known = sorted({dt.date.fromisoformat(d) for p in published.publications(spark, features) for d in p.dates})
+    rows = rows_behind(t, sorted({*known, cutoff})).checkpoint()
+    keys = ["product_id", "date"]
+    then = sinks.read_merged(spark, record, rows.schema, keys).withColumnRenamed("rows", "rows_then")
+    stale = (rows.where(F.col("date").isin(known)) if known else rows.limit(0)).join(then, keys, "left").where("rows_then IS NULL OR rows > rows_then").drop("rows_then").checkpoint()
+    refresh_products(t, features, stale)
+    if cutoff not in known:
+        published.publish(snapshot.product_features(t, cutoff), features)
+        stale = stale.union(rows.where(F.col("date") == F.lit(cutoff)).select(*stale.columns))
+    sinks.merge_latest(spark, record, stale, keys)
+    return published.read_current(spark, features, FEATURE_SCHEMA)

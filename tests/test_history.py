@@ -44,7 +44,6 @@ def test_backfill_over_chosen_days(spark, sf0001):
 def test_publish_rerun_replaces_only_its_date(spark, sf0001, tmp_path):
     out = str(tmp_path)
     t = Tables(spark, sf0001)
-    # The returned rows are the current snapshot, which the next publish replaces: count now.
     first = publish.publish_feature_snapshot(spark, sf0001, cutoff="2024-12-30", out_dir=out).count()
     publish.publish_feature_snapshot(spark, sf0001, cutoff="2024-12-31", out_dir=out)
     again = publish.publish_feature_snapshot(spark, sf0001, cutoff="2024-12-31", out_dir=out).count()
