@@ -16,6 +16,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import as_date_col, in_window, ratio
 
@@ -144,7 +145,7 @@ def rolling_sums(daily: DataFrame, keys: Sequence[str], value: str, windows: Seq
     return trailing_aggregates(daily, keys, start, end, aggs, date_col)
 
 
-_AGGS = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
+_SLIDING = {"sum": F.sum, "min": F.min, "max": F.max, "list": F.collect_list}
 
 
 def trailing_aggregates(daily: DataFrame, keys: Sequence[str], start, end, aggs: Sequence[tuple],
@@ -153,31 +154,66 @@ def trailing_aggregates(daily: DataFrame, keys: Sequence[str], start, end, aggs:
     which the key has a row within the longest window ending D.
 
     ``daily`` holds at most one row per key and date. ``aggs`` lists ``(name, fn, column, days)``
-    with ``fn`` one of sum, min, max, count: ``fn(column)`` over the key's rows dated in the
-    ``days`` days ending D (NULL over no rows, except count).
+    with ``fn`` one of sum, count, min, max, list: ``fn(column)`` over the key's rows dated in the
+    ``days`` days ending D (over no rows: NULL, 0 for count, an empty array for list).
 
     Each key's rows are partitioned once. Every row then stands for the days from its date to
-    the day before the key's next row (at most the longest window), carrying its values only on
-    its own date, so each calendar day appears exactly once; one range-framed window pass in the
-    same partitioning computes every aggregate. No separate calendar is built or joined; a
-    sliding frame is summed anew for every row, so work grows with days times window length.
+    the day before the key's next row, carrying its values only on its own date, so each calendar
+    day appears exactly once and no calendar is built or joined. Counts and sums of whole numbers
+    come from one running total per column: a window holds the total of its last day less the total of
+    the day before its first, however long it is. Other aggregates, sums of fractions among them (their
+    running totals would not be exact), go over each day's own frame in the same partitioning.
     Output: keys, ``date_col`` (the day D) and one column per aggregate.
     """
     longest = max(a[3] for a in aggs)
     start_c, end_c = as_date_col(start), as_date_col(end)
-    payload = sorted({a[2] for a in aggs})
+    whole = {c for _, fn, c, _ in aggs if fn == "count" or fn == "sum" and isinstance(daily.schema[c].dataType, T.IntegralType)}
+    framed = {c for _, fn, c, _ in aggs if fn in ("min", "max", "list") or fn == "sum" and c not in whole}
     rows = (daily.where((F.col(date_col) <= end_c) & (F.col(date_col) >= F.date_sub(start_c, longest - 1)))
-                 .select(*keys, F.col(date_col).alias("_obs"), *payload))
+                 .select(*keys, F.col(date_col).alias("_obs"), *sorted(whole | framed)))
     by_key = Window.partitionBy(*keys).orderBy("_obs")
-    upto = F.least(F.date_sub(F.lead("_obs").over(by_key), 1), F.date_add(F.col("_obs"), longest - 1), end_c)
-    spread = (rows.withColumn("_upto", F.coalesce(upto, F.least(F.date_add(F.col("_obs"), longest - 1), end_c)))
-                  .withColumn("_d", F.explode(F.sequence(F.col("_obs"), F.col("_upto")))))
-    own = F.col("_d") == F.col("_obs")
-    carried = spread.select(*keys, "_d", *[F.when(own, F.col(c)).alias(c) for c in payload])
-    day = F.unix_date(F.col("_d"))
-    frames = {n: Window.partitionBy(*keys).orderBy(day).rangeBetween(-(n - 1), 0) for n in {a[3] for a in aggs}}
-    out = carried.select(*keys, "_d", *[_AGGS[fn](F.col(c)).over(frames[n]).alias(name) for name, fn, c, n in aggs])
-    return out.where(F.col("_d") >= start_c).select(*keys, F.col("_d").alias(date_col), *[a[0] for a in aggs])
+    upto = F.coalesce(F.date_sub(F.lead("_obs").over(by_key), 1), F.least(F.date_add("_obs", longest - 1), end_c))
+    day, own = F.unix_date("_d"), F.col("_d") == F.col("_obs")
+    spread = rows.select("*", upto.alias("_upto")).select("*", F.explode(F.sequence("_obs", "_upto")).alias("_d"))
+    in_order = Window.partitionBy(*keys).orderBy(day)
+    running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = {c for _, fn, c, _ in aggs if fn == "sum" and c in whole}
+    totals = [F.count(F.when(own, F.col(c))).over(running).alias(f"_n_{c}") for c in sorted(whole)]
+    totals += [F.coalesce(F.sum(F.when(own, F.col(c))).over(running), F.lit(0)).alias(f"_s_{c}") for c in sorted(summed)]
+    carried = spread.select(*keys, "_d", "_obs", *[F.when(own, F.col(c)).alias(c) for c in sorted(framed)], *totals)
+
+    def within(total: str, days: int) -> Column:
+        before = F.max(total).over(in_order.rangeBetween(-days, -days))  # that one day's total, if there is such a day
+        return F.col(total) - F.coalesce(before, F.lit(0))
+
+    def aggregate(fn: str, c: str, days: int) -> Column:
+        if fn == "count":
+            return within(f"_n_{c}", days)
+        if fn == "sum" and c in whole:
+            return F.when(within(f"_n_{c}", days) > 0, within(f"_s_{c}", days))
+        return _SLIDING[fn](F.col(c)).over(in_order.rangeBetween(-(days - 1), 0))
+    out = carried.select(*keys, "_d", "_obs", *[aggregate(fn, c, n).alias(name) for name, fn, c, n in aggs])
+    return (out.where((F.col("_d") >= start_c) & (F.datediff("_d", "_obs") < longest))
+               .select(*keys, F.col("_d").alias(date_col), *[a[0] for a in aggs]))
+
+
+def peak_to_median_of(values: Column) -> Column:
+    """Largest value over the median (middle pair averaged) of an array; NULL for an empty one or a median of 0."""
+    ordered, n = F.array_sort(values), F.size(values)
+    middle = F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))
+    return ratio(F.array_max(values), middle / 2)
+
+
+def half_life_of(days: Column, total: Column, date: str, value: str) -> Column:
+    """``half_life`` of one window, given as an array of structs in date order and the total of their values: days
+    from the first date to the crossing day. NULL when the total is not positive."""
+    start = F.struct(F.lit(0).cast("long").alias("after"), F.lit(None).cast("date").alias("crossing"))
+
+    def back(state: Column, d: Column) -> Column:
+        after = state["after"] + d[value]
+        return F.struct(after.alias("after"), F.coalesce(state["crossing"], F.when(after * 2 >= total, d[date])).alias("crossing"))
+    crossing = F.aggregate(F.reverse(days), start, back)["crossing"]
+    return F.when(total > 0, F.datediff(crossing, F.get(days, F.lit(0))[date]).cast("double"))
 
 
 def explode_to_cutoffs(df: DataFrame, first: Column, last: Column, start, end, name: str = "cutoff",

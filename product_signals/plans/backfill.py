@@ -4,13 +4,11 @@ Building one snapshot per day would rescan every table once per day. Instead eac
 reduced once to one row per product and day, and every feature is computed for all cutoffs D
 at once:
 
-* trailing sums, counts, means and first/last rows use range-framed windows over each product's
-  calendar (``series.trailing_aggregates``);
+* trailing sums, counts and means, first and last rows, medians and half-lives are windows over each
+  product's calendar, whole-number sums from running totals (``series.trailing_aggregates``);
 * newest-row state (costs, fees, click costs, readiness, competition) is carried forward day by
   day (``asof.latest_row_each_day``);
-* statistics that need the whole window (medians, suffix sums for the half-life, monthly
-  buckets) copy each daily row to the cutoffs whose window contains it, bounded by the number of
-  cutoffs in the range.
+* monthly buckets copy each month to the cutoffs whose year contains it.
 
 A row for product p on day D uses only rows dated on or before D, and equals the single-cutoff
 snapshot at D. Every intermediate is keyed by product, so a product with many raw rows is
@@ -131,23 +129,18 @@ def social_daily(social_rows: DataFrame, start, end, params: FeatureParams = DEF
     rate = F.col("engagement_rate") if has_engagement else F.lit(None).cast("double")
     daily = social_rows.groupBy(*PD).agg(F.sum(social.mentions()).alias("v"), F.sum(rate).alias("rs"),
                                          F.count(rate).alias("rn"))
-    aggs = []
+    daily = daily.withColumn("_day", F.struct("date", "v"))
+    aggs = [("_days", "list", "_day", params.burst_window), ("_total", "sum", "v", params.burst_window)]
     for n in params.short_windows:
         aggs += [(f"social_sum_{n}d", "sum", "v", n), (f"_rs{n}", "sum", "rs", n), (f"_rn{n}", "sum", "rn", n)]
-    rolled = series.trailing_aggregates(daily, KEY, start, end, aggs)
+    rolled = _only(series.trailing_aggregates(daily, KEY, start, end, aggs), days, "date")
     sums = rolled.select(
         *PD, *[F.col(f"social_sum_{n}d").cast("bigint").alias(f"social_sum_{n}d") for n in params.short_windows],
-        *[ratio(F.col(f"_rs{n}"), F.col(f"_rn{n}")).alias(f"social_engagement_avg_{n}d") for n in params.short_windows])
-    sums = sums.select(*PD, *[f"social_sum_{n}d" for n in params.short_windows], social.social_accel(),
-                       *[f"social_engagement_avg_{n}d" for n in params.short_windows],
-                       *social.engagement_ratio_columns())
-    bw = params.burst_window
-    copies = series.explode_to_cutoffs(daily.select(*PD, "v"), F.col("date"), F.date_add(F.col("date"), bw - 1),
-                                       start, end, days=days)
-    burst = copies.groupBy(*KEY, "cutoff").agg(series.peak_to_median(F.col("v")).alias("social_burstiness_90d"))
-    hl = series.half_life(copies, [*KEY, "cutoff"], "v", origin="first", name="social_half_life_90d")
-    shape = burst.join(hl, [*KEY, "cutoff"], "left").withColumnRenamed("cutoff", "date")
-    return sums.join(shape, PD, "full")
+        *[ratio(F.col(f"_rs{n}"), F.col(f"_rn{n}")).alias(f"social_engagement_avg_{n}d") for n in params.short_windows],
+        series.peak_to_median_of(F.col("_days.v")).alias("social_burstiness_90d"), series.half_life_of(F.col("_days"), F.col("_total"), "date", "v").alias("social_half_life_90d"))
+    return sums.select(*PD, *[f"social_sum_{n}d" for n in params.short_windows], social.social_accel(),
+                       *[f"social_engagement_avg_{n}d" for n in params.short_windows], *social.engagement_ratio_columns(),
+                       "social_burstiness_90d", "social_half_life_90d")
 
 
 def economics_daily(t: Tables, start, end, params: FeatureParams = DEFAULT_FEATURES) -> DataFrame:
@@ -205,6 +198,6 @@ def product_features_daily(t: Tables, start, end, params: FeatureParams = DEFAUL
     checks, comp = listing_daily(t, start, end, readiness, params)
     feats = _only(spine, days, "date")
     for group in (season, rev, soc, econ, deltas, checks, comp):
-        feats = feats.join(group, PD, "left")
+        feats = feats.join(_only(group, days, "date"), PD, "left")
     feats = feats.withColumn("p70_within_mos", F.coalesce(F.col("p70_within_mos"), F.lit(False)))
     return finalize(feats, F.col("date"))
