@@ -82,6 +82,12 @@ def _setup(spark, base_dir, cutoff):
     return t, c, _training(t, c), _current(t, c)
 
 
+def profit_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every labelled product and date with its features as they stood on that date."""
+    t = Tables(spark, base_dir)
+    return models.training_rows(t, models.profit_labels(t).distinct())
+
+
 def profit_positive_classifier(spark: SparkSession, base_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:
     """Probability that each product's next-30-day profit is positive, scored at the cutoff."""
     t, c, train, current = _setup(spark, base_dir, cutoff)

@@ -97,6 +97,15 @@ def labelled_snapshots(t: Tables, labels: DataFrame, label_col: str | None, last
     return with_label_history(rows, history.where(F.col("date") <= F.lit(last_label_date)))
 
 
+def training_rows(t: Tables, labels: DataFrame, params: FeatureParams = DEFAULT_FEATURES) -> DataFrame:
+    """Snapshot columns and both outcomes of every label with a date, an outcome and a snapshot row on that date."""
+    usable = labels.where(F.col("date").isNotNull() & (F.col(LABELS[0]).isNotNull() | F.col(LABELS[1]).isNotNull()))
+    first, last = usable.agg(F.min("date"), F.max("date")).first()
+    first, last = first or dt.date.min, last or dt.date.min  # without labels the set is empty
+    daily = backfill.product_features_daily(t, first, last, params, days=usable.select("date").distinct())
+    return daily.join(usable.select("product_id", "date", *LABELS), ["product_id", "date"]).select(*FEATURE_NAMES, "net_profit_30d", "profit_positive_30d")
+
+
 def _stages(estimator) -> Pipeline:
     # Columns that are NULL on every training row impute to 0 after standardising.
     return Pipeline(stages=[
