@@ -18,6 +18,7 @@ count as often as they stand there; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,8 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from product_signals.session import new_work_dir
-
 from . import text_parts
 
 LEAST = 100  # occurrences of a phrase
@@ -151,10 +150,11 @@ def _survivors(docs: DataFrame, lengths: tuple[int, ...], least: int, seen: Broa
         def dealt() -> pa.RecordBatch:
             bounds = np.searchsorted(keys, np.array([(i << 64) // partitions for i in range(partitions)], np.uint64)).tolist() + [len(keys)]
             some = [(i, a, b) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
-            return pa.RecordBatch.from_pydict({
-                "part": pa.array([i for i, _, _ in some], pa.int32()), "mass": pa.array([int(counts[a:b].sum()) for _, a, b in some], pa.int64()),
-                "keys": pa.array([keys[a:b].tobytes() for _, a, b in some], pa.binary()),
-                "counts": pa.array([counts[a:b].tobytes() for _, a, b in some], pa.binary())})
+            parts, nothing = [i for i, _, _ in some], [None] * len(some)
+            return pa.RecordBatch.from_pydict({  # the masses, then the summaries
+                "part": pa.array(parts * 2, pa.int32()), "mass": pa.array([int(counts[a:b].sum()) for _, a, b in some] + nothing, pa.int64()),
+                "keys": pa.array(nothing + [keys[a:b].tobytes() for _, a, b in some], pa.binary()),
+                "counts": pa.array(nothing + [counts[a:b].tobytes() for _, a, b in some], pa.binary())})
         new, n_new = [], 0
         for words in _words(batches):
             new += [h for n, _, h in phrases(words, max(lengths), seen.value if seen else None, min(lengths) - 1) if n in lengths]
@@ -169,22 +169,24 @@ def _survivors(docs: DataFrame, lengths: tuple[int, ...], least: int, seen: Broa
         yield dealt()
 
     def merge(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, summary = None, Summary(0)
+        part, mass, summary = None, 0, None
         for batch in batches:
             for row in batch.itertuples():
                 if row.part != part:
-                    yield pd.DataFrame({"hash": summary.can_reach(least).view(np.int64)})
-                    part, summary = row.part, Summary(row.total // least + 1)
+                    if summary is not None:
+                        yield pd.DataFrame({"hash": summary.can_reach(least).view(np.int64)})
+                    part, mass, summary = row.part, 0, None
+                if row.keys is None:
+                    mass += int(row.mass)
+                    continue
+                summary = summary or Summary(mass // least + 1)
                 summary.merge(np.frombuffer(row.keys, np.uint64), np.frombuffer(row.counts, np.int64))
-        yield pd.DataFrame({"hash": summary.can_reach(least).view(np.int64)})
+        if summary is not None:
+            yield pd.DataFrame({"hash": summary.can_reach(least).view(np.int64)})
 
-    spark = docs.sparkSession
-    path = new_work_dir(spark, "phrases")
-    docs.mapInArrow(summarise, "part int, mass long, keys binary, counts binary").write.parquet(path)
-    summaries = spark.read.parquet(path)
-    mass = summaries.groupBy("part").agg(F.sum("mass").alias("total"))  # a row for each hash partition
-    return (summaries.join(F.broadcast(mass), "part").repartition(partitions, "part").sortWithinPartitions("part")
-            .mapInPandas(merge, "hash long"))
+    # A partition's whole mass is read before its first summary, as it decides how many counters are needed.
+    return (docs.mapInArrow(summarise, "part int, mass long, keys binary, counts binary")
+            .repartition(partitions, "part").sortWithinPartitions("part", F.col("keys").isNotNull()).mapInPandas(merge, "hash long"))
 
 
 def _bitmap(hashes: DataFrame, bits: int) -> np.ndarray:
@@ -213,20 +215,47 @@ def count_phrases(docs: DataFrame, *, text: str = "text", language: str = "lang"
             sent = spark.sparkContext.broadcast(bitmap)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts of the known phrases, a row for each hash partition."""
+        totals: Counter[tuple[str, str]] = Counter()
+
+        def dealt() -> pa.RecordBatch:
+            parts: dict[int, list[tuple[str, str, int]]] = {}
+            for (lang, phrase), n in totals.items():
+                parts.setdefault(xxhash.xxh3_64_intdigest(f"{lang} {phrase}") % partitions, []).append((lang, phrase, n))
+            columns = [list(zip(*rows)) for rows in parts.values()]
+            return pa.RecordBatch.from_pydict({
+                "part": pa.array(list(parts), pa.int32()), "langs": pa.array([c[0] for c in columns], pa.list_(pa.string())),
+                "phrases": pa.array([c[1] for c in columns], pa.list_(pa.string())), "counts": pa.array([c[2] for c in columns], pa.list_(pa.int64()))})
         for words in _words(batches):
-            found, sizes, counts = [""], [np.zeros(1, np.int32)], [np.array([len(words.number)])]
+            totals[words.language, ""] += len(words.number)
             same = np.zeros(len(words.number), np.int64)  # equal for equal phrases that begin at two places
             for length, at, _ in phrases(words, longest, sent.value, longest):
                 made = same[at] * len(words.known) + words.number[at + length - 1]
                 _, first, same[at], n = np.unique(made, return_index=True, return_inverse=True, return_counts=True)
                 numbers = words.number[at[first][:, None] + np.arange(length)].tolist()
-                found += [" ".join([words.known[i] for i in phrase]) for phrase in numbers]
-                sizes.append(np.full(len(n), length, np.int32))
-                counts.append(n)
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([words.language] * len(found), pa.string()), "phrase": pa.array(found, pa.string()),
-                                              "words": pa.array(np.concatenate(sizes)), "n": pa.array(np.concatenate(counts), pa.int64())})
-    return (docs.mapInArrow(count, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-            .where((F.col("words") == 0) | (F.col("n") >= least)))
+                for phrase, k in zip(numbers, n.tolist()):
+                    totals[words.language, " ".join([words.known[i] for i in phrase])] += k
+            if len(totals) > held // 5:
+                yield dealt()
+                totals.clear()
+        yield dealt()
+
+    def add(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, totals = None, Counter()
+
+        def frequent() -> pd.DataFrame:
+            rows = [(lang, phrase, phrase.count(" ") + 1 if phrase else 0, n) for (lang, phrase), n in totals.items() if n >= least or not phrase]
+            return pd.DataFrame(rows, columns=["lang", "phrase", "words", "n"])
+        for batch in batches:
+            for row in batch.itertuples():
+                if row.part != part:
+                    yield frequent()
+                    part, totals = row.part, Counter()
+                for lang, phrase, n in zip(row.langs, row.phrases, row.counts.tolist()):
+                    totals[lang, phrase] += n
+        yield frequent()
+    return (docs.mapInArrow(count, "part int, langs array<string>, phrases array<string>, counts array<long>")
+            .repartition(partitions, "part").sortWithinPartitions("part").mapInPandas(add, "lang string, phrase string, words int, n long"))
 
 
 def scored(counts: DataFrame) -> DataFrame:
