@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from . import text_parts
+from .near_duplicates import _shuffle_files_removed_after_use
 
 LEAST = 100  # occurrences of a phrase
 LONGEST = 5  # words
@@ -209,10 +210,11 @@ def count_phrases(docs: DataFrame, *, text: str = "text", language: str = "lang"
     docs = docs.select(F.coalesce(F.col(language), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bitmap, sent = np.zeros(bits // 8, np.uint8), None
-    for lengths in ((1,), (2,), tuple(range(3, longest + 1))):
-        if lengths and lengths[0] <= longest:
-            bitmap |= _bitmap(_survivors(docs, lengths, least, sent, partitions, held), bits)
-            sent = spark.sparkContext.broadcast(bitmap)
+    with _shuffle_files_removed_after_use(spark):  # a bitmap is all that stays of a length
+        for lengths in ((1,), (2,), tuple(range(3, longest + 1))):
+            if lengths and lengths[0] <= longest:
+                bitmap |= _bitmap(_survivors(docs, lengths, least, sent, partitions, held), bits)
+                sent = spark.sparkContext.broadcast(bitmap)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Counts of the known phrases, a row for each hash partition."""
