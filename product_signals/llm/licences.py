@@ -1,20 +1,23 @@
 """Licence notices in documents, by Dice similarity of word bigrams.
 
-A document is compared in three sizes: line by line, paragraph by paragraph, and whole. Texts are
-normalised to lower-case words. Two texts with a and b bigrams can only reach a similarity s when
-the smaller count is at least s / (2 - s) of the larger, so each passage meets just the templates
-within these bounds, and a passage longer than any of them is passed over once its words are counted.
+Texts are normalised to lower-case words. Lines, paragraphs and the whole text are compared as
+they are: two texts with a and b bigrams can only reach a similarity s when the smaller count is
+at least s / (2 - s) of the larger, so each passage meets just the templates within these bounds.
+A notice with other words beside it is found by windows of each template's size. A window that is
+similar enough lacks only so many of the template's bigrams, so it holds at least one of the
+rarest few; windows are compared only around those.
+
+Of passages that overlap, the most similar counts, then the longest, then the template listed first.
 
 Defined cases: NULL and empty texts have no notice; a passage of one word has no bigram and
-matches nothing; of several templates the most similar names the passage, ties going to the one
-listed first; repeated rows are scanned alike; an empty table gives an empty result.
+matches nothing; repeated rows are scanned alike; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import bisect
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -38,7 +41,7 @@ def bigrams(w: list[bytes]) -> Counter:
 
 
 class LicenceIndex:
-    """Templates in order of size."""
+    """Templates in order of size, and the rare bigrams by which their windows are found."""
 
     def __init__(self, templates: Iterable[tuple[str, str]], least: float = SIMILARITY):
         self.least, self.bound = least, least / (2 - least)
@@ -46,39 +49,89 @@ class LicenceIndex:
         self.templates = sorted(sized, key=lambda t: t[:2])
         self.sizes = [t[0] for t in self.templates]
         self.longest = max(self.sizes, default=0) / self.bound
-
-    def best(self, w: list[bytes]) -> tuple[str, float] | None:
-        """The most similar template of a passage and its similarity, if that is high enough."""
+        self.marks: dict[tuple[bytes, bytes], list[int]] = defaultdict(list)
+        shared = Counter(b for *_, grams in sized for b in grams)
+        for at, (size, _, _, grams) in enumerate(self.templates):
+            may_lack = int((1 - least) * size + 1e-9)
+            # Bigrams of few templates and of long words are rare in other texts, too.
+            for b in sorted(grams, key=lambda b: (-len(b[0] + b[1]), shared[b], b)):
+                self.marks[b].append(at)
+                may_lack -= grams[b]
+                if may_lack < 0:
+                    break
+
+    def best(self, w: list[bytes]) -> tuple[float, int, str] | None:
+        """Similarity, place and licence of the template most similar to a whole passage, if that is high enough."""
         n = len(w) - 1
         low, high = bisect.bisect_left(self.sizes, n * self.bound), bisect.bisect_right(self.sizes, n / self.bound)
         if n < 1 or low == high:
             return None
         own = bigrams(w)
-        scored = [(2 * sum(min(c, own[b]) for b, c in grams.items() if b in own) / (n + size), -place, name)
-                  for size, place, name, grams in self.templates[low:high]]
-        score, _, name = max(scored)
-        return (name, score) if score >= self.least else None
+        score, place, name = max((2 * sum(min(c, own[b]) for b, c in grams.items() if b in own) / (n + size), -place, name)
+                                 for size, place, name, grams in self.templates[low:high])
+        return (score, -place, name) if score >= self.least else None
+
+    def windows(self, w: list[bytes]) -> Iterator[tuple[float, int, str, int, int]]:
+        """Similarity, place, licence, first word and end of each window of a template's size that is similar to it."""
+        if self.marks.keys().isdisjoint(zip(w, w[1:])):
+            return
+        pairs = list(zip(w, w[1:]))
+        starts: dict[int, list[tuple[int, int]]] = defaultdict(list)  # by template: ranges of starts, end exclusive
+        for i, pair in enumerate(pairs):
+            for at in self.marks.get(pair, ()):
+                size = self.templates[at][0]
+                first, end = max(0, i - size + 1), min(i, len(pairs) - size) + 1
+                ranges = starts[at]
+                if ranges and first <= ranges[-1][1]:
+                    ranges[-1] = (ranges[-1][0], max(end, ranges[-1][1]))
+                elif first < end:
+                    ranges.append((first, end))
+        for at, ranges in starts.items():
+            size, place, name, grams = self.templates[at]
+            for first, end in ranges:
+                held = Counter(p for p in pairs[first:first + size] if p in grams)
+                common = sum(min(c, grams[p]) for p, c in held.items())
+                for start in range(first, end):
+                    if start > first:
+                        old, new = pairs[start - 1], pairs[start + size - 1]
+                        if old in grams:
+                            common -= held[old] <= grams[old]
+                            held[old] -= 1
+                        if new in grams:
+                            held[new] += 1
+                            common += held[new] <= grams[new]
+                    if common / size >= self.least:
+                        yield common / size, place, name, start, start + size + 1
 
     def scan(self, text: str | None) -> dict[str, float]:
         """The licences named in a text, with the similarity of the clearest passage."""
-        found: dict[str, float] = {}
-
-        def look(w: list[bytes]) -> None:
-            if len(w) - 1 <= self.longest and (hit := self.best(w)):
-                found[hit[0]] = max(hit[1], found.get(hit[0], 0.0))
+        hits: list[tuple[float, int, str, int, int]] = []
         whole: list[bytes] = []
+
+        def look(first: int) -> None:
+            if len(whole) - first - 1 <= self.longest and (hit := self.best(whole[first:])):
+                hits.append((*hit, first, len(whole)))
         n_paragraphs = 0
         for paragraph in re.split(r"\n[^\S\n]*\n", text or ""):
-            lines = [w for line in paragraph.split("\n") if (w := words(line))]
-            for w in lines:
-                look(w)
-            joined = [x for w in lines for x in w]
-            if len(lines) > 1:
-                look(joined)
-            n_paragraphs += bool(lines)
-            whole += joined
+            first, n_lines = len(whole), 0
+            for line in paragraph.split("\n"):
+                if w := words(line):
+                    n_lines += 1
+                    whole += w
+                    look(len(whole) - len(w))
+            if n_lines > 1:
+                look(first)
+            n_paragraphs += n_lines > 0
         if n_paragraphs > 1:
-            look(whole)
+            look(0)
+        hits += self.windows(whole)
+        found: dict[str, float] = {}
+        taken: list[tuple[int, int]] = []  # spans apart from each other, in order
+        for score, _, name, first, end in sorted(hits, key=lambda h: (-h[0], h[3] - h[4], h[1], h[3])):
+            at = bisect.bisect_left(taken, (first, end))
+            if (at == 0 or taken[at - 1][1] <= first) and (at == len(taken) or taken[at][0] >= end):
+                taken.insert(at, (first, end))
+                found.setdefault(name, score)
         return found
 
 
