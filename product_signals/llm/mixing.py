@@ -2,8 +2,11 @@
 
 A mix is made of equal-token blocks, small enough that the source with the smallest target still
 fills several. Blocks go to the sources by Sainte-Lague apportionment over the whole mix: the next
-block goes to the source with the highest quotient ``target / (2 * blocks so far + 1)``. A source's documents are put in a seeded random order and laid end to end; its quota is
-taken from the front, starting over when the source is used up. All of it is built-in functions.
+block goes to the source with the highest quotient ``target / (2 * blocks so far + 1)``. The mix is
+dealt to shards in that order, so every shard has its own whole-number quotas, and the first shards
+together are always a mix to the same targets. A source's documents are put in a seeded random order
+and laid end to end; its quotas are taken from the front, shard after shard, starting over when the
+source is used up. All of it is built-in functions.
 
 Defined cases: a NULL or blank text has no tokens and is never taken; documents without a source
 form a source of their own that comes last; an empty table gives an empty result.
@@ -20,6 +23,7 @@ SHARE = 1.5
 MAX_REPEATS = 2
 BLOCKS = 8192  # of a mix, at least
 BLOCKS_OF_SMALLEST = 16  # that the smallest target is worth, at least
+SHARDS = 24
 SEED = 20_240_601
 TOKEN = r"[^\x20\x09-\x0D]+"  # a run without white space
 
@@ -57,13 +61,14 @@ def blocks_of_mix(least: int = BLOCKS) -> Column:
     return F.greatest(F.lit(least).cast("long"), F.ceil(BLOCKS_OF_SMALLEST * F.sum("target").over(everyone) / smallest))
 
 
-def block_quotas(targets: DataFrame, blocks: int | Column = BLOCKS) -> DataFrame:
+def block_quotas(targets: DataFrame, blocks: int | Column = BLOCKS, within: tuple[str, ...] = ()) -> DataFrame:
     """``targets`` with ``blocks`` and ``quota``, the blocks that each source fills (they add up to ``blocks``).
+    Rows that agree in the columns ``within`` are one apportionment.
 
     With n sources, all seats with a quotient above total / (blocks - n / 2) win and none below
     total / (blocks + n / 2) does. Only the seats between are ranked, a few for each source.
     """
-    everyone = Window.partitionBy()
+    everyone = Window.partitionBy(*within)
     targets = targets.withColumn("blocks", blocks if isinstance(blocks, Column) else F.lit(blocks).cast("long"))
     share, half = F.col("target") / F.col("total"), F.col("sources") / 2
     bounds = (targets.where("target > 0").withColumn("total", F.sum("target").over(everyone)).withColumn("sources", F.count("*").over(everyone))
@@ -72,18 +77,32 @@ def block_quotas(targets: DataFrame, blocks: int | Column = BLOCKS) -> DataFrame
               .withColumn("open", F.col("blocks") - F.sum("sure").over(everyone)))
     seats = (bounds.withColumn("seat", F.explode(F.sequence(F.col("sure") + 1, F.col("possible"))))
              .withColumn("quotient", F.col("target") / (2 * F.col("seat") - 1)))
-    won = (seats.withColumn("place", F.row_number().over(Window.orderBy(F.desc("quotient"), "source_key", "seat")))
-           .groupBy("source_key").agg((F.first("sure") + F.count_if(F.col("place") <= F.col("open"))).alias("quota")))
-    return targets.join(won, "source_key", "left").fillna(0, ["quota"])
+    won = (seats.withColumn("place", F.row_number().over(everyone.orderBy(F.desc("quotient"), "source_key", "seat")))
+           .groupBy(*within, "source_key").agg((F.first("sure") + F.count_if(F.col("place") <= F.col("open"))).alias("quota")))
+    return targets.join(won, [*within, "source_key"], "left").fillna(0, ["quota"])
+
+
+def shard_quotas(targets: DataFrame, blocks: int | Column = BLOCKS, shards: int = SHARDS) -> DataFrame:
+    """One row per source with ``blocks`` of the mix, ``quota`` and ``filled``: the blocks that the source
+    has filled when the first, second, ... of ``shards`` equal shards is full. A shard's own quota is the step
+    from the one before; the steps add up to ``quota``."""
+    spread = (targets.withColumn("mix_blocks", blocks if isinstance(blocks, Column) else F.lit(blocks).cast("long"))
+              .withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards)))))
+    filled = F.array_sort(F.collect_list(F.struct("shard", "quota")))
+    return (block_quotas(spread, F.expr(f"mix_blocks * shard DIV {shards}"), ("shard",))
+            .groupBy("source_key").agg(*[F.first(c).alias(c) for c in targets.columns if c != "source_key"],
+                                       F.first("mix_blocks").alias("blocks"), filled["quota"].alias("filled"))
+            .withColumn("quota", F.element_at("filled", -1)))
 
 
 def mix_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text", source: str = "source",
                   weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS,
-                  blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
-    """One row per document: ``key``, source, size, source_size, target, quota and taken.
+                  blocks: int = BLOCKS, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
+    """One row per document: ``key``, source, size, source_size, target, quota, taken and parts.
 
-    ``taken`` counts the tokens that the mix takes from the document, repeats included. Only the
-    document at the end of a source's quota can be taken in part.
+    ``taken`` counts the tokens that the mix takes from the document, repeats included; ``parts`` says
+    how many of them each shard takes (shard from 0, taken). Only a document at the end of a source's
+    quota, in the mix or in a shard, can be taken in part.
     """
     # Sorts by code point with NULL last, and is never NULL itself.
     source_key: Column = F.when(F.col(source).isNull(), F.lit("2")).otherwise(F.concat(F.lit("1"), F.col(source).cast("string")))
@@ -93,21 +112,28 @@ def mix_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text", s
             .withColumn("bucket", F.pmod(F.shiftright("rank", 32), F.lit(_BUCKETS)).cast("int")).checkpoint())
 
     buckets = rows.groupBy("source_key", "bucket").agg(F.sum("size").alias("bucket_size")).checkpoint()
-    quotas = block_quotas(source_targets(buckets.groupBy("source_key").agg(F.sum("bucket_size").alias("source_size")),
-                                         weights, share, max_repeats), blocks_of_mix(blocks))
+    quotas = shard_quotas(source_targets(buckets.groupBy("source_key").agg(F.sum("bucket_size").alias("source_size")),
+                                         weights, share, max_repeats), blocks_of_mix(blocks), shards)
     block = F.sum("target").over(Window.partitionBy()) / F.col("blocks")  # tokens of one block
-    wanted = F.least(F.round(F.col("quota") * block).cast("long"), F.col("source_size") * max_repeats)
+    wanted = F.least(F.round(F.col("quota") * F.col("block")).cast("long"), F.col("source_size") * max_repeats)
+    ends = F.transform("filled", lambda n: F.least(F.round(n * F.col("block")).cast("long"), F.col("wanted")))  # of shards, in tokens
     before = Window.partitionBy("source_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (buckets.withColumn("bucket_start", F.coalesce(F.sum("bucket_size").over(before), F.lit(0)))
-              .join(quotas.withColumn("wanted", wanted), "source_key")
-              .drop("bucket_size"))
+              .join(quotas.withColumn("block", block).withColumn("wanted", wanted).withColumn("ends", ends), "source_key")
+              .drop("bucket_size", "filled"))
     in_bucket = Window.partitionBy("source_key", "bucket").orderBy("rank", "key", "size")
     start = F.col("bucket_start") + F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    rounds = F.expr("CASE WHEN source_size > 0 THEN wanted DIV source_size ELSE 0 END")
-    rest = F.col("wanted") - rounds * F.col("source_size")
+
+    def taken(end: Column) -> Column:
+        """Tokens of the document among the first ``end`` that are taken from its source."""
+        rounds = F.when(F.col("source_size") > 0, F.floor(end / F.col("source_size"))).otherwise(0).cast("long")
+        return rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), end - rounds * F.col("source_size") - F.col("start")))
+
+    parts = F.transform("ends", lambda end, i: F.struct(
+        i.alias("shard"), (taken(end) - F.when(i > 0, taken(F.get("ends", i - 1))).otherwise(0)).alias("taken")))
     return (rows.join(starts, ["source_key", "bucket"]).withColumn("start", start)
             .select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", "quota",
-                    (rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))).alias("taken")))
+                    taken(F.col("wanted")).alias("taken"), F.filter(parts, lambda p: p["taken"] > 0).alias("parts")))
 
 
 def take_mix(docs: DataFrame, *, key: str = "doc_id", **options) -> DataFrame:

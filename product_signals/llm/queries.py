@@ -77,7 +77,7 @@ def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weighted_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document goes into a mix with half as many tokens again as the corpus."""
-    return mixing.mix_documents(table(spark, base_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "quota")
+    return mixing.mix_documents(table(spark, base_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "quota", "parts")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

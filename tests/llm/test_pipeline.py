@@ -53,3 +53,10 @@ def test_repeated_ids_keep_one_row_of_each_class(spark, folder):
     rows = [(5, words(1)), (5, words(1)), (5, words(2)), (3, words(2) + " more"), (5, words(3)), (None, words(3)), (6, words(4)), (2, words(4))]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()
     assert sorted(map(tuple, kept)) == sorted([(5, words(1)), (3, words(2) + " more"), (5, words(3)), (2, words(4))])
+
+
+def test_benchmark_passages_go_by_row(spark, folder):
+    passage = words(5000, 20)
+    rows = [(5, f"{words(1)} {passage}"), (5, words(2)), (None, passage), (None, words(3)), (6, None), (7, ""), (5, words(2))]
+    kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[1], rows[3], rows[4], rows[5], rows[6]]))

@@ -64,7 +64,13 @@ def check_mix(rows, docs):
         s = docs[r["doc_id"]][1]
         assert (r["size"], r["source_size"]) == (size[r["doc_id"]], sources[s]) and 0 <= r["taken"] <= 2 * r["size"]
         assert r["target"] == pytest.approx(want[s])
+        assert sum(p["taken"] for p in r["parts"]) == r["taken"]
         taken[s] += r["taken"]
+    total, in_shard = sum(taken.values()), defaultdict(int)
+    for r in rows:
+        for p in r["parts"]:
+            in_shard[p["shard"]] += p["taken"]
+    assert all(abs(n - total / mixing.SHARDS) <= len(sources) + 0.002 * total for n in in_shard.values())
     for s in sources:
         assert abs(taken[s] - want[s]) <= 1 + 0.002 * sum(want.values()) / len(want)
 
@@ -75,7 +81,7 @@ def test_corpus_mix(spark, sf001, odd_dir):
         rows = queries.weighted_mix(spark, folder).collect()
         assert len(rows) == len(docs)
         check_mix(rows, docs)
-        assert {tuple(r) for r in rows} == {tuple(r) for r in queries.weighted_mix(spark, folder).collect()}
+        assert {str(r) for r in rows} == {str(r) for r in queries.weighted_mix(spark, folder).collect()}
 
 
 def test_small_mix(spark):
@@ -96,6 +102,18 @@ def test_quotas_follow_highest_quotients(spark):
     assert {r["source_key"]: r["quota"] for r in rows.collect()} == seats
 
 
+def test_quotas_of_shards(spark):
+    targets = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.0}
+    table = spark.createDataFrame([(k, 0, v) for k, v in targets.items()], "source_key string, source_size long, target double")
+    rows = {r["source_key"]: r for r in mixing.shard_quotas(table, 50, 4).collect()}
+    seats, ends = dict.fromkeys(targets, 0), [12, 25, 37, 50]
+    for n in range(1, 51):
+        seats[max(targets, key=lambda s: targets[s] / (2 * seats[s] + 1))] += 1
+        if n in ends:
+            assert {s: r["filled"][ends.index(n)] for s, r in rows.items()} == seats
+    assert {s: r["quota"] for s, r in rows.items()} == seats and {r["blocks"] for r in rows.values()} == {50}
+
+
 def test_many_small_sources_beside_a_large_one(spark):
     targets = {"hot": 100.0} | {f"s{i}": 1.0 for i in range(300)}
     rows = mixing.block_quotas(spark.createDataFrame([(k, 0, v) for k, v in targets.items()], "source_key string, source_size long, target double"), 100)
