@@ -3,6 +3,11 @@
 Toxic documents go, one document of each near-duplicate class stays, documents with benchmark
 passages go, the rest is mixed to the target weights of its sources, and the mix is cut into
 shards of equal bytes. Each stage reads what the one before has written.
+
+Defined cases, for every stage: NULL and empty texts are clean and, as they hold no words, neither
+near-duplicates nor toxic; the mix, which is counted in words, leaves them out. Rows are judged by
+their text, so a missing or repeated doc_id changes nothing for another row. Of repeated rows one
+stays. Columns beyond those of the documents are kept. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -38,9 +43,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of the benchmark."""
-    found = decontamination.benchmark_overlap(docs, queries.table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where(F.size("spans") > 0).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents without any passage of the benchmark; ids may be missing or repeat."""
+    docs = docs.withColumn("_text", F.sha2("text", 256))
+    found = decontamination.benchmark_overlap(docs, queries.table(spark, sf_dir, "benchmark"), key="_text")
+    return docs.join(found.where(F.size("spans") > 0).select("_text"), "_text", "left_anti").drop("_text")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
