@@ -6,7 +6,7 @@ shards of equal bytes. Each stage reads what the one before has written.
 
 Defined cases, for every stage: NULL and empty texts are clean and, as they hold no words, neither
 near-duplicates nor toxic; the mix, which is counted in words, leaves them out. Rows are judged by
-their text, so a missing or repeated doc_id changes nothing for another row. Of repeated rows one
+their text, so a missing or repeated doc_id changes nothing for another row. Of repeated rows with words one
 stays. Columns beyond those of the documents are kept. Empty tables give empty results.
 """
 
