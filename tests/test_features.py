@@ -223,3 +223,34 @@ def test_jobs_take_readiness_limits(spark, sf0001):
     lenient = features.readiness_checks(spark, sf0001, readiness=ReadinessParams(min_images=0, require_video=False, keyword_coverage_min=None))
     rows = lenient.select("readiness_video_ok", "readiness_coverage_ok", "readiness_pass").distinct().collect()
     assert [tuple(r) for r in rows] == [(True, None, None)]
+
+
+def test_social_sums_acceleration_and_engagement(spark):
+    s = frame(spark, "social_mention_history", [
+        {"product_id": P, "date": "03-01", "tiktok_mentions": 500, "engagement_rate": 0.9},  # a day before the windows
+        {"product_id": P, "date": "03-02", "tiktok_mentions": 10, "yt_mentions": 5, "reddit_mentions": 5, "engagement_rate": 0.02},
+        {"product_id": P, "date": "03-25", "tiktok_mentions": 14, "engagement_rate": 0.05},
+        {"product_id": P, "date": "03-30", "ig_mentions": 7},
+        {"product_id": P, "date": "03-31", "tiktok_mentions": 7, "engagement_rate": 0.08},
+        {"product_id": P, "date": "04-01", "tiktok_mentions": 999, "engagement_rate": 0.9}])
+    r = one(social.social_sums(s, C))
+    assert (r["social_sum_30d"], r["social_sum_7d"], r["social_sum_3d"]) == (48, 28, 14)
+    assert r["social_accel_7to3"] == approx(14 / 12)
+    r = one(social.engagement_means(s, C))
+    assert [r[f"social_engagement_avg_{n}d"] for n in (30, 7, 3)] == approx([0.05, 0.065, 0.08])
+    assert (r["social_engagement_pct_7_vs_30"], r["social_engagement_accel_7to3"]) == (approx(1.3), approx(1.230769))
+
+
+def test_average_selling_price_counts_every_marketplace(spark):
+    rows = [("03-24", 100.0, True), ("03-25", 10.0, True), ("03-25", 20.0, False), ("03-31", None, True), ("03-31", 33.0, None), ("04-01", 500.0, True)]
+    p = frame(spark, "marketplace_pricing", [{"product_id": P, "date": day, "price": price, "in_stock": stock} for day, price, stock in rows])
+    assert one(economics.average_selling_price(p, C))["asp_7d"] == approx(21.0)
+
+
+def test_latest_fees_and_competition(spark):
+    later = dt.datetime(2024, 4, 9, tzinfo=dt.timezone.utc)
+    fees = frame(spark, "fulfilment_fees", [{"product_id": P, "date": "01-05", "fba_fee": 3.0}, {"product_id": P, "date": "03-20", "fba_fee": 5.0, "loaded_at": later},
+                                            {"product_id": P, "date": "03-20", "fba_fee": 6.0}, {"product_id": P, "date": "04-02", "fba_fee": 9.0}])
+    assert one(economics.latest_fees(fees, C))["fba_fee"] == 5.0  # of two rows on one day, the one delivered last
+    stats = frame(spark, "keyword_competition_stats", [{"product_id": P, "date": day, "sov_top_competitors": v} for day, v in (("03-10", 0.9), ("03-30", 0.4), ("04-05", 0.1))])
+    assert one(listing.competition_share(stats, C))["sov_top_competitors"] == 0.4
