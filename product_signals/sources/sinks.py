@@ -41,8 +41,14 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str
 
 
 def _grouped(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rows of one partition value together, a large one in several tasks: few files for each value."""
-    return df.hint("rebalance", *partition_by) if partition_by else df
+    """Rows of one partition value together, a large one in several tasks: few files for each value.
+
+    The batches of a stream run without adaptive execution, which the rebalancing needs; there, a value's rows
+    go to one task. Otherwise every task would write a file for every value."""
+    if not partition_by:
+        return df
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return df.hint("rebalance", *partition_by) if adaptive else df.repartition(*partition_by)
 
 
 def stored_columns(spark: SparkSession, path: str) -> list[str]:

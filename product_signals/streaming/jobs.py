@@ -29,18 +29,22 @@ from ..sources.tables import MissingColumnError, Tables
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 4,
+BYTES_PER_BATCH = 512 * 1024 ** 2
+
+
+def read_feed(spark: SparkSession, landing_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH,
               allow_missing: tuple[str, ...] = ()) -> DataFrame:
     """A file stream of one feed with its declared schema, oldest files first.
 
     A declared column that the landed files lack is an error, unless ``allow_missing`` names it.
-    The columns are those of one landed file."""
+    The columns are those of one landed file. Batches are measured in bytes, so that many small files don't
+    make many batches: each batch costs a round of the state store and of the sink."""
     spec, path = TABLES[name], os.path.join(landing_dir, name)
     stored = sinks.stored_columns(spark, path)
     absent = [c for c in spec.column_names if c not in (*stored, *allow_missing, *dict(spec.defaults))]
     if stored and absent:
         raise MissingColumnError(f"{name}: declared column(s) absent from {path}: {absent}")
-    return spark.readStream.schema(spec.struct).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(spec.struct).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
 def _run(writer, checkpoint: str):
@@ -115,7 +119,7 @@ def history_ingest(spark: SparkSession, landing_dir: str, out_dir: str, specs=HI
     partitioned by status (``valid`` rows curated, ``rejected`` rows with their reasons).
     Returns per-table counts over everything ingested so far."""
     for spec in specs:
-        flagged = conform.flag(read_feed(spark, landing_dir, spec.name, files_per_batch=4), spec)
+        flagged = conform.flag(read_feed(spark, landing_dir, spec.name), spec)
         status = F.when(F.size(F.col(conform.REASONS)) == 0, F.lit("valid")).otherwise(F.lit("rejected"))
         target = os.path.join(out_dir, "ingested", spec.name)
         out = flagged.select(*conform.output_columns(spec), conform.REASONS, status.alias("status"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import helpers
 from product_signals.jobs import publish
+from product_signals.operators.cutoff import latest_date
 from product_signals.plans import search, snapshot
 from product_signals.sources import sinks
 from product_signals.sources.schemas import FEATURE_NAMES, HISTORY_TABLES, TABLES
@@ -66,6 +67,25 @@ def test_daily_totals_after_a_restart(spark, sf0001, tmp_path):
     assert _rows(got) == _rows(want)
 
 
+def test_a_batch_has_one_file_for_each_date(spark, sf0001, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(spark, sf0001, landing, ["search_trend_history"], "date >= '2024-11-01'")
+    jobs.search_daily_rollup(spark, landing, out)
+    (batch,) = [f for f in os.listdir(os.path.join(out, "daily_search")) if f.startswith("batch=")]
+    dates = [d for d in os.listdir(os.path.join(out, "daily_search", batch)) if d.startswith("date=")]
+    assert len(dates) > 30
+    for day in dates:
+        assert len([f for f in os.listdir(os.path.join(out, "daily_search", batch, day)) if f.endswith(".parquet")]) == 1
+
+
+def test_many_small_files_make_one_batch(spark, sf0001, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    spark.read.parquet(f"{sf0001}/search_trend_history.parquet").repartition(12).write.parquet(f"{landing}/search_trend_history")
+    got = jobs.trend_sums(spark, landing, out)
+    assert _rows(got) == _rows(search.trend_sums(Tables(spark, sf0001).search, latest_date(Tables(spark, sf0001).search)).select(*got.columns))
+    assert len([f for f in os.listdir(os.path.join(out, "daily_search")) if f.startswith("batch=")]) == 1
+
+
 def test_a_feed_without_a_declared_column_fails(spark, sf0001, tmp_path):
     rows = spark.read.parquet(f"{sf0001}/costs.parquet")
     rows.drop("cogs").write.parquet(str(tmp_path / "landing" / "costs"))
