@@ -12,6 +12,7 @@ to at most one row per key and day, so no task ever receives a key's raw rows wh
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -217,13 +218,13 @@ def half_life_of(days: Column, total: Column, date: str, value: str) -> Column:
 
 
 def explode_to_cutoffs(df: DataFrame, first: Column, last: Column, start, end, name: str = "cutoff",
-                       days: DataFrame | None = None) -> DataFrame:
+                       days: Sequence[dt.date] | None = None) -> DataFrame:
     """Repeat each row once for every cutoff day from ``first`` to ``last`` (row-dependent
     bounds) clipped to ``start`` .. ``end``; rows with an empty range are dropped. Used where a
     statistic needs the whole window (medians, suffix sums), so each row is copied at most
     once per cutoff it falls in.
 
-    ``days`` (a ``date`` column) keeps only those cutoffs, and only those copies are made: the
+    ``days`` keeps only those cutoffs, and only those copies are made: the
     chosen days are numbered in date order on a calendar of the range (one row per day, so its
     size is bounded by the range and it is broadcast), each row's bounds become a range of
     numbers, and only that range is generated.
@@ -235,13 +236,11 @@ def explode_to_cutoffs(df: DataFrame, first: Column, last: Column, start, end, n
     spark = df.sparkSession
     calendar = spark.range(1).select(
         F.explode(F.sequence(as_date_col(start), F.date_add(as_date_col(end), 1))).alias("_day"))
-    chosen = days.select(F.col("date").alias("_day")).distinct().withColumn("_chosen", F.lit(1))
     # Small by construction (one row per calendar day of the range): a single ordered pass.
     running = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = (calendar.join(chosen, "_day", "left")
-                        .select("_day", F.coalesce(F.col("_chosen"), F.lit(0)).alias("_chosen"),
-                                F.coalesce(F.sum(F.coalesce(F.col("_chosen"), F.lit(0))).over(running),
-                                           F.lit(0)).alias("_before")))
+    chosen = F.col("_day").isin(list(days)).cast("int")
+    numbered = (calendar.select("_day", chosen.alias("_chosen"))
+                        .withColumn("_before", F.coalesce(F.sum("_chosen").over(running), F.lit(0))))
     index = F.broadcast(numbered.select("_day", "_before"))
     picks = F.broadcast(numbered.where(F.col("_chosen") == 1).select(F.col("_before").alias("_idx"),
                                                                      F.col("_day").alias(name)))

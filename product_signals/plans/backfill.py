@@ -17,6 +17,8 @@ reduced map-side before any shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,16 +57,22 @@ def trend_daily(search_rows: DataFrame, start, end, params: FeatureParams = DEFA
                       "trend_slope_90d")
 
 
-def _only(df: DataFrame, days: DataFrame | None, col: str = "cutoff") -> DataFrame:
-    """Keep rows whose ``col`` is one of ``days`` (a calendar of at most one row per day in the
-    range, so its size is bounded and it is broadcast)."""
-    if days is None:
-        return df
-    return df.join(F.broadcast(days.select(F.col("date").alias(col)).distinct()), col, "left_semi")
+def _only(df: DataFrame, days: list[dt.date] | None) -> DataFrame:
+    """Keep rows whose ``date`` is one of ``days``."""
+    return df if days is None else df.where(F.col("date").isin(days))
+
+
+def with_group(rows: DataFrame, group: DataFrame, how: str = "left") -> DataFrame:
+    """``rows`` with the columns of ``group`` on the same product and day.
+
+    A group carries its state to every day, so it holds far more rows than the size of its files
+    suggests. Both sides are therefore sorted and merged: a broadcast, which that size would
+    otherwise bring about, passes every row of the group through the driver's memory."""
+    return rows.join(group.hint("merge"), PD, how)
 
 
 def seasonality_daily(search_rows: DataFrame, start, end, params: FeatureParams = DEFAULT_FEATURES,
-                      days: DataFrame | None = None) -> DataFrame:
+                      days: list[dt.date] | None = None) -> DataFrame:
     """Seasonality per product and cutoff D over the year D-364 .. D.
 
     The year's buckets are the partial month holding D-364, the whole months after it and the
@@ -89,7 +97,8 @@ def seasonality_daily(search_rows: DataFrame, start, end, params: FeatureParams
                   .withColumnRenamed("cutoff", "date"))
 
 
-def review_daily(review_rows: DataFrame, start, end, params: FeatureParams = DEFAULT_FEATURES) -> DataFrame:
+def review_daily(review_rows: DataFrame, start, end, params: FeatureParams = DEFAULT_FEATURES,
+                 days: list[dt.date] | None = None) -> DataFrame:
     """Review velocity and last step per product and day."""
     order = reviews.row_order()
     per_day = review_rows.groupBy(*PD).agg(F.count(F.lit(1)).alias("cnt"), F.min(order).alias("first"),
@@ -120,11 +129,11 @@ def review_daily(review_rows: DataFrame, start, end, params: FeatureParams = DEF
          .when(F.lag("date").over(w_obs).isNotNull(), (F.col("t1") - F.lag("t1").over(w_obs)).cast("double"))
          .alias("rv_micro"))
     micro = asof.latest_row_each_day(steps, KEY, ["date"], start, end).drop("source_date")
-    return micro.join(vel, PD, "left")
+    return with_group(_only(micro, days), _only(vel, days))
 
 
 def social_daily(social_rows: DataFrame, start, end, params: FeatureParams = DEFAULT_FEATURES,
-                 has_engagement: bool = True, days: DataFrame | None = None) -> DataFrame:
+                 has_engagement: bool = True, days: list[dt.date] | None = None) -> DataFrame:
     """Social sums, engagement means, burstiness and half-life per product and day."""
     rate = F.col("engagement_rate") if has_engagement else F.lit(None).cast("double")
     daily = social_rows.groupBy(*PD).agg(F.sum(social.mentions()).alias("v"), F.sum(rate).alias("rs"),
@@ -133,7 +142,7 @@ def social_daily(social_rows: DataFrame, start, end, params: FeatureParams = DEF
     aggs = [("_days", "list", "_day", params.burst_window), ("_total", "sum", "v", params.burst_window)]
     for n in params.short_windows:
         aggs += [(f"social_sum_{n}d", "sum", "v", n), (f"_rs{n}", "sum", "rs", n), (f"_rn{n}", "sum", "rn", n)]
-    rolled = _only(series.trailing_aggregates(daily, KEY, start, end, aggs), days, "date")
+    rolled = _only(series.trailing_aggregates(daily, KEY, start, end, aggs), days)
     sums = rolled.select(
         *PD, *[F.col(f"social_sum_{n}d").cast("bigint").alias(f"social_sum_{n}d") for n in params.short_windows],
         *[ratio(F.col(f"_rs{n}"), F.col(f"_rn{n}")).alias(f"social_engagement_avg_{n}d") for n in params.short_windows],
@@ -143,7 +152,8 @@ def social_daily(social_rows: DataFrame, start, end, params: FeatureParams = DEF
                        "social_burstiness_90d", "social_half_life_90d")
 
 
-def economics_daily(t: Tables, start, end, params: FeatureParams = DEFAULT_FEATURES) -> DataFrame:
+def economics_daily(t: Tables, start, end, params: FeatureParams = DEFAULT_FEATURES,
+                    days: list[dt.date] | None = None) -> tuple[DataFrame, DataFrame]:
     """Unit economics and click-cost deltas per product and day."""
     pr = t.pricing.groupBy(*PD).agg(F.sum("price").alias("ps"), F.count("price").alias("pn"),
                                     F.count(F.lit(1)).alias("rows"))
@@ -157,15 +167,17 @@ def economics_daily(t: Tables, start, end, params: FeatureParams = DEFAULT_FEATU
     lb7, lb14 = params.cpc_lookbacks
     ppc = asof.latest_row_each_day(t.ppc, KEY, economics.PPC_ORDER, F.date_sub(as_date_col(start), lb14), end) \
         .select(*PD, "cpc_p70")
-    inputs = costs.join(fees, PD, "left").join(asp, PD, "left").join(ppc, PD, "left")
+    now = _only(ppc.where(F.col("date") >= as_date_col(start)), days)
+    inputs = _only(costs, days)
+    for group in (_only(fees, days), _only(asp, days), now):
+        inputs = with_group(inputs, group)
     cols = economics.economics_columns(params)
     econ = inputs.select(*PD, "asp_7d", cols["unit_margin"].alias("unit_margin_pre_ads"),
                          cols["breakeven_cpc"].alias("breakeven_cpc"), "cpc_p70",
                          cols["mos_cpc_ratio"].alias("mos_cpc_ratio"), cols["p70_within_mos"].alias("p70_within_mos"))
-    now = ppc.where(F.col("date") >= as_date_col(start))
-    ago = [ppc.select("product_id", F.date_add("date", lb).alias("date"), F.col("cpc_p70").alias(f"_p{lb}"))
+    ago = [_only(ppc.select("product_id", F.date_add("date", lb).alias("date"), F.col("cpc_p70").alias(f"_p{lb}")), days)
            for lb in (lb7, lb14)]
-    deltas = (now.join(ago[0], PD, "left").join(ago[1], PD, "left")
+    deltas = (with_group(with_group(now, ago[0]), ago[1])
                  .select(*PD, (F.col("cpc_p70") - F.col(f"_p{lb7}")).alias("cpc_delta_7d"),
                          (F.col("cpc_p70") - F.col(f"_p{lb14}")).alias("cpc_delta_14d")))
     return econ, deltas
@@ -185,19 +197,21 @@ def product_features_daily(t: Tables, start, end, params: FeatureParams = DEFAUL
     """The snapshot for every cutoff day from ``start`` to ``end``, keyed by product and date.
 
     ``days`` (a DataFrame with a ``date`` column) limits the output, and the whole-window
-    statistics behind it, to those cutoff days."""
+    statistics behind it, to those cutoff days. They become literals: there is at most one for each day of the range."""
+    if days is not None:
+        days = [r[0] for r in days.select("date").where(F.col("date").between(as_date_col(start), as_date_col(end))).distinct().orderBy("date").collect()]
     lookback = max(params.season_window, params.slope_window, params.burst_window, *params.short_windows)
     first_needed = F.date_sub(as_date_col(start), lookback - 1)
     srch = t.search.where(F.col("date").between(first_needed, as_date_col(end)))
     spine = trend_daily(srch, start, end, params)
     season = seasonality_daily(srch, start, end, params, days)
-    rev = review_daily(t.reviews.where(F.col("date") <= as_date_col(end)), start, end, params)
+    rev = review_daily(t.reviews.where(F.col("date") <= as_date_col(end)), start, end, params, days)
     soc = social_daily(t.social.where(F.col("date").between(first_needed, as_date_col(end))), start, end, params,
                        has_engagement=t.social_has_engagement(), days=days)
-    econ, deltas = economics_daily(t, start, end, params)
+    econ, deltas = economics_daily(t, start, end, params, days)
     checks, comp = listing_daily(t, start, end, readiness, params)
-    feats = _only(spine, days, "date")
-    for group in (season, rev, soc, econ, deltas, checks, comp):
-        feats = feats.join(_only(group, days, "date"), PD, "left")
+    feats = _only(spine, days)
+    for group in (season, rev, soc, econ, deltas, _only(checks, days), _only(comp, days)):
+        feats = with_group(feats, group)
     feats = feats.withColumn("p70_within_mos", F.coalesce(F.col("p70_within_mos"), F.lit(False)))
     return finalize(feats, F.col("date"))

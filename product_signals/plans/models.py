@@ -103,7 +103,7 @@ def training_rows(t: Tables, labels: DataFrame, params: FeatureParams = DEFAULT_
     first, last = usable.agg(F.min("date"), F.max("date")).first()
     first, last = first or dt.date.min, last or dt.date.min  # without labels the set is empty
     daily = backfill.product_features_daily(t, first, last, params, days=usable.select("date").distinct())
-    return daily.join(usable.select("product_id", "date", *LABELS), ["product_id", "date"]).select(*FEATURE_NAMES, "net_profit_30d", "profit_positive_30d")
+    return backfill.with_group(daily, usable.select("product_id", "date", *LABELS), "inner").select(*FEATURE_NAMES, "net_profit_30d", "profit_positive_30d")
 
 
 def _stages(estimator) -> Pipeline:

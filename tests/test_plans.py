@@ -2,8 +2,10 @@
 into the Parquet scans, and row order or partitioning never changing results."""
 
 import datetime as dt
+import re
 
 from product_signals.jobs import features
+from product_signals.jobs import models as model_jobs
 from product_signals.plans import snapshot
 from product_signals.sources.tables import Tables
 
@@ -50,3 +52,12 @@ def test_snapshot_has_no_nan_and_nested_windows(spark, sf001):
     nan = snap.selectExpr(*[f"sum(CAST(isnan({c}) OR abs({c}) = double('inf') AS INT)) AS {c}" for c in doubles]).first()
     assert all((v or 0) == 0 for v in nan)
     assert snap.count() == snap.select("product_id").distinct().count()
+
+
+def _broadcast_by_product(df) -> list[str]:
+    return re.findall(r"BroadcastHashJoin \[product_id.*", _plan(df))
+
+
+def test_rows_of_each_product_and_day_are_not_broadcast(spark, sf0001):
+    # Small files, but each product's newest costs, fees and scores are carried to every day.
+    assert not _broadcast_by_product(model_jobs.profit_training_set(spark, sf0001))
