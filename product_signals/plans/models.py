@@ -71,7 +71,7 @@ def with_label_history(rows: DataFrame, labels: DataFrame, horizon_days: int = 3
                          F.avg("_pos").over(w).alias("_in_prior_positive_rate"),
                          F.count("_p").over(w).cast("double").alias("_in_prior_label_count"))
                  .where(F.col("_q")).drop("_q"))
-    return rows.join(hist, ["product_id", "date"], "left")
+    return backfill.with_group(rows, hist)
 
 
 LABELS = ["profit_positive_30d", "net_profit_30d"]
@@ -92,7 +92,7 @@ def labelled_snapshots(t: Tables, labels: DataFrame, label_col: str | None, last
     label_days = usable.select("date").distinct()
     daily = backfill.product_features_daily(t, bounds[0], bounds[1], params, days=label_days)
     label_cols = [label_col] if label_col else LABELS
-    rows = feature_matrix(daily).join(usable.select("product_id", "date", *label_cols), ["product_id", "date"])
+    rows = backfill.with_group(feature_matrix(daily), usable.select("product_id", "date", *label_cols), "inner")
     history = labels if history is None else history
     return with_label_history(rows, history.where(F.col("date") <= F.lit(last_label_date)))
 

@@ -6,7 +6,7 @@ import re
 
 from product_signals.jobs import features
 from product_signals.jobs import models as model_jobs
-from product_signals.plans import snapshot
+from product_signals.plans import models, snapshot
 from product_signals.sources.tables import Tables
 
 
@@ -61,3 +61,8 @@ def _broadcast_by_product(df) -> list[str]:
 def test_rows_of_each_product_and_day_are_not_broadcast(spark, sf0001):
     # Small files, but each product's newest costs, fees and scores are carried to every day.
     assert not _broadcast_by_product(model_jobs.profit_training_set(spark, sf0001))
+
+
+def test_training_rows_of_the_models_are_not_broadcast(spark, sf0001):
+    t = Tables(spark, sf0001)
+    assert not _broadcast_by_product(models.labelled_snapshots(t, models.profit_labels(t), None, dt.date(2024, 12, 1)))
