@@ -132,14 +132,17 @@ def _write_batch(rows: DataFrame, path: str, number: int, kind: str, partition_b
     _grouped(rows, partition_by).write.partitionBy(*partition_by).parquet(folder)
 
 
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every stored row of the merged table at ``path`` with the batch it came in, replaced rows among them."""
+    folders = [os.path.join(path, f) for f in _batches(spark, path).values()]
+    stored = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
+    return spark.read.schema(stored).option("basePath", path).parquet(*folders) if folders else spark.createDataFrame([], stored)
+
+
 def read_merged(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
                 precedence: Sequence[str] = (BATCH,)) -> DataFrame:
     """The merged table at ``path``, one row per key; no rows where nothing was merged yet."""
-    folders = [os.path.join(path, f) for f in _batches(spark, path).values()]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    stored = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
-    rows = spark.read.schema(stored).option("basePath", path).parquet(*folders)
+    rows = read_batches(spark, path, schema)
     rest = [c for c in schema.names if c not in (*keys, *precedence)]
     return (rows.groupBy(*keys).agg(F.max(F.struct(*precedence, *rest)).alias("_b"))
                 .select(*[F.col(c) if c in keys else F.col(f"_b.{c}").alias(c) for c in schema.names]))

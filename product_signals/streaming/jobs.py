@@ -83,8 +83,9 @@ def search_daily_rollup(spark: SparkSession, landing_dir: str, out_dir: str, on_
 def refresh_trend_sums(daily: DataFrame, out_dir: str) -> None:
     """Recompute trailing search sums at the latest day seen from the maintained daily totals.
 
-    Only the partitions of the longest window are read (partition pruning on ``date``)."""
-    cutoff = latest_date(daily)
+    The latest day comes from the stored batches as they are, since merging them never removes a day. Only the
+    partitions of the longest window are merged (partition pruning on ``date``)."""
+    cutoff = latest_date(sinks.read_batches(daily.sparkSession, os.path.join(out_dir, "daily_search"), daily.schema))
     if cutoff is not None:
         sinks.overwrite(search.trend_sums(daily, cutoff, value=F.col("daily_volume")), os.path.join(out_dir, "trend_sums"))
 

@@ -86,6 +86,19 @@ def test_many_small_files_make_one_batch(spark, sf0001, tmp_path):
     assert len([f for f in os.listdir(os.path.join(out, "daily_search")) if f.startswith("batch=")]) == 1
 
 
+def test_the_latest_day_is_found_without_merging_the_totals(spark, sf0001, tmp_path, monkeypatch):
+    plans = []
+
+    def latest(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return latest_date(df)
+    monkeypatch.setattr(jobs, "latest_date", latest)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(spark, sf0001, landing, ["search_trend_history"], "date >= '2024-11-01'")
+    jobs.trend_sums(spark, landing, out)
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 def test_a_feed_without_a_declared_column_fails(spark, sf0001, tmp_path):
     rows = spark.read.parquet(f"{sf0001}/costs.parquet")
     rows.drop("cogs").write.parquet(str(tmp_path / "landing" / "costs"))
