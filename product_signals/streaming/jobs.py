@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from bisect import bisect_left
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -149,25 +150,33 @@ def land_raw(spark: SparkSession, landing_dir: str, out_dir: str, specs=HISTORY_
 
 
 def rows_behind(t: Tables, dates: list[dt.date]) -> DataFrame:
-    """product_id, date and rows: how many history rows of each product are dated up to each of ``dates``.
+    """product_id, date and rows: how many history rows of each product are dated up to each of ``dates``
+    (distinct, in order).
 
-    Rows are counted per product and day before they meet, so a product's partition has a row for
-    each of its days and for each of ``dates``."""
+    Rows are counted by the first of ``dates`` that they lie behind, before they meet: what is shuffled grows
+    with products and ``dates``, not with the days of the histories."""
     days = reduce(DataFrame.union, [t.read(spec.name, ("engagement_rate",) if spec is SOCIAL else ()).select("product_id", "date") for spec in HISTORY_TABLES])
-    daily = days.where("date IS NOT NULL").groupBy("product_id", "date").agg(F.count("*").alias("n"))
-    asked = F.explode(F.array(*[F.lit(d) for d in dates]).cast("array<date>")).alias("date")
-    wanted = daily.select("product_id").distinct().select("product_id", asked, F.lit(None).cast("long").alias("n"))
-    up_to = Window.partitionBy("product_id").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return (daily.union(wanted).select("product_id", "date", "n", F.sum("n").over(up_to).alias("rows"))
-            .where("n IS NULL AND rows > 0").drop("n"))
+    first = dates[0]
+    place_of_day = F.lit([bisect_left(dates, first + dt.timedelta(n)) for n in range((dates[-1] - first).days + 1)])
+    place = F.get(place_of_day, F.greatest(F.datediff("date", F.lit(first)), F.lit(0)))
+    counts = (days.where(F.col("date") <= F.lit(dates[-1])).select("product_id", place.alias("place"))
+              .groupBy("product_id", "place").agg(F.count("*").alias("n")))
+    in_order = Window.partitionBy("product_id").orderBy("place")
+    upto = F.coalesce(F.lead("place").over(in_order), F.lit(len(dates)))
+    # A count holds until the next date that has more rows behind it.
+    held = counts.select("product_id", "place", upto.alias("upto"), F.sum("n").over(in_order).alias("rows"))
+    return held.select("product_id", F.explode(F.slice(F.lit(dates), F.col("place") + 1, F.col("upto") - F.col("place"))).alias("date"), "rows")
 
 
 def refresh_products(t: Tables, features: str, stale: DataFrame) -> None:
-    """Build the published rows of ``stale`` (product_id and date) again, and no others."""
+    """Publish the rows of ``stale`` (product_id and date) again, and no others.
+
+    ``t`` holds the histories of these products at least. One date needs a single snapshot, not a pass over a range of days."""
     first, last = stale.agg(F.min("date"), F.max("date")).first()
     if first is None:
         return
-    built = backfill.product_features_daily(t.of_products(stale), first, last, days=stale.select("date").distinct())
+    built = (snapshot.product_features(t, first) if first == last
+             else backfill.product_features_daily(t, first, last, days=stale.select("date").distinct()))
     # A product that no longer has a row on a date is published as removed from it.
     rows = stale.select("product_id", "date").join(built.withColumn("built", F.lit(True)), ["product_id", "date"], "left")
     published.publish(rows.select(*FEATURE_NAMES, F.col("built").isNull().alias(published.REMOVED)), features, "products")
@@ -188,7 +197,9 @@ def feature_refresh(spark: SparkSession, landing_dir: str, out_dir: str) -> Data
     keys = ["product_id", "date"]
     then = sinks.read_merged(spark, record, rows.schema, keys).withColumnRenamed("rows", "rows_then")
     stale = (rows.where(F.col("date").isin(known)) if known else rows.limit(0)).join(then, keys, "left").where("rows_then IS NULL OR rows > rows_then").drop("rows_then").checkpoint()
-    refresh_products(t, features, stale)
+    some, every = (df.select("product_id").distinct().count() for df in (stale, rows))
+    # Picking out products shuffles the raw histories; that pays only if it leaves most of them out.
+    refresh_products(t.of_products(stale) if 2 * some < every else t, features, stale)
     if cutoff not in known:
         published.publish(snapshot.product_features(t, cutoff), features)
         stale = stale.union(rows.where(F.col("date") == F.lit(cutoff)).select(*stale.columns))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,19 @@ def test_a_feed_without_a_declared_column_fails(spark, sf0001, tmp_path):
         jobs.history_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "out"), specs=[TABLES["costs"]])
 
 
+def test_rows_behind_dates(spark, tmp_path):
+    days = {"a": ["2024-01-01", "2024-01-03", "2024-01-03", "2024-01-09"], "b": ["2024-01-04"], "c": ["2024-01-10"]}
+    for spec in HISTORY_TABLES:
+        rows = [(p, dt.date.fromisoformat(d)) for p in days for d in days[p]] if spec.name == "costs" else []
+        frame = spark.createDataFrame(rows, "product_id string, date date")
+        frame.select(*[F.col(f.name) if f.name in frame.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in spec.struct]).write.parquet(str(tmp_path / f"{spec.name}.parquet"))
+    got = jobs.rows_behind(Tables(spark, str(tmp_path)), [dt.date(2024, 1, d) for d in (2, 3, 5, 9)])
+    assert _rows(got) == [("a", dt.date(2024, 1, 2), 1), ("a", dt.date(2024, 1, 3), 3), ("a", dt.date(2024, 1, 5), 3),
+                          ("a", dt.date(2024, 1, 9), 4), ("b", dt.date(2024, 1, 5), 1), ("b", dt.date(2024, 1, 9), 1)]
+    # The days of the histories are counted where they are read, not shuffled.
+    assert not re.search(r"hashpartitioning\([^)]*date", got._jdf.queryExecution().executedPlan().toString())
+
+
 def test_late_rows_reach_published_dates(spark, sf0001, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     names = [spec.name for spec in HISTORY_TABLES]
