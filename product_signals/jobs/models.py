@@ -35,16 +35,21 @@ def new_run_id(cutoff: dt.date) -> str:
     return f"profit-{cutoff:%Y%m%d}-{models.MODEL_VERSION}-{uuid.uuid4().hex[:12]}"
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    return rows.checkpoint(eager=True)
+
+
 def _training(t: Tables, cutoff: dt.date) -> DataFrame:
     """Snapshots on every label date with an outcome known by the cutoff, with both labels;
-    checkpointed once and shared by every model of the run."""
+    stored and shared by every model of the run."""
     labels = models.profit_labels(t)
-    train = models.labelled_snapshots(t, labels, None, cutoff - dt.timedelta(days=HORIZON_DAYS))
-    return train.checkpoint(eager=True)
+    return _stored(models.labelled_snapshots(t, labels, None, cutoff - dt.timedelta(days=HORIZON_DAYS), store=_stored))
 
 
 def _current(t: Tables, cutoff: dt.date) -> DataFrame:
-    snap = models.current_rows(t, cutoff)
+    """The snapshot at the cutoff as model inputs. It is read three times here and again by every model, so it is
+    stored first: otherwise each of their plans would hold the snapshot's plan three times."""
+    snap = _stored(models.current_rows(t, cutoff))
     labels = models.profit_labels(t).where(F.col("date") <= F.lit(cutoff))
     return (models.with_label_history(models.feature_matrix(snap), labels, HORIZON_DAYS)
             .join(snap.select("product_id", "mos_cpc_ratio", "unit_margin_pre_ads"), "product_id"))
@@ -120,7 +125,7 @@ def profit_prediction_run(spark: SparkSession, base_dir: str, cutoff=None, out_d
     Go needs a high profit probability and both screening gates; Monitor a middling probability;
     everything else is Discard."""
     t, c, train, current = _setup(spark, base_dir, cutoff)
-    current = current.checkpoint(eager=True)
+    current = _stored(current)
     model, scored = _classified(t, c, train, current)
     rows = (scored.withColumn("shap_top5_json", models.contribution_columns(model)).join(_quantiles(train, current), "product_id", "left")
             .select("product_id", "p_profit", "net_profit_p50", "net_profit_p90", "shap_top5_json", models.decision_column().alias("decision")))

@@ -10,6 +10,7 @@ the fitted coefficients double as per-feature contributions for the explanations
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -78,11 +79,15 @@ LABELS = ["profit_positive_30d", "net_profit_30d"]
 
 
 def labelled_snapshots(t: Tables, labels: DataFrame, label_col: str | None, last_label_date: dt.date,
-                       params: FeatureParams = DEFAULT_FEATURES, history: DataFrame | None = None) -> DataFrame:
+                       params: FeatureParams = DEFAULT_FEATURES, history: DataFrame | None = None,
+                       store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Label rows (date and ``label_col`` present, dated on or before ``last_label_date``) with
     the product's snapshot on the label date; labels without a snapshot row are dropped.
     ``label_col=None`` keeps rows with any label present and both label columns. The outcome
-    history features read ``history`` (default: ``labels``)."""
+    history features read ``history`` (default: ``labels``).
+
+    The outcome history reads the rows twice. ``store`` keeps them before that (a checkpoint), so that Spark's
+    driver doesn't hold the plan of all features twice over."""
     present = (F.col(label_col).isNotNull() if label_col
                else F.col(LABELS[0]).isNotNull() | F.col(LABELS[1]).isNotNull())
     usable = labels.where(F.col("date").isNotNull() & present & (F.col("date") <= F.lit(last_label_date)))
@@ -93,6 +98,7 @@ def labelled_snapshots(t: Tables, labels: DataFrame, label_col: str | None, last
     daily = backfill.product_features_daily(t, bounds[0], bounds[1], params, days=label_days)
     label_cols = [label_col] if label_col else LABELS
     rows = backfill.with_group(feature_matrix(daily), usable.select("product_id", "date", *label_cols), "inner")
+    rows = store(rows) if store else rows
     history = labels if history is None else history
     return with_label_history(rows, history.where(F.col("date") <= F.lit(last_label_date)))
 

@@ -66,3 +66,18 @@ def test_rows_of_each_product_and_day_are_not_broadcast(spark, sf0001):
 def test_training_rows_of_the_models_are_not_broadcast(spark, sf0001):
     t = Tables(spark, sf0001)
     assert not _broadcast_by_product(models.labelled_snapshots(t, models.profit_labels(t), None, dt.date(2024, 12, 1)))
+
+
+def test_models_read_stored_features(spark, sf0001, monkeypatch):
+    """The outcome history reads its rows twice; unless they are stored, the plan of all features is held twice too."""
+    files = []
+    with_label_history = models.with_label_history
+
+    def noted(rows, *args, **kwargs):
+        files.append(rows.inputFiles())
+        return with_label_history(rows, *args, **kwargs)
+
+    monkeypatch.setattr(models, "with_label_history", noted)
+    current = model_jobs._setup(spark, sf0001, None)[-1]
+    assert files == [[], []]
+    assert all("profit_labels" in f for f in current.inputFiles())
